@@ -1,0 +1,52 @@
+"""A keyed Parquet table updated by copy-on-write snapshots.
+
+Plain Parquet has no MERGE. Each merge writes the complete new table to a
+fresh version folder and then records the version in a small commit log;
+readers use the highest committed version. A merge that dies part way
+leaves no commit, and replaying the merge of the same version rewrites the
+same folder, so merges are safe to retry.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMITS = T.StructType([T.StructField("version", T.LongType(), False)])
+
+
+class SnapshotTable:
+    """Versioned table under ``root``: ``v=<n>/`` data folders and a ``_commits`` log."""
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def current_version(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """Highest committed version, or the highest below ``before`` when given."""
+        try:
+            commits = spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+        if before is not None:
+            commits = commits.filter(F.col("version") < F.lit(before))
+        row = commits.agg(F.max("version")).first()
+        return None if row is None else row[0]
+
+    def read(self, spark: SparkSession, schema: T.StructType,
+             before: int | None = None) -> DataFrame | None:
+        """The latest committed snapshot (below ``before`` if given), or None."""
+        version = self.current_version(spark, before)
+        if version is None:
+            return None
+        return spark.read.schema(schema).parquet(self._version_path(version))
+
+    def commit(self, spark: SparkSession, df: DataFrame, version: int) -> None:
+        """Write ``df`` as ``version`` and record it. Rewriting a version replaces it."""
+        df.write.mode("overwrite").parquet(self._version_path(version))
+        spark.createDataFrame([(version,)], _COMMITS).write.mode("append").parquet(
+            f"{self.root}/_commits")
