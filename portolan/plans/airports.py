@@ -72,3 +72,34 @@ def elevation_by_state(airports: DataFrame) -> DataFrame:
         F.min("elevation_ft").alias("min_elevation_ft"),
         F.max("elevation_ft").alias("max_elevation_ft"),
         F.avg("elevation_ft").alias("mean_elevation_ft"))
+
+
+# Reference SQL (DuckDB): the airports table as a named subquery ``airports``.
+AIRPORTS_SQL = """
+airports AS (
+  SELECT ident, type, name,
+         TRY_CAST(trim(elevation_ft) AS DOUBLE) AS elevation_ft,
+         iso_country AS country,
+         list_extract(string_split(iso_region, '-'), -1) AS state_code,
+         local_code AS city_code, municipality,
+         TRY_CAST(trim(split_part(coordinates, ',', 1)) AS DOUBLE) AS x_coordinate,
+         TRY_CAST(trim(list_extract(string_split(coordinates, ','), -1)) AS DOUBLE) AS y_coordinate
+  FROM airport_listing
+  WHERE iso_country = 'US' AND type IN ('small_airport', 'medium_airport', 'large_airport')
+)"""
+
+AIRPORTS_TABLE_SQL = "SELECT * FROM airports"
+
+AIRPORTS_BY_TYPE_SQL = """
+SELECT state_code,
+       count(*) FILTER (WHERE type = 'small_airport') AS small_airports,
+       count(*) FILTER (WHERE type = 'medium_airport') AS medium_airports,
+       count(*) FILTER (WHERE type = 'large_airport') AS large_airports
+FROM airports GROUP BY state_code
+"""
+
+ELEVATION_BY_STATE_SQL = """
+SELECT state_code, count(*) AS airports, min(elevation_ft) AS min_elevation_ft,
+       max(elevation_ft) AS max_elevation_ft, avg(elevation_ft) AS mean_elevation_ft
+FROM airports WHERE elevation_ft IS NOT NULL GROUP BY state_code
+"""

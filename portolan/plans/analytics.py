@@ -289,3 +289,190 @@ def state_arrival_profile(arrivals: DataFrame, demographics: DataFrame) -> DataF
     return per_state.join(demographics, "state_code").select(
         "state_code", "State", "arrivals", "median_age", "percentage_male",
         "percentage_foreign_born")
+
+
+# Reference SQL (DuckDB) of the answers, over the named subquery ``arrivals``
+# (valid records in the wide layout) and, where needed, ``demographics``.
+MONTHLY_ARRIVALS_BY_STATE_SQL = """
+SELECT year, month, state_code, "State", count(*) AS arrivals FROM arrivals GROUP BY ALL
+"""
+MONTHLY_ARRIVALS_BY_ORIGIN_SQL = """
+SELECT year, month, origin_country, count(*) AS arrivals FROM arrivals GROUP BY ALL
+"""
+ARRIVAL_FLOWS_SQL = """
+SELECT year, month, origin_country, city_code, state_code, count(*) AS arrivals
+FROM arrivals GROUP BY ALL
+"""
+TOP_ORIGINS_PER_MONTH_SQL = """
+SELECT year, month, CAST(rank AS INTEGER) AS rank, origin_country, arrivals FROM (
+  SELECT year, month, origin_country, count(*) AS arrivals,
+         row_number() OVER (PARTITION BY year, month
+                            ORDER BY count(*) DESC, origin_country ASC) AS rank
+  FROM arrivals GROUP BY year, month, origin_country) WHERE rank <= 5
+"""
+TOP_PORTS_PER_STATE_SQL = """
+SELECT state_code, CAST(rank AS INTEGER) AS rank, city_code, city, arrivals FROM (
+  SELECT state_code, city_code, city, count(*) AS arrivals,
+         row_number() OVER (PARTITION BY state_code ORDER BY count(*) DESC, city_code) AS rank
+  FROM arrivals GROUP BY state_code, city_code, city) WHERE rank <= 3
+"""
+PORT_SHARE_OF_MONTH_SQL = """
+SELECT year, month, city_code, count(*) AS arrivals,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY year, month) AS share
+FROM arrivals GROUP BY year, month, city_code
+"""
+STATE_MONTH_OVER_MONTH_SQL = """
+WITH c AS (SELECT year, month, state_code, count(*) AS arrivals FROM arrivals GROUP BY ALL)
+SELECT c.year, c.month, c.state_code, c.arrivals,
+       CASE WHEN c.month = 1 THEN NULL ELSE coalesce(p.arrivals, 0) END AS previous_arrivals,
+       CASE WHEN c.month = 1 OR coalesce(p.arrivals, 0) = 0 THEN NULL
+            ELSE 100.0 * (c.arrivals - p.arrivals) / p.arrivals END AS change_pct
+FROM c LEFT JOIN c p
+  ON p.year = c.year AND p.month = c.month - 1 AND p.state_code = c.state_code
+"""
+CUMULATIVE_ARRIVALS_BY_STATE_SQL = """
+WITH c AS (SELECT year, month, state_code, count(*) AS arrivals FROM arrivals GROUP BY ALL)
+SELECT year, month, state_code, arrivals,
+       CAST(sum(arrivals) OVER (PARTITION BY state_code, year ORDER BY month
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS cumulative_arrivals
+FROM c
+"""
+STATE_RANK_PER_MONTH_SQL = """
+SELECT year, month, state_code, count(*) AS arrivals,
+       CAST(dense_rank() OVER (PARTITION BY year, month ORDER BY count(*) DESC) AS INTEGER)
+         AS rank
+FROM arrivals GROUP BY year, month, state_code
+"""
+BUSIEST_MONTH_PER_STATE_SQL = """
+SELECT state_code, year, month, arrivals FROM (
+  SELECT state_code, year, month, count(*) AS arrivals,
+         row_number() OVER (PARTITION BY state_code ORDER BY count(*) DESC, year, month) AS r
+  FROM arrivals GROUP BY state_code, year, month) WHERE r = 1
+"""
+TOP_CITIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY arrivals DESC, city_code) AS INTEGER) AS rank,
+       city_code, city, arrivals
+FROM (SELECT city_code, city, count(*) AS arrivals FROM arrivals GROUP BY ALL)
+ORDER BY arrivals DESC, city_code LIMIT 10
+"""
+APPROX_HEAVY_PORTS_SQL = """
+SELECT city_code, city, count(*) AS estimated_arrivals FROM arrivals GROUP BY ALL
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM arrivals)
+"""
+ARRIVALS_PER_CAPITA_SQL = """
+WITH pop AS (
+  SELECT state_code, max(total) AS population FROM (
+    SELECT state, state_code, race, coalesce(sum(total_population), 0) AS total
+    FROM city_demographics
+    WHERE state IS NOT NULL AND state_code IS NOT NULL AND race IS NOT NULL
+    GROUP BY ALL) GROUP BY state_code),
+a AS (SELECT state_code, "State", count(*) AS arrivals FROM arrivals GROUP BY ALL)
+SELECT a.state_code, a."State", a.arrivals, CAST(pop.population AS BIGINT) AS population,
+       CASE WHEN pop.population = 0 THEN NULL
+            ELSE 1000.0 * a.arrivals / pop.population END AS arrivals_per_1000
+FROM a JOIN pop ON a.state_code = pop.state_code
+"""
+STATE_ARRIVAL_PROFILE_SQL = """
+SELECT a.state_code, d."State", a.arrivals, d.median_age, d.percentage_male,
+       d.percentage_foreign_born
+FROM (SELECT state_code, count(*) AS arrivals FROM arrivals GROUP BY ALL) a
+JOIN demographics d ON a.state_code = d.state_code
+"""
+DAILY_ARRIVALS_SQL = """
+SELECT arrival_date, count(*) AS arrivals FROM arrivals GROUP BY ALL
+"""
+WEEKDAY_PROFILE_SQL = """
+SELECT CAST(isodow(arrival_date) AS INTEGER) AS weekday, count(*) AS arrivals,
+       count(DISTINCT arrival_date) AS days,
+       count(*) / count(DISTINCT arrival_date) AS average_per_day
+FROM arrivals WHERE arrival_date IS NOT NULL GROUP BY 1
+"""
+PEAK_DAY_PER_PORT_SQL = """
+SELECT city_code, arrival_date AS peak_date, arrivals FROM (
+  SELECT city_code, arrival_date, count(*) AS arrivals,
+         row_number() OVER (PARTITION BY city_code ORDER BY count(*) DESC, arrival_date) AS r
+  FROM arrivals WHERE arrival_date IS NOT NULL GROUP BY city_code, arrival_date) WHERE r = 1
+"""
+STAY_LENGTH_DISTRIBUTION_SQL = """
+SELECT CAST(departure_date - arrival_date AS INTEGER) AS stay_days, count(*) AS arrivals
+FROM arrivals WHERE departure_date IS NOT NULL AND departure_date >= arrival_date GROUP BY 1
+"""
+AVERAGE_STAY_BY_VISA_CATEGORY_SQL = """
+SELECT v.entry_value AS visa_category, count(*) AS travellers,
+       avg(departure_date - arrival_date) AS average_stay_days
+FROM arrivals a LEFT JOIN code_lookup v
+  ON v.section = 'visa_categories' AND v.entry_key = CAST(a.visa_category AS VARCHAR)
+WHERE departure_date IS NOT NULL AND departure_date >= arrival_date GROUP BY 1
+"""
+OVERSTAY_BY_ORIGIN_SQL = """
+WITH d AS (
+  SELECT origin_country, departure_date,
+         CASE WHEN regexp_full_match(admitted_until, '[0-9]{8}')
+              THEN try_strptime(admitted_until, '%m%d%Y')::DATE END AS until
+  FROM arrivals)
+SELECT origin_country, count(*) AS departed, count(*) FILTER (WHERE departure_date > until)
+         AS overstays,
+       100.0 * count(*) FILTER (WHERE departure_date > until) / count(*) AS overstay_pct
+FROM d WHERE departure_date IS NOT NULL AND until IS NOT NULL GROUP BY 1
+"""
+AGE_BAND_DISTRIBUTION_SQL = """
+SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, count(*) AS arrivals
+FROM arrivals GROUP BY 1
+"""
+GENDER_BY_VISA_CATEGORY_SQL = """
+SELECT v.entry_value AS visa_category,
+       count(*) FILTER (WHERE gender = 'M') AS male,
+       count(*) FILTER (WHERE gender = 'F') AS female,
+       count(*) FILTER (WHERE gender IS NULL OR gender NOT IN ('M', 'F')) AS other
+FROM arrivals a LEFT JOIN code_lookup v
+  ON v.section = 'visa_categories' AND v.entry_key = CAST(a.visa_category AS VARCHAR)
+GROUP BY 1
+"""
+AIRLINE_ARRIVALS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY arrivals DESC, airline) AS INTEGER) AS rank,
+       airline, arrivals
+FROM (SELECT airline, count(*) AS arrivals FROM arrivals
+      WHERE travel_mode = 1 AND airline IS NOT NULL GROUP BY 1)
+ORDER BY arrivals DESC, airline LIMIT 20
+"""
+ORIGIN_GENDER_MIX_SQL = """
+SELECT origin_country, count(*) FILTER (WHERE gender = 'M') AS male,
+       count(*) FILTER (WHERE gender = 'F') AS female,
+       CASE WHEN count(*) FILTER (WHERE gender IN ('M', 'F')) = 0 THEN NULL
+            ELSE 100.0 * count(*) FILTER (WHERE gender = 'F')
+                 / count(*) FILTER (WHERE gender IN ('M', 'F')) END AS female_share
+FROM arrivals GROUP BY 1
+"""
+GENDER_DISTRIBUTION_SQL = """
+SELECT gender, count(*) AS arrivals, 100.0 * count(*) / (SELECT count(*) FROM arrivals) AS share
+FROM arrivals GROUP BY 1
+"""
+VISA_TYPE_DISTRIBUTION_SQL = """
+SELECT visatype, count(*) AS arrivals,
+       100.0 * count(*) / (SELECT count(*) FROM arrivals) AS share
+FROM arrivals GROUP BY 1
+"""
+VISA_CATEGORY_DISTRIBUTION_SQL = """
+SELECT v.entry_value AS visa_category, count(*) AS arrivals,
+       100.0 * count(*) / (SELECT count(*) FROM arrivals) AS share
+FROM arrivals a LEFT JOIN code_lookup v
+  ON v.section = 'visa_categories' AND v.entry_key = CAST(a.visa_category AS VARCHAR)
+GROUP BY 1
+"""
+TRAVEL_MODE_DECODED_SQL = """
+SELECT coalesce(m.entry_value, 'Other') AS travel_mode, count(*) AS arrivals
+FROM arrivals a LEFT JOIN code_lookup m
+  ON m.section = 'travel_modes' AND m.entry_key = CAST(a.travel_mode AS VARCHAR)
+GROUP BY 1
+"""
+AVERAGE_AGE_SQL = "SELECT avg(age) AS average_age, count(age) AS with_age FROM arrivals"
+AVERAGE_AGE_BY_ORIGIN_SQL = """
+SELECT origin_country, count(*) AS arrivals, count(age) AS with_age, avg(age) AS average_age
+FROM arrivals GROUP BY 1
+"""
+AVERAGE_AGE_BY_STATE_SQL = """
+SELECT state_code, "State", count(*) AS arrivals, count(age) AS with_age,
+       avg(age) AS average_age
+FROM arrivals GROUP BY 1, 2
+"""

@@ -137,3 +137,71 @@ def in_months(df: DataFrame, year: int, months: list[int], year_col: Column | st
     y = F.col(year_col) if isinstance(year_col, str) else year_col
     m = F.col(month_col) if isinstance(month_col, str) else month_col
     return df.filter((y == F.lit(year)) & m.isin(*months))
+
+
+# Reference SQL (DuckDB): valid records in the wide layout, as a named
+# subquery ``arrivals`` that the answers' reference SQL builds on.
+VALID_ARRIVALS_SQL = """
+arrivals AS (
+  SELECT CAST(trunc(r.cicid) AS INTEGER) AS id,
+         CAST(trunc(r.i94yr) AS INTEGER) AS year,
+         CAST(trunc(r.i94mon) AS INTEGER) AS month,
+         CAST(CAST(trunc(r.i94res) AS BIGINT) AS VARCHAR) AS origin_code,
+         c.label AS origin_country,
+         r.i94port AS city_code, p.label AS city,
+         r.i94addr AS state_code, s.name AS "State",
+         r.gender, r.i94bir AS age,
+         CAST(trunc(r.i94visa) AS INTEGER) AS visa_category, r.visatype,
+         CAST(trunc(r.i94mode) AS INTEGER) AS travel_mode,
+         DATE '1960-01-01' + CAST(trunc(r.arrdate) AS INTEGER) AS arrival_date,
+         DATE '1960-01-01' + CAST(trunc(r.depdate) AS INTEGER) AS departure_date,
+         r.dtaddto AS admitted_until, r.airline,
+         CAST(trunc(r.admnum) AS BIGINT) AS admnum
+  FROM arrival_records r
+  JOIN states s ON r.i94addr = s.code
+  JOIN ports p ON r.i94port = p.code
+  LEFT JOIN countries c ON CAST(CAST(trunc(r.i94res) AS BIGINT) AS VARCHAR) = c.code
+  WHERE r.i94addr IS NOT NULL AND r.i94res IS NOT NULL
+)"""
+
+ARRIVALS_TABLE_SQL = """
+SELECT id, year, month, origin_country, city_code, city, state_code, "State" FROM arrivals
+"""
+
+ARRIVALS_WIDE_SQL = """
+SELECT id, year, month, origin_code, origin_country, city_code, city, state_code, "State",
+       gender, age, visa_category, visatype, travel_mode, arrival_date, departure_date,
+       admitted_until, airline, admnum
+FROM arrivals
+"""
+
+# Reference SQL (DuckDB): each raw record with its outcome, first failing rule wins.
+RECORD_OUTCOMES_SQL = """
+outcomes AS (
+  SELECT r.*,
+         CASE WHEN r.i94addr IS NULL THEN 'null_state'
+              WHEN r.i94res IS NULL THEN 'null_country'
+              WHEN r.i94addr NOT IN (SELECT code FROM states) THEN 'unknown_state'
+              WHEN r.i94port IS NULL OR r.i94port NOT IN (SELECT code FROM ports)
+                THEN 'unknown_port'
+              ELSE 'kept' END AS reason
+  FROM arrival_records r
+)"""
+
+QUARANTINE_SQL = """
+SELECT * FROM outcomes WHERE reason <> 'kept'
+"""
+
+DROP_REASONS_SQL = """
+SELECT CAST(trunc(i94yr) AS INTEGER) AS year, CAST(trunc(i94mon) AS INTEGER) AS month, reason,
+       count(*) AS records
+FROM outcomes GROUP BY ALL
+"""
+
+UNKNOWN_COUNTRY_ROWS_SQL = """
+SELECT r.cicid, r.i94res, r.i94addr, r.i94port
+FROM arrival_records r
+WHERE r.i94addr IS NOT NULL AND r.i94res IS NOT NULL
+  AND r.i94addr IN (SELECT code FROM states) AND r.i94port IN (SELECT code FROM ports)
+  AND CAST(CAST(trunc(r.i94res) AS BIGINT) AS VARCHAR) NOT IN (SELECT code FROM countries)
+"""

@@ -74,3 +74,29 @@ def arrivals_fact_before_month(arrivals: DataFrame, demographics: DataFrame,
     """The fact over arrivals with ``month < month_bound`` (2 keeps January only)."""
     return arrivals_fact(arrivals.filter(F.col("month") < F.lit(month_bound)),
                          demographics, airports)
+
+
+# Reference SQL (DuckDB): the fact in its direct form, every arrival joined
+# to every profile row and large airport of its state, then grouped. It
+# states the result independently of the eager-aggregation plan above.
+FACT_SQL = """
+fact AS (
+  SELECT a.year, a.month, a.origin_country, a."State", a.state_code,
+         count(a.state_code) AS number_immigrants,
+         d.median_age, d.percentage_male, d.percentage_female, d.percentage_veterans,
+         d.percentage_foreign_born,
+         d."Afroamerican" AS percentage_afroamerican, d."Asian" AS percentage_asian,
+         d."Latino" AS percentage_latino, d."Native" AS percentage_native,
+         d."White" AS percentage_white,
+         p.name AS airport_name, p.x_coordinate, p.y_coordinate
+  FROM arrivals a
+  JOIN demographics d ON d.state_code = a.state_code
+  JOIN airports p ON p.state_code = a.state_code
+  WHERE p.type = 'large_airport' {month_filter}
+  GROUP BY a.year, a.month, a.origin_country, a."State", a.state_code, d.median_age,
+           d.percentage_male, d.percentage_female, d.percentage_veterans,
+           d.percentage_foreign_born, d."Afroamerican", d."Asian", d."Latino", d."Native",
+           d."White", p.name, p.x_coordinate, p.y_coordinate
+)"""
+
+FACT_TABLE_SQL = "SELECT * FROM fact"

@@ -143,3 +143,73 @@ def demographics_duplicates_report(city_demographics: DataFrame) -> DataFrame:
     return (distinct_rows.groupBy("city", "state_code", "race").agg(
         F.sum("__copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .filter(F.col("rows") > 1))
+
+
+# Reference SQL (DuckDB) over the raw tables and the codebook views.
+ARRIVAL_DATES_SQL = """
+SELECT cicid, DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS arrival_date,
+       DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) AS departure_date,
+       CAST(trunc(depdate - arrdate) AS INTEGER) AS stay_days
+FROM arrival_records
+"""
+STATE_OTHER_BUCKET_SQL = """
+SELECT CASE WHEN s.code IS NULL THEN NULL ELSE r.i94addr END AS state_code,
+       coalesce(s.name, 'Other') AS "State", count(*) AS arrivals
+FROM arrival_records r LEFT JOIN states s ON r.i94addr = s.code GROUP BY 1, 2
+"""
+LATE_RECORDS_SQL = """
+WITH d AS (
+  SELECT CAST(trunc(i94yr) AS INTEGER) AS file_year, CAST(trunc(i94mon) AS INTEGER) AS file_month,
+         DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS arrived,
+         CASE WHEN regexp_full_match(dtadfile, '[0-9]{8}')
+              THEN try_strptime(dtadfile, '%Y%m%d')::DATE END AS filed
+  FROM arrival_records)
+SELECT file_year, file_month, CAST(year(arrived) AS INTEGER) AS arrival_year,
+       CAST(month(arrived) AS INTEGER) AS arrival_month, count(*) AS records,
+       CAST(max(filed - arrived) AS INTEGER) AS max_filing_lag_days
+FROM d WHERE file_year <> year(arrived) OR file_month <> month(arrived) GROUP BY 1, 2, 3, 4
+"""
+RECORD_VERSIONS_SQL = """
+SELECT cicid, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM arrival_records x WHERE x.cicid = r.cicid))
+         AS distinct_rows,
+       max(dtadfile) AS latest_dtadfile
+FROM arrival_records r GROUP BY cicid HAVING count(*) > 1
+"""
+CODEBOOK_COVERAGE_SQL = """
+WITH pairs AS (
+  SELECT 'i94addr' AS field, i94addr AS code FROM arrival_records
+  UNION ALL SELECT 'i94port', i94port FROM arrival_records
+  UNION ALL SELECT 'i94res', CAST(CAST(trunc(i94res) AS BIGINT) AS VARCHAR) FROM arrival_records
+  UNION ALL SELECT 'i94cit', CAST(CAST(trunc(i94cit) AS BIGINT) AS VARCHAR) FROM arrival_records)
+SELECT field, code, count(*) AS records FROM pairs
+WHERE code IS NOT NULL AND NOT (
+  (field = 'i94addr' AND code IN (SELECT code FROM states))
+  OR (field = 'i94port' AND code IN (SELECT code FROM ports))
+  OR (field IN ('i94res', 'i94cit') AND code IN (SELECT code FROM countries)))
+GROUP BY 1, 2
+"""
+VALIDATION_REPORT_SQL = """
+WITH r AS (SELECT *, DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS arrived
+           FROM arrival_records)
+SELECT 'departure_before_arrival' AS rule, count(*) FILTER (WHERE depdate < arrdate) AS violations
+FROM r
+UNION ALL SELECT 'age_out_of_range', count(*) FILTER (WHERE i94bir < 0 OR i94bir > 120) FROM r
+UNION ALL SELECT 'birth_year_mismatch', count(*) FILTER (WHERE i94yr - biryear <> i94bir) FROM r
+UNION ALL SELECT 'file_month_mismatch',
+  count(*) FILTER (WHERE year(arrived) <> i94yr OR month(arrived) <> i94mon) FROM r
+UNION ALL SELECT 'missing_departure', count(*) FILTER (WHERE depdate IS NULL) FROM r
+UNION ALL SELECT 'missing_gender', count(*) FILTER (WHERE gender IS NULL) FROM r
+"""
+STATE_NAME_MISMATCH_SQL = """
+SELECT d.state_code, s.name AS codebook_name, d.state AS demographics_name, count(*) AS city_rows
+FROM city_demographics d JOIN states s ON d.state_code = s.code
+WHERE d.state IS NOT NULL AND d.state <> s.name GROUP BY 1, 2, 3
+"""
+DEMOGRAPHICS_DUPLICATES_SQL = """
+SELECT city, state_code, race, count(*) AS rows,
+       count(DISTINCT (city, state, median_age, male_population, female_population,
+                       total_population, veterans, foreign_born, average_household_size,
+                       state_code, race, race_count)) AS distinct_rows
+FROM city_demographics GROUP BY city, state_code, race HAVING count(*) > 1
+"""

@@ -89,3 +89,18 @@ class Codebooks:
         """``(code, label)`` rows of one section."""
         book = self.entries.filter(F.col("section") == F.lit(name)).select("code", "label")
         return F.broadcast(book) if self.broadcastable else book
+
+
+# Reference SQL (DuckDB) over the codebook table: one section per view.
+STATE_CODES_SQL = ("states AS (SELECT entry_value AS code, entry_key AS name "
+                   "FROM code_lookup WHERE section = 'us_state_code')")
+PORT_CODES_SQL = ("ports AS (SELECT entry_key AS code, entry_value AS label "
+                  "FROM code_lookup WHERE section = 'city_codes')")
+COUNTRY_CODES_SQL = ("countries AS (SELECT entry_key AS code, entry_value AS label "
+                     "FROM code_lookup WHERE section = 'immigration_codes')")
+CODEBOOK_ENTRIES_SQL = """
+SELECT section,
+       CASE WHEN section = 'us_state_code' THEN entry_value ELSE entry_key END AS code,
+       CASE WHEN section = 'us_state_code' THEN entry_key ELSE entry_value END AS label
+FROM code_lookup
+"""
