@@ -131,7 +131,7 @@ def arrivals_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "quarantine")
     rejected = arrivals.quarantine(raw.arrival_records, books)
     write_parquet(rejected, folder, ("i94yr", "i94mon"), replace="partitions")
-    return read_parquet(spark, folder, schemas.ARRIVAL_RECORDS.add("reason", "string"))
+    return read_parquet(spark, folder, schemas.QUARANTINE)
 
 
 # --- fact checks -------------------------------------------------------------------

@@ -105,3 +105,6 @@ NULL_PATTERNS = _struct(
     ("year_is_null", _B), ("month_is_null", _B), ("origin_country_is_null", _B),
     ("state_code_is_null", _B), ("State_is_null", _B),
 )
+
+# Rejected admission records with the reason they were set aside.
+QUARANTINE = T.StructType(ARRIVAL_RECORDS.fields + [T.StructField("reason", _S, True)])
