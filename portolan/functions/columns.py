@@ -67,10 +67,14 @@ def percent_of(part: Column | str, total: Column | str) -> Column:
     return F.try_divide(_col(part), _col(total)) * F.lit(100.0)
 
 
+# Characters counted as white space when deciding that text is blank.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Empty or white-space-only text becomes NULL; other text is unchanged."""
     col = _col(c)
-    return F.when(~col.rlike(r"(?U)^\s*$"), col)
+    return F.when(F.btrim(col, F.lit(WHITE_SPACE)) != F.lit(""), col)
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -52,17 +52,16 @@ def _wide(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Codebooks]:
 
 def _stored_fact(spark: SparkSession, source_dir: str, label: str,
                  first_month_only: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Build and store arrivals and fact; return both as read back."""
+    """Build and store the fact; return the arrivals plan and the fact as read back."""
     raw, books = _inputs(spark, source_dir)
-    wh = Warehouse(new_run_folder(spark, label))
-    store_arrivals(arrivals.arrivals_table(raw.arrival_records, books), wh.arrivals)
-    stored = wh.read_arrivals(spark)
+    valid = arrivals.arrivals_table(raw.arrival_records, books)
     demo = build_demographics(raw.city_demographics, books)
     ports = build_airports(raw.airport_listing)
-    fact = (arrivals_fact_before_month(stored, demo, ports) if first_month_only
-            else build_fact(stored, demo, ports))
+    fact = (arrivals_fact_before_month(valid, demo, ports) if first_month_only
+            else build_fact(valid, demo, ports))
+    wh = Warehouse(new_run_folder(spark, label))
     store_fact(fact, wh.fact)
-    return stored, wh.read_fact(spark)
+    return valid, wh.read_fact(spark)
 
 
 # --- tables ------------------------------------------------------------------------
