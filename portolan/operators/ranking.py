@@ -45,3 +45,12 @@ def first_per_group(df: DataFrame, group: Sequence[str], prefer: Sequence[Column
                           *[F.col(c).alias(c) for c in carry])).alias("__best")
     return df.groupBy(*group).agg(best).select(*group, *[F.col(f"__best.{c}").alias(c)
                                                          for c in carry])
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int = 20) -> DataFrame:
+    """The first ``n`` rows under a total ``order``, for a person to read.
+
+    The order must break every tie, or the rows shown could change between
+    runs.
+    """
+    return df.orderBy(*order).limit(n)

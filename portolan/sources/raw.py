@@ -35,3 +35,28 @@ def normalise_missing(df: DataFrame) -> DataFrame:
         else:
             cols.append(df[field.name])
     return df.select(*cols)
+
+
+MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def monthly_paths(template: str, months: list[int] | None = None) -> list[str]:
+    """Expand a path template with ``{month}`` (a three-letter name) to monthly inputs."""
+    chosen = months or list(range(1, 13))
+    return [template.format(month=MONTH_NAMES[m - 1]) for m in chosen]
+
+
+def union_months(frames: list[DataFrame], columns: list[str] | None = None) -> DataFrame:
+    """Project each month to the same columns and append them (UNION ALL).
+
+    Monthly files may differ in their extra columns; a column a month lacks
+    is NULL.
+    """
+    wanted = columns or schemas.ARRIVAL_COLUMNS
+    out = None
+    for frame in frames:
+        part = frame.select(*[c for c in wanted if c in frame.columns])
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("no monthly inputs")
+    return out.select(*wanted)

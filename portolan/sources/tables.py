@@ -9,7 +9,8 @@ replaced (dynamic partition overwrite) and all others stay byte for byte.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -79,3 +80,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
     """Read delimited text with a header into declared, positionally matched columns."""
     return (spark.read.schema(schema).options(**_CSV_READ).option("sep", sep)
             .option("enforceSchema", "false").csv(path))
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` in memory (spilling to disk) while reused, and release it afterwards."""
+    kept = df.persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
+    """Name DataFrames as temporary views and run a SQL query over them."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return spark.sql(query)
