@@ -19,6 +19,9 @@ from portolan.sources.codebooks import TRAVEL_MODES, VISA_CATEGORIES, Codebooks
 
 OTHER = "Other"
 
+# Trailing state code of a domestic port label such as 'SPRINGFIELD, IL   '.
+PORT_STATE_PATTERN = r",\s*([A-Z]{2})\s*$"
+
 
 def _count(df: DataFrame, *keys: str, name: str = "arrivals") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -120,6 +123,21 @@ def sample_by_month(arrivals: DataFrame, fraction: float = 0.01, seed: int = 17)
     return arrivals.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def entry_state_flows(arrivals: DataFrame) -> DataFrame:
+    """Arrivals per month by the state of the port of entry and the destination state.
+
+    Domestic port labels read 'CITY, ST'; the entry state is that trailing
+    two-letter code, NULL for foreign or unidentified ports. ``same_state``
+    tells whether travellers stayed in the state they entered (NULL when
+    the entry state is unknown).
+    """
+    entry = F.regexp_extract(F.col("city"), PORT_STATE_PATTERN, 1)
+    entry_state = F.when(entry != F.lit(""), entry)
+    counts = arrivals.groupBy("year", "month", entry_state.alias("entry_state"), "state_code").agg(
+        F.count(F.lit(1)).alias("arrivals"))
+    return counts.withColumn("same_state", F.col("entry_state") == F.col("state_code"))
+
+
 # --- per-day questions from the wide table ------------------------------------------
 
 def daily_arrivals(wide: DataFrame) -> DataFrame:
@@ -476,3 +494,11 @@ SELECT state_code, "State", count(*) AS arrivals, count(age) AS with_age,
        avg(age) AS average_age
 FROM arrivals GROUP BY 1, 2
 """
+ENTRY_STATE_FLOWS_SQL = """
+SELECT year, month, entry_state, state_code, count(*) AS arrivals,
+       entry_state = state_code AS same_state
+FROM (SELECT year, month, state_code,
+             nullif(regexp_extract(city, ',\\s*([A-Z]{2})\\s*$', 1), '') AS entry_state
+      FROM arrivals)
+GROUP BY year, month, entry_state, state_code
+"""

@@ -204,6 +204,10 @@ def arrival_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.arrival_flows(_arrivals(spark, source_dir))
 
 
+def entry_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.entry_state_flows(_arrivals(spark, source_dir))
+
+
 def approx_heavy_ports(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.approx_heavy_ports(_arrivals(spark, source_dir))
 

@@ -44,6 +44,7 @@ def reference_sql() -> dict[str, str]:
         "monthly_arrivals_by_state": an.MONTHLY_ARRIVALS_BY_STATE_SQL,
         "monthly_arrivals_by_origin": an.MONTHLY_ARRIVALS_BY_ORIGIN_SQL,
         "arrival_flows": an.ARRIVAL_FLOWS_SQL,
+        "entry_state_flows": an.ENTRY_STATE_FLOWS_SQL,
         "top_origins_per_month": an.TOP_ORIGINS_PER_MONTH_SQL,
         "top_ports_per_state": an.TOP_PORTS_PER_STATE_SQL,
         "port_share_of_month": an.PORT_SHARE_OF_MONTH_SQL,

@@ -86,9 +86,12 @@ class Warehouse:
         return read_parquet(spark, self.fact, schemas.FACT)
 
 
-def store_arrivals(arrivals: DataFrame, path: str) -> None:
-    """Store arrivals by year and month, replacing only the months written."""
-    write_parquet(arrivals, path, PARTITION_COLUMNS, replace="partitions")
+def store_arrivals(arrivals: DataFrame, path: str, replace: str = "partitions") -> None:
+    """Store arrivals by year and month, replacing only the months written.
+
+    ``replace="table"`` swaps the whole table, for a full rebuild.
+    """
+    write_parquet(arrivals, path, PARTITION_COLUMNS, replace=replace)
 
 
 def store_fact(fact: DataFrame, path: str, replace: str = "table") -> None:
@@ -107,7 +110,7 @@ def build_warehouse(spark: SparkSession, raw: RawInputs, root: str) -> DataFrame
     wh = Warehouse(root)
     write_csv(airports_table(raw.airport_listing), wh.airports)
     write_csv(demographics_table(raw.city_demographics, books), wh.demographics)
-    store_arrivals(arrivals_table(raw.arrival_records, books), wh.arrivals)
+    store_arrivals(arrivals_table(raw.arrival_records, books), wh.arrivals, replace="table")
     store_fact(arrivals_fact(wh.read_arrivals(spark), wh.read_demographics(spark),
                              wh.read_airports(spark)), wh.fact)
     counts = [

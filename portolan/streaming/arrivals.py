@@ -28,9 +28,13 @@ from portolan.sources.tables import read_parquet, write_parquet
 
 BATCH_COLUMN = "load_batch"
 
+# Files taken per micro-batch, so a large backlog is worked off in bounded
+# batches rather than in one batch as big as the backlog.
+MAX_FILES_PER_TRIGGER = 256
 
-def arrival_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
-                   ) -> DataFrame:
+
+def arrival_stream(spark: SparkSession, source: str,
+                   max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Admission records read as a stream from Parquet files under ``source``.
 
     ``source`` is a folder (or glob) new delivery files are added to.
