@@ -12,12 +12,11 @@ def count_with_share(df: DataFrame, keys: Sequence[str], count_col: str = "arriv
                      share_col: str = "share") -> DataFrame:
     """Rows per ``keys`` and their percentage of all rows of ``df``.
 
-    The total is a scalar subquery over the same input, so it is computed
-    by its own small aggregate rather than by a cross join or a window over
-    a single partition.
+    The total is a scalar subquery summing the grouped counts, so the input
+    is scanned once and no cross join or single-partition window is needed.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    total = counts.select(F.sum(count_col)).scalar()
     return counts.withColumn(share_col, F.lit(100.0) * F.col(count_col) / total)
 
 

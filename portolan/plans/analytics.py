@@ -108,8 +108,8 @@ def approx_heavy_ports(arrivals: DataFrame, min_share: float = 0.01) -> DataFram
     one row per port and task, so the exact count is as cheap as a sketch
     and the answer has no estimation error.
     """
-    total = arrivals.select(F.count(F.lit(1))).scalar()
     counts = _count(arrivals, "city_code", "city", name="estimated_arrivals")
+    total = counts.select(F.sum("estimated_arrivals")).scalar()
     return counts.filter(F.col("estimated_arrivals") >= F.lit(min_share) * total).select(
         "city_code", "city", "estimated_arrivals")
 
