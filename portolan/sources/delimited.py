@@ -9,9 +9,12 @@ from pyspark.sql import types as T
 from portolan import schemas
 
 
-def _read_text_columns(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    # Every field as text under its header name; only an empty field is NULL,
-    # so 'NA' stays 'NA' and padding inside or around quoted values is kept.
+def read_text_table(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Every field as text under its header name.
+
+    Only an empty field is NULL, so 'NA' stays 'NA', and padding inside or
+    around quoted values is kept.
+    """
     return (spark.read.option("header", "true").option("sep", sep).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("inferSchema", "false").option("mode", "FAILFAST").csv(path))
@@ -37,12 +40,12 @@ def select_by_header(text: DataFrame, headers: dict[str, str], schema: T.StructT
 
 def read_demographics_delivery(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """City demographics from ';'-separated text with the original headers."""
-    return select_by_header(_read_text_columns(spark, path, sep),
+    return select_by_header(read_text_table(spark, path, sep),
                             schemas.DEMOGRAPHICS_CSV_HEADERS, schemas.CITY_DEMOGRAPHICS)
 
 
 def read_airports_delivery(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """The airport listing from comma-separated text, every field kept as text."""
     headers = {name: name for name in schemas.AIRPORT_LISTING.fieldNames()}
-    return select_by_header(_read_text_columns(spark, path, sep), headers,
+    return select_by_header(read_text_table(spark, path, sep), headers,
                             schemas.AIRPORT_LISTING)
