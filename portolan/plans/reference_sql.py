@@ -16,6 +16,7 @@ from portolan.plans import arrivals as ar
 from portolan.plans import demographics as dm
 from portolan.plans import fact as fc
 from portolan.plans import reports as rp
+from portolan.plans import warehouse as wh
 from portolan.sources import codebooks as cb
 
 _BOOKS = [cb.STATE_CODES_SQL, cb.PORT_CODES_SQL, cb.COUNTRY_CODES_SQL]
@@ -88,6 +89,7 @@ def reference_sql() -> dict[str, str]:
         "state_arrival_profile": _with(_BOOKS + [ar.VALID_ARRIVALS_SQL, dm.DEMOGRAPHICS_SQL],
                                        an.STATE_ARRIVAL_PROFILE_SQL),
         "arrivals_fact": _fact(fc.FACT_TABLE_SQL),
+        "build_warehouse": _fact(wh.BUILD_REPORT_SQL),
         "arrivals_fact_first_month": _fact(fc.FACT_TABLE_SQL, "AND a.month < 2"),
         "fact_refresh_months": _fact(fc.FACT_TABLE_SQL),
         "refresh_months": _arrivals(ar.ARRIVALS_TABLE_SQL),

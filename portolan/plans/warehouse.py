@@ -145,3 +145,13 @@ def refresh_fact_months(arrivals: DataFrame, demographics: DataFrame, airports:
     """Recompute the stored fact for the given months only, leaving other months as stored."""
     chosen = arrivals.filter((F.col("year") == F.lit(year)) & F.col("month").isin(*months))
     store_fact(arrivals_fact(chosen, demographics, airports), path, replace="partitions")
+
+
+# Reference SQL (DuckDB) of the build's report, over the named subqueries
+# of the four tables.
+BUILD_REPORT_SQL = """
+SELECT 'airports' AS table_name, count(*) AS row_count FROM airports
+UNION ALL SELECT 'demographics', count(*) FROM demographics
+UNION ALL SELECT 'arrivals', count(*) FROM arrivals
+UNION ALL SELECT 'fact', count(*) FROM fact
+"""
