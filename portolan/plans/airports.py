@@ -103,3 +103,22 @@ SELECT state_code, count(*) AS airports, min(elevation_ft) AS min_elevation_ft,
        max(elevation_ft) AS max_elevation_ft, avg(elevation_ft) AS mean_elevation_ft
 FROM airports WHERE elevation_ft IS NOT NULL GROUP BY state_code
 """
+
+PARSE_FAILURES_SQL = """
+WITH kept AS (
+  SELECT ident, elevation_ft, coordinates, iso_region FROM airport_listing
+  WHERE iso_country = 'US' AND type IN ('small_airport', 'medium_airport', 'large_airport'))
+SELECT ident, 'elevation_not_number' AS problem, elevation_ft AS value FROM kept
+WHERE elevation_ft IS NOT NULL AND TRY_CAST(trim(elevation_ft) AS DOUBLE) IS NULL
+UNION ALL
+SELECT ident, 'coordinates_no_comma', coordinates FROM kept
+WHERE coordinates IS NOT NULL AND strpos(coordinates, ',') = 0
+UNION ALL
+SELECT ident, 'coordinate_not_number', coordinates FROM kept
+WHERE coordinates IS NOT NULL
+  AND (TRY_CAST(trim(split_part(coordinates, ',', 1)) AS DOUBLE) IS NULL
+       OR TRY_CAST(trim(list_extract(string_split(coordinates, ','), -1)) AS DOUBLE) IS NULL)
+UNION ALL
+SELECT ident, 'region_extra_dash', iso_region FROM kept
+WHERE length(iso_region) - length(replace(iso_region, '-', '')) > 1
+"""

@@ -205,3 +205,7 @@ WHERE r.i94addr IS NOT NULL AND r.i94res IS NOT NULL
   AND r.i94addr IN (SELECT code FROM states) AND r.i94port IN (SELECT code FROM ports)
   AND CAST(CAST(trunc(r.i94res) AS BIGINT) AS VARCHAR) NOT IN (SELECT code FROM countries)
 """
+
+OUTCOME_TOTALS_SQL = """
+SELECT reason AS outcome, count(*) AS records FROM outcomes GROUP BY 1
+"""

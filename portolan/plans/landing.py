@@ -65,3 +65,18 @@ def merge_latest(spark: SparkSession, table: SnapshotTable, updates: DataFrame,
     combined = base if current is None else current.unionByName(base)
     table.commit(spark, latest_versions(combined), version)
     return version
+
+
+def _landed_column_sql(field) -> str:
+    name = field.name
+    if field.dataType.typeName() == "string":
+        return (f"CASE WHEN trim({name}, ' \t\n\r\f\v') = '' THEN NULL ELSE {name} END "
+                f"AS {name}")
+    if field.dataType.typeName() == "double":
+        return f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}"
+    return name
+
+
+# Reference SQL (DuckDB) of the landed records: blank text and NaN as NULL.
+LANDED_RECORDS_SQL = ("SELECT " + ",\n       ".join(
+    _landed_column_sql(f) for f in schemas.ARRIVAL_RECORDS.fields) + "\nFROM arrival_records")

@@ -15,6 +15,7 @@ from portolan.plans import analytics as an
 from portolan.plans import arrivals as ar
 from portolan.plans import demographics as dm
 from portolan.plans import fact as fc
+from portolan.plans import landing as ld
 from portolan.plans import reports as rp
 from portolan.plans import warehouse as wh
 from portolan.sources import codebooks as cb
@@ -30,6 +31,17 @@ def _with(parts: list[str], body: str) -> str:
     return "WITH " + ",\n".join(parts) + "\n" + text
 
 
+def arrivals_sql(body: str) -> str:
+    """``body`` over the named subquery ``arrivals`` (valid records, wide layout)."""
+    return _with(_BOOKS + [ar.VALID_ARRIVALS_SQL], body)
+
+
+def fact_sql(body: str, month_filter: str = "") -> str:
+    """``body`` over the named subqueries ``arrivals``, ``airports``, ``demographics``, ``fact``."""
+    return _with(_BOOKS + [ar.VALID_ARRIVALS_SQL, ap.AIRPORTS_SQL, dm.DEMOGRAPHICS_SQL,
+                           fc.FACT_SQL.format(month_filter=month_filter)], body)
+
+
 def _arrivals(body: str) -> str:
     return _with(_BOOKS + [ar.VALID_ARRIVALS_SQL], body)
 
@@ -91,14 +103,16 @@ def reference_sql() -> dict[str, str]:
         "arrivals_fact": _fact(fc.FACT_TABLE_SQL),
         "build_warehouse": _fact(wh.BUILD_REPORT_SQL),
         "arrivals_fact_first_month": _fact(fc.FACT_TABLE_SQL, "AND a.month < 2"),
-        "fact_refresh_months": _fact(fc.FACT_TABLE_SQL),
-        "refresh_months": _arrivals(ar.ARRIVALS_TABLE_SQL),
         "check_null_patterns": _fact(q.NULL_PATTERNS_SQL),
         "check_undercount": _fact(q.UNDERCOUNT_SQL),
         "check_zero_totals": _fact(q.ZERO_TOTALS_SQL),
         "quality_report": _fact(q.QUALITY_REPORT_SQL),
         "reconcile_counts": _fact(q.RECONCILE_SQL),
         "arrivals_quarantine": _with(outcomes, ar.QUARANTINE_SQL),
+        "stream_arrivals_with_quarantine": _with(outcomes, ar.OUTCOME_TOTALS_SQL),
+        "arrivals_landing": ld.LANDED_RECORDS_SQL,
+        "stream_arrivals_landing": ld.LANDED_RECORDS_SQL,
+        "airport_parse_failures": ap.PARSE_FAILURES_SQL,
         "arrivals_drop_reasons": _with(outcomes, ar.DROP_REASONS_SQL),
         "unknown_country_rows": _with(_BOOKS, ar.UNKNOWN_COUNTRY_ROWS_SQL),
         "arrival_dates": rp.ARRIVAL_DATES_SQL,

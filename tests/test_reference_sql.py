@@ -12,8 +12,6 @@ from portolan.streaming import jobs as stream_jobs
 from tests.conftest import data_dir
 from tests.rowcompare import diff, duckdb_rows
 
-# Jobs whose input is staged first are checked beside their staging code.
-STAGED = {"refresh_months", "fact_refresh_months"}
 RENAMED = {"codebook_entries": jobs.codebook_entries_job}
 
 
@@ -24,7 +22,7 @@ def _job(name):
 
 
 CASES = [(folder, name) for folder in ("sf0.001", "odd")
-         for name in sorted(reference_sql()) if name not in STAGED]
+         for name in sorted(reference_sql())]
 
 
 @pytest.mark.parametrize(("folder", "name"), CASES)
