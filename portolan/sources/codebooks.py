@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portolan.operators.lookups import BROADCAST_MAX_ROWS, fits_broadcast
+from portolan.operators.lookups import BROADCAST_MAX_ROWS
 
 STATES = "us_state_code"
 PORTS = "city_codes"
@@ -25,6 +25,15 @@ VISA_CATEGORIES = "visa_categories"
 NAME_TO_CODE_SECTIONS = (STATES,)
 
 
+def _turned_around(code_lookup: DataFrame) -> DataFrame:
+    flipped = F.col("section").isin(*NAME_TO_CODE_SECTIONS)
+    return code_lookup.select(
+        "section",
+        F.when(flipped, F.col("entry_value")).otherwise(F.col("entry_key")).alias("code"),
+        F.when(flipped, F.col("entry_key")).otherwise(F.col("entry_value")).alias("label"),
+    )
+
+
 def codebook_entries(code_lookup: DataFrame) -> DataFrame:
     """One ``(section, code, label)`` row per input row.
 
@@ -32,14 +41,9 @@ def codebook_entries(code_lookup: DataFrame) -> DataFrame:
     section give the same code, evaluating the result fails rather than
     silently picking one label.
     """
-    flipped = F.col("section").isin(*NAME_TO_CODE_SECTIONS)
-    entries = code_lookup.select(
-        "section",
-        F.when(flipped, F.col("entry_value")).otherwise(F.col("entry_key")).alias("code"),
-        F.when(flipped, F.col("entry_key")).otherwise(F.col("entry_value")).alias("label"),
-    )
     per_code = Window.partitionBy("section", "code")
-    return entries.withColumn("__copies", F.count(F.lit(1)).over(per_code)).select(
+    return _turned_around(code_lookup).withColumn(
+        "__copies", F.count(F.lit(1)).over(per_code)).select(
         "section",
         F.when(F.col("__copies") > 1,
                F.raise_error(F.concat(F.lit("repeated code in codebook section "),
@@ -83,7 +87,19 @@ class Codebooks:
     @classmethod
     def from_code_lookup(cls, code_lookup: DataFrame,
                          max_rows: int = BROADCAST_MAX_ROWS) -> "Codebooks":
-        return cls(codebook_entries(code_lookup), fits_broadcast(code_lookup, max_rows))
+        """Check the codebook once, then keep its sections as plain lookups.
+
+        One small aggregate finds the row count and any code repeated
+        within a section; a repeat fails here, before any job uses the
+        codebook, instead of silently picking one label.
+        """
+        entries = _turned_around(code_lookup)
+        stats = entries.groupBy("section", "code").agg(F.count(F.lit(1)).alias("n")).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.max("n"), F.lit(0)).alias("copies")).first()
+        if stats["copies"] > 1:
+            raise ValueError("repeated code within a codebook section")
+        return cls(entries, stats["rows"] <= max_rows)
 
     def section(self, name: str) -> DataFrame:
         """``(code, label)`` rows of one section."""

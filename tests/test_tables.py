@@ -155,3 +155,14 @@ def test_fact_all_months(spark, books):
     ports = airports_table(fx.airport_listing(spark))
     months = sorted({(r.month, r.airport_name) for r in arrivals_fact(arrivals, demo, ports).collect()})
     assert months == [(1, "Alpha East"), (1, "Alpha Intl"), (2, "Alpha East"), (2, "Alpha Intl")]
+
+
+def test_codebooks_with_repeated_code_are_rejected(spark):
+    rows = fx.CODE_ROWS + [("city_codes", "P1", "PORT AGAIN")]
+    with pytest.raises(ValueError, match="repeated code"):
+        Codebooks.from_code_lookup(fx.code_lookup(spark, rows))
+
+
+def test_large_codebook_is_not_broadcast(spark):
+    assert Codebooks.from_code_lookup(fx.code_lookup(spark), max_rows=3).broadcastable is False
+    assert Codebooks.from_code_lookup(fx.code_lookup(spark)).broadcastable is True
