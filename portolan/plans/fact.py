@@ -39,6 +39,12 @@ PROFILE_COLUMNS = {
 
 ARRIVAL_KEYS = ["year", "month", "origin_country", "State", "state_code"]
 
+# Each state's large airports are spread over this many join buckets, and
+# the state's (small, aggregated) arrival rows are copied to every bucket,
+# so a state with a large share of the airports does not make one task
+# produce its whole part of the fact.
+AIRPORT_BUCKETS = 16
+
 
 def arrival_counts(arrivals: DataFrame) -> DataFrame:
     """Arrivals per (year, month, origin_country, State, state_code)."""
@@ -60,11 +66,16 @@ def airport_multiplicity(airports: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("__airports")))
 
 
-def arrivals_fact(arrivals: DataFrame, demographics: DataFrame, airports: DataFrame) -> DataFrame:
+def arrivals_fact(arrivals: DataFrame, demographics: DataFrame, airports: DataFrame,
+                  airport_buckets: int = AIRPORT_BUCKETS) -> DataFrame:
     """The fact table over whatever arrival rows are passed in."""
-    joined = (arrival_counts(arrivals)
-              .join(profile_multiplicity(demographics), "state_code")
-              .join(airport_multiplicity(airports), "state_code"))
+    profiled = arrival_counts(arrivals).join(profile_multiplicity(demographics), "state_code")
+    spread = profiled.withColumn("__bucket", F.explode(F.sequence(F.lit(0),
+                                                                  F.lit(airport_buckets - 1))))
+    ports = airport_multiplicity(airports).withColumn(
+        "__bucket", F.pmod(F.xxhash64("airport_name", "x_coordinate", "y_coordinate"),
+                           F.lit(airport_buckets)).cast("int"))
+    joined = spread.join(ports, ["state_code", "__bucket"])
     number = (F.col("__arrivals") * F.col("__profiles") * F.col("__airports")).cast("bigint")
     return joined.withColumn("number_immigrants", number).select(*schemas.FACT.fieldNames())
 

@@ -166,3 +166,13 @@ def test_codebooks_with_repeated_code_are_rejected(spark):
 def test_large_codebook_is_not_broadcast(spark):
     assert Codebooks.from_code_lookup(fx.code_lookup(spark), max_rows=3).broadcastable is False
     assert Codebooks.from_code_lookup(fx.code_lookup(spark)).broadcastable is True
+
+
+def test_fact_same_for_any_airport_bucket_count(spark, books):
+    arrivals = arrivals_table(fx.arrival_records(spark), books)
+    demo = demographics_table(fx.city_demographics(spark), books)
+    twin = ("A7", "large_airport", "Alpha Intl", "99", "US", "US-AA", "Other", "ZZ", "-70.5, 40.25")
+    ports = airports_table(fx.airport_listing(spark, fx.AIRPORT_ROWS + [twin]))
+    results = [sorted(tuple(r) for r in arrivals_fact(arrivals, demo, ports, b).collect())
+               for b in (1, 3, 16)]
+    assert results[0] == results[1] == results[2]
