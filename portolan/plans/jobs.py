@@ -27,6 +27,7 @@ from portolan.plans.warehouse import (
     Warehouse,
     build_warehouse as build_all,
     store_arrivals,
+    store_arrivals_and_quarantine,
     store_fact,
 )
 from portolan.session import new_run_folder
@@ -127,10 +128,9 @@ def arrivals_upsert_restated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, books = _inputs(spark, source_dir)
-    folder = new_run_folder(spark, "quarantine")
-    rejected = arrivals.quarantine(raw.arrival_records, books)
-    write_parquet(rejected, folder, ("i94yr", "i94mon"), replace="partitions")
-    return read_parquet(spark, folder, schemas.QUARANTINE)
+    wh = Warehouse(new_run_folder(spark, "arrivals-quarantine"))
+    store_arrivals_and_quarantine(raw.arrival_records, books, wh)
+    return wh.read_quarantine(spark)
 
 
 # --- fact checks -------------------------------------------------------------------

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from portolan import schemas
 from portolan.plans.airports import airports_table
-from portolan.plans.arrivals import arrivals_table
+from portolan.plans.arrivals import arrivals_table, quarantine
 from portolan.plans.demographics import demographics_table
 from portolan.plans.fact import arrivals_fact
 from portolan.sources.codebooks import Codebooks
@@ -73,6 +73,10 @@ class Warehouse:
     def fact(self) -> str:
         return f"{self.root}/fact"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
     def read_airports(self, spark: SparkSession) -> DataFrame:
         return read_csv(spark, self.airports, schemas.AIRPORTS)
 
@@ -85,6 +89,9 @@ class Warehouse:
     def read_fact(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.fact, schemas.FACT)
 
+    def read_quarantine(self, spark: SparkSession) -> DataFrame:
+        return read_parquet(spark, self.quarantine, schemas.QUARANTINE)
+
 
 def store_arrivals(arrivals: DataFrame, path: str, replace: str = "partitions") -> None:
     """Store arrivals by year and month, replacing only the months written.
@@ -94,6 +101,19 @@ def store_arrivals(arrivals: DataFrame, path: str, replace: str = "partitions")
     write_parquet(arrivals, path, PARTITION_COLUMNS, replace=replace)
 
 
+def store_arrivals_and_quarantine(raw_arrivals: DataFrame, books: Codebooks,
+                                  wh: "Warehouse") -> None:
+    """Store the arrivals table and, beside it, every rejected record with its reason.
+
+    Both are written from map-only passes over the raw records; the
+    quarantine is partitioned by file year and month, and together the two
+    tables hold every raw record once.
+    """
+    store_arrivals(arrivals_table(raw_arrivals, books), wh.arrivals)
+    write_parquet(quarantine(raw_arrivals, books), wh.quarantine, ("i94yr", "i94mon"),
+                  replace="partitions")
+
+
 def store_fact(fact: DataFrame, path: str, replace: str = "table") -> None:
     """Store the fact by year and month; ``replace`` as in ``write_parquet``."""
     write_parquet(fact, path, PARTITION_COLUMNS, replace=replace)

@@ -60,3 +60,24 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never used folder under the shared folder for one run's tables."""
     return f"{shared_folder(spark)}/portolan/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(input_bytes: int, total_cores: int,
+                     partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Settings that size tasks for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Scan splits and post-shuffle partitions target ``partition_bytes`` so
+    each task fits in executor memory without spilling much. Shuffles start
+    with enough partitions for the whole input (at least three waves of
+    tasks) and adaptive execution merges the small ones and splits skewed
+    ones. Pass the result as ``conf`` to :func:`build_session` or to
+    ``spark-submit``.
+    """
+    shuffle_partitions = max(3 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }

@@ -146,3 +146,21 @@ def test_codebooks_from_json(spark, scratch):
     rows = sorted(tuple(r) for r in read_codebook_json(spark, path).collect())
     assert rows == [("city_codes", "P1", "PORT ONE  "), ("us_state_code", "Alpha", "AA"),
                     ("us_state_code", "Beta", "BB")]
+
+
+def test_arrivals_and_quarantine_hold_every_record_once(spark, small_dir, scratch):
+    from portolan.plans.warehouse import store_arrivals_and_quarantine
+    raw = RawInputs.from_folder(spark, small_dir)
+    wh = Warehouse(scratch)
+    for _ in range(2):
+        store_arrivals_and_quarantine(raw.arrival_records, raw.codebooks(), wh)
+    kept, rejected = wh.read_arrivals(spark).count(), wh.read_quarantine(spark).count()
+    assert kept + rejected == raw.arrival_records.count()
+
+
+def test_cluster_settings_scale_with_input():
+    from portolan.session import cluster_settings
+    small = cluster_settings(10 * 1024**2, 8)
+    big = cluster_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
