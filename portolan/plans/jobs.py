@@ -68,17 +68,20 @@ def _stored_fact(spark: SparkSession, source_dir: str, label: str,
 # --- tables ------------------------------------------------------------------------
 
 def codebook_entries_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All codebook sections as code-to-label rows; fails on a repeated code."""
     raw, _ = _inputs(spark, source_dir)
     return codebook_entries(raw.code_lookup)
 
 
 def arrivals_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid arrivals with origin, port and state labels, stored by year and month."""
     folder = new_run_folder(spark, "arrivals")
     store_arrivals(_arrivals(spark, source_dir), folder)
     return read_parquet(spark, folder, schemas.ARRIVALS)
 
 
 def arrivals_wide_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid arrivals widened with traveller fields, stored by year and month."""
     wide, _ = _wide(spark, source_dir)
     folder = new_run_folder(spark, "arrivals-wide")
     write_parquet(wide, folder, ("year", "month"), replace="partitions")
@@ -86,6 +89,7 @@ def arrivals_wide_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demographics_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State demographic profiles, stored as text with a header and read back."""
     raw, books = _inputs(spark, source_dir)
     folder = new_run_folder(spark, "demographics")
     write_csv(build_demographics(raw.city_demographics, books), folder)
@@ -93,6 +97,7 @@ def demographics_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def airports_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """US airports with parsed region, elevation and position, stored as text."""
     raw, _ = _inputs(spark, source_dir)
     folder = new_run_folder(spark, "airports")
     write_csv(build_airports(raw.airport_listing), folder)
@@ -100,19 +105,23 @@ def airports_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrivals_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly fact over all months, stored as Parquet and read back."""
     return _stored_fact(spark, source_dir, "fact")[1]
 
 
 def arrivals_fact_first_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly fact over arrivals of month 1 only, stored and read back."""
     return _stored_fact(spark, source_dir, "fact-first-month", first_month_only=True)[1]
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store all four tables; row count of each as read back."""
     raw = RawInputs.from_folder(spark, source_dir)
     return build_all(spark, raw, new_run_folder(spark, "warehouse"))
 
 
 def arrivals_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw records landed with blank text and NaN as NULL, by file year and month."""
     raw, _ = _inputs(spark, source_dir)
     folder = new_run_folder(spark, "landing")
     landing.land_arrivals(raw.arrival_records, folder)
@@ -120,6 +129,7 @@ def arrivals_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrivals_upsert_restated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest filed version of every record id, merged into a keyed table."""
     raw, _ = _inputs(spark, source_dir)
     table = SnapshotTable(new_run_folder(spark, "latest-records"))
     landing.merge_latest(spark, table, raw.arrival_records)
@@ -127,6 +137,7 @@ def arrivals_upsert_restated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrivals_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rejected raw record with its reason, stored beside the arrivals table."""
     raw, books = _inputs(spark, source_dir)
     wh = Warehouse(new_run_folder(spark, "arrivals-quarantine"))
     store_arrivals_and_quarantine(raw.arrival_records, books, wh)
@@ -136,24 +147,29 @@ def arrivals_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- fact checks -------------------------------------------------------------------
 
 def check_null_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct missing-value patterns over five key columns of the stored fact."""
     return quality.check_null_patterns(_stored_fact(spark, source_dir, "fact-nulls")[1])
 
 
 def check_undercount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State-months with more arrivals than the stored fact's summed count."""
     stored, fact = _stored_fact(spark, source_dir, "fact-undercount")
     return quality.check_undercount(stored, fact)
 
 
 def check_zero_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """States whose summed count in the stored fact is zero."""
     return quality.check_zero_totals(_stored_fact(spark, source_dir, "fact-zero")[1])
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offending rows and pass or fail per fact check, on the stored fact."""
     stored, fact = _stored_fact(spark, source_dir, "fact-quality")
     return quality.quality_report(stored, fact)
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals against fact sums per state-month, with a status per group."""
     stored, fact = _stored_fact(spark, source_dir, "fact-reconcile")
     return quality.reconcile_counts(stored, fact)
 
@@ -161,68 +177,84 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- answers from the arrivals table ----------------------------------------------------
 
 def monthly_arrivals_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid arrivals per month and destination state."""
     return analytics.monthly_arrivals_by_state(_arrivals(spark, source_dir))
 
 
 def monthly_arrivals_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid arrivals per month and country of residence label."""
     return analytics.monthly_arrivals_by_origin(_arrivals(spark, source_dir))
 
 
 def top_origins_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five countries of residence with the most arrivals each month."""
     return analytics.top_origins_per_month(_arrivals(spark, source_dir))
 
 
 def top_ports_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three busiest ports of entry for each destination state."""
     return analytics.top_ports_per_state(_arrivals(spark, source_dir))
 
 
 def port_share_of_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each port's arrivals in a month and its share of the month's total."""
     return analytics.port_share_of_month(_arrivals(spark, source_dir))
 
 
 def state_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in each state's arrivals against the previous month."""
     return analytics.state_month_over_month(_arrivals(spark, source_dir))
 
 
 def cumulative_arrivals_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-to-date running total of arrivals per state."""
     return analytics.cumulative_arrivals_by_state(_arrivals(spark, source_dir))
 
 
 def state_rank_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense rank of states by arrivals within each month."""
     return analytics.state_rank_per_month(_arrivals(spark, source_dir))
 
 
 def busiest_month_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The month with the most arrivals per state (earliest among ties)."""
     return analytics.busiest_month_per_state(_arrivals(spark, source_dir))
 
 
 def top_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten busiest ports of entry, by port code."""
     return analytics.top_cities(_arrivals(spark, source_dir))
 
 
 def arrival_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Additive arrivals by month, origin, port and destination state."""
     return analytics.arrival_flows(_arrivals(spark, source_dir))
 
 
 def entry_state_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals by the state of the port of entry and the destination state."""
     return analytics.entry_state_flows(_arrivals(spark, source_dir))
 
 
 def approx_heavy_ports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ports carrying at least one percent of all arrivals, with counts."""
     return analytics.approx_heavy_ports(_arrivals(spark, source_dir))
 
 
 def arrivals_sample_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A one-percent Bernoulli sample of valid arrivals."""
     return analytics.sample_by_month(_arrivals(spark, source_dir))
 
 
 def arrivals_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals over the year per thousand residents of each state."""
     raw, books = _inputs(spark, source_dir)
     return analytics.arrivals_per_capita(arrivals.arrivals_table(raw.arrival_records, books),
                                          state_population(raw.city_demographics))
 
 
 def state_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's arrivals beside its demographic profile rows."""
     raw, books = _inputs(spark, source_dir)
     return analytics.state_arrival_profile(arrivals.arrivals_table(raw.arrival_records, books),
                                            build_demographics(raw.city_demographics, books))
@@ -231,94 +263,116 @@ def state_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- answers from the wide arrivals table --------------------------------------------
 
 def daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid arrivals per calendar day of arrival."""
     return analytics.daily_arrivals(_wide(spark, source_dir)[0])
 
 
 def weekday_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average arrivals per day for each weekday, Monday 1 to Sunday 7."""
     return analytics.weekday_profile(_wide(spark, source_dir)[0])
 
 
 def peak_day_per_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day with the most arrivals per port (earliest among ties)."""
     return analytics.peak_day_per_port(_wide(spark, source_dir)[0])
 
 
 def stay_length_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per whole number of days stayed."""
     return analytics.stay_length_distribution(_wide(spark, source_dir)[0])
 
 
 def average_stay_by_visa_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travellers and mean stay in days per visa category label."""
     return analytics.average_stay_by_visa_category(*_wide(spark, source_dir))
 
 
 def overstay_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departed travellers per origin and how many left after their admitted date."""
     return analytics.overstay_by_origin(_wide(spark, source_dir)[0])
 
 
 def age_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per ten-year age band."""
     return analytics.age_band_distribution(_wide(spark, source_dir)[0])
 
 
 def gender_by_visa_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Male, female and other arrivals per visa category label."""
     return analytics.gender_by_visa_category(*_wide(spark, source_dir))
 
 
 def airline_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty carriers with the most air arrivals."""
     return analytics.airline_arrivals(_wide(spark, source_dir)[0])
 
 
 def origin_gender_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Male and female arrivals per origin with the female share."""
     return analytics.origin_gender_mix(_wide(spark, source_dir)[0])
 
 
 def gender_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals and share per recorded gender, missing gender as a group."""
     return analytics.gender_distribution(_wide(spark, source_dir)[0])
 
 
 def visa_type_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals and share per admission class."""
     return analytics.visa_type_distribution(_wide(spark, source_dir)[0])
 
 
 def visa_category_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals and share per visa category label."""
     return analytics.visa_category_distribution(*_wide(spark, source_dir))
 
 
 def travel_mode_decoded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per travel mode label, unknown modes as Other."""
     return analytics.travel_mode_decoded(*_wide(spark, source_dir))
 
 
 def average_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean recorded age of valid arrivals over the whole input."""
     return analytics.average_age(_wide(spark, source_dir)[0])
 
 
 def average_age_by_origin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean recorded age per country of residence label."""
     return analytics.average_age_by_origin(_wide(spark, source_dir)[0])
 
 
 def average_age_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean recorded age per destination state."""
     return analytics.average_age_by_state(_wide(spark, source_dir)[0])
 
 
 def approx_distinct_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals and estimated distinct admission numbers per month."""
     return analytics.approx_distinct_admissions(_wide(spark, source_dir)[0])
 
 
 def approx_age_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile age per origin."""
     return analytics.approx_age_quantiles(_wide(spark, source_dir)[0])
 
 
 # --- airports ----------------------------------------------------------------------------
 
 def airports_by_type_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Small, medium and large US airports per state."""
     raw, _ = _inputs(spark, source_dir)
     return airport_plans.airports_by_type_per_state(build_airports(raw.airport_listing))
 
 
 def airport_elevation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lowest, highest and mean airport elevation per state."""
     raw, _ = _inputs(spark, source_dir)
     return airport_plans.elevation_by_state(build_airports(raw.airport_listing))
 
 
 def airport_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept US airports whose text fields do not parse cleanly."""
     raw, _ = _inputs(spark, source_dir)
     return parse_failures(raw.airport_listing)
 
@@ -326,56 +380,67 @@ def airport_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- raw-record reports --------------------------------------------------------------
 
 def arrival_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar arrival and departure dates and stay length of every raw record."""
     raw, _ = _inputs(spark, source_dir)
     return reports.arrival_dates(raw.arrival_records)
 
 
 def state_other_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw record counted by state, unknown states as Other."""
     raw, books = _inputs(spark, source_dir)
     return reports.state_other_bucket(raw.arrival_records, books)
 
 
 def arrivals_drop_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw records kept and dropped per reason, per file month."""
     raw, books = _inputs(spark, source_dir)
     return arrivals.drop_reasons(raw.arrival_records, books)
 
 
 def unknown_country_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records the arrivals job would fail on: valid but with an unlisted country."""
     raw, books = _inputs(spark, source_dir)
     return arrivals.unknown_country_rows(raw.arrival_records, books)
 
 
 def late_records_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records delivered in a later monthly file, and how late they were filed."""
     raw, _ = _inputs(spark, source_dir)
     return reports.late_records_report(raw.arrival_records)
 
 
 def record_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Record ids on several raw rows: rows, distinct rows, latest filing day."""
     raw, _ = _inputs(spark, source_dir)
     return reports.record_versions(raw.arrival_records)
 
 
 def codebook_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes seen in the raw records that their codebook lacks."""
     raw, books = _inputs(spark, source_dir)
     return reports.codebook_coverage(raw.arrival_records, books)
 
 
 def arrivals_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw records breaking each of six plausibility rules."""
     raw, _ = _inputs(spark, source_dir)
     return reports.arrivals_validation_report(raw.arrival_records)
 
 
 def state_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listed state codes whose demographics name differs from the codebook's."""
     raw, books = _inputs(spark, source_dir)
     return reports.state_name_mismatch(raw.city_demographics, books)
 
 
 def demographics_duplicates_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City and race combinations on several demographics rows."""
     raw, _ = _inputs(spark, source_dir)
     return reports.demographics_duplicates_report(raw.city_demographics)
 
 
 def demographics_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demographics written as text with a header and read back with types."""
     raw, books = _inputs(spark, source_dir)
     folder = new_run_folder(spark, "demographics-export")
     write_csv(build_demographics(raw.city_demographics, books), folder)

@@ -32,6 +32,7 @@ def _books(spark: SparkSession, source_dir: str) -> Codebooks:
 
 
 def stream_arrivals_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the records as a stream into a partitioned table, exactly once."""
     root = new_run_folder(spark, "stream-landing")
     query = streams.land_stream(streams.arrival_stream(spark, arrivals_source(source_dir)),
                                 f"{root}/landed", f"{root}/checkpoint")
@@ -40,6 +41,7 @@ def stream_arrivals_landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_monthly_state_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep monthly arrivals per state up to date as records stream in."""
     root = new_run_folder(spark, "stream-monthly-counts")
     query = streams.monthly_state_counts_stream(
         streams.arrival_stream(spark, arrivals_source(source_dir)), _books(spark, source_dir),
@@ -50,6 +52,7 @@ def stream_monthly_state_counts(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def stream_arrivals_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream records into arrivals and quarantine; totals per outcome."""
     root = new_run_folder(spark, "stream-quarantine")
     query = streams.quarantine_stream(
         streams.arrival_stream(spark, arrivals_source(source_dir)), _books(spark, source_dir),
@@ -59,6 +62,7 @@ def stream_arrivals_with_quarantine(spark: SparkSession, source_dir: str) -> Dat
 
 
 def stream_upsert_restated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream records as upserts keyed by record id, latest filing wins."""
     root = new_run_folder(spark, "stream-upsert")
     table = SnapshotTable(f"{root}/table")
     query = streams.upsert_stream(streams.arrival_stream(spark, arrivals_source(source_dir)),
@@ -68,6 +72,7 @@ def stream_upsert_restated(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_daily_arrivals_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily arrivals by event day, each day closed after a lateness allowance."""
     root = new_run_folder(spark, "stream-daily")
     query = streams.daily_counts_stream(
         streams.arrival_stream(spark, arrivals_source(source_dir)), _books(spark, source_dir),
