@@ -53,17 +53,16 @@ def merge_latest(spark: SparkSession, table: SnapshotTable, updates: DataFrame,
                  version: int | None = None) -> int:
     """Merge ``updates`` into the keyed table so each id keeps its latest version.
 
-    An older version never replaces a newer one, and merging the same rows
-    again changes nothing. Returns the committed version number; pass
-    ``version`` to make a retried merge rewrite the same version.
+    Only the id ranges the updates touch are rewritten. An older version
+    never replaces a newer one, and merging the same rows again changes
+    nothing. Returns the version number written; pass ``version`` to make a
+    retried merge rebuild the same version.
     """
     if version is None:
         previous = table.current_version(spark)
         version = 0 if previous is None else previous + 1
-    current = table.read(spark, schemas.ARRIVAL_RECORDS, before=version)
-    base = updates.select(*schemas.ARRIVAL_COLUMNS)
-    combined = base if current is None else current.unionByName(base)
-    table.commit(spark, latest_versions(combined), version)
+    table.merge(spark, updates.select(*schemas.ARRIVAL_COLUMNS), latest_versions,
+                schemas.ARRIVAL_RECORDS, version)
     return version
 
 

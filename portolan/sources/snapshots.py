@@ -1,52 +1,97 @@
-"""A keyed Parquet table updated by copy-on-write snapshots.
+"""A Parquet table keyed by a numeric id, updated by versioned key-range buckets.
 
-Plain Parquet has no MERGE. Each merge writes the complete new table to a
-fresh version folder and then records the version in a small commit log;
-readers use the highest committed version. A merge that dies part way
-leaves no commit, and replaying the merge of the same version rewrites the
-same folder, so merges are safe to retry.
+Plain Parquet has no MERGE. Rows are grouped into buckets of consecutive
+ids (``floor(id / bucket_width)``). A merge rewrites only the buckets its
+updates touch: their new rows go to a fresh version folder, and then one
+manifest row per touched bucket records the new version. Readers take, per
+bucket, the highest recorded version. Nothing is ever deleted, so a merge
+that dies part way leaves the previous versions in force, and replaying the
+merge of the same version rebuilds the same folder from the versions
+before it.
+
+Ids are issued in time order, so restated records land in recent buckets
+and a monthly merge rewrites a small part of a large table.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = T.StructType([T.StructField("version", T.LongType(), False)])
+_MANIFEST = T.StructType([T.StructField("bucket", T.LongType(), False),
+                          T.StructField("version", T.LongType(), False)])
+
+# Consecutive ids per bucket.
+BUCKET_WIDTH = 1_000_000
 
 
 class SnapshotTable:
-    """Versioned table under ``root``: ``v=<n>/`` data folders and a ``_commits`` log."""
+    """Versioned table under ``root``: ``v=<n>/bucket=<b>/`` data and a ``_manifest`` log."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, key: str = "cicid", bucket_width: int = BUCKET_WIDTH):
         self.root = root.rstrip("/")
+        self.key = key
+        self.bucket_width = bucket_width
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
+    def bucket(self) -> Column:
+        return F.floor(F.col(self.key) / F.lit(self.bucket_width)).cast("bigint")
 
-    def current_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """Highest committed version, or the highest below ``before`` when given."""
+    def _manifest(self, spark: SparkSession) -> DataFrame | None:
         try:
-            commits = spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
+            return spark.read.schema(_MANIFEST).parquet(f"{self.root}/_manifest")
         except AnalysisException:
             return None
+
+    def current_version(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """Highest recorded version, or the highest below ``before`` when given."""
+        manifest = self._manifest(spark)
+        if manifest is None:
+            return None
+        if before is not None:
+            manifest = manifest.filter(F.col("version") < F.lit(before))
+        return manifest.agg(F.max("version")).first()[0]
+
+    def _paths(self, spark: SparkSession, before: int | None = None,
+               buckets: list[int] | None = None) -> list[str]:
+        manifest = self._manifest(spark)
+        if manifest is None:
+            return []
         if before is not None:
-            commits = commits.filter(F.col("version") < F.lit(before))
-        row = commits.agg(F.max("version")).first()
-        return None if row is None else row[0]
+            manifest = manifest.filter(F.col("version") < F.lit(before))
+        if buckets is not None:
+            manifest = manifest.filter(F.col("bucket").isin(*buckets))
+        # One row per bucket in use: bounded by the number of buckets, not rows.
+        latest = manifest.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+        return [f"{self.root}/v={r.version}/bucket={r.bucket}" for r in latest]
 
     def read(self, spark: SparkSession, schema: T.StructType,
              before: int | None = None) -> DataFrame | None:
-        """The latest committed snapshot (below ``before`` if given), or None."""
-        version = self.current_version(spark, before)
-        if version is None:
+        """The table as of the latest versions (below ``before`` if given), or None."""
+        paths = self._paths(spark, before)
+        if not paths:
             return None
-        return spark.read.schema(schema).parquet(self._version_path(version))
+        return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+
+    def merge(self, spark: SparkSession, updates: DataFrame, combine, schema: T.StructType,
+              version: int) -> None:
+        """Merge ``updates`` as ``version``, rewriting only the buckets they touch.
 
-    def commit(self, spark: SparkSession, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and record it. Rewriting a version replaces it."""
-        df.write.mode("overwrite").parquet(self._version_path(version))
-        spark.createDataFrame([(version,)], _COMMITS).write.mode("append").parquet(
-            f"{self.root}/_commits")
+        ``combine`` turns the touched buckets' current rows plus the updates
+        into their new rows.
+        """
+        touched = [r.b for r in updates.select(self.bucket().alias("b")).filter(
+            F.col("b").isNotNull()).distinct().collect()]
+        if not touched:
+            return
+        paths = self._paths(spark, before=version, buckets=touched)
+        rows = updates.select(*schema.fieldNames())
+        if paths:
+            rows = spark.read.schema(schema).parquet(*paths).select(
+                *schema.fieldNames()).unionByName(rows)
+        merged = combine(rows).withColumn("bucket", self.bucket())
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.root}/v={version}")
+        spark.createDataFrame([(b, version) for b in touched], _MANIFEST).write.mode(
+            "append").parquet(f"{self.root}/_manifest")

@@ -164,3 +164,19 @@ def test_cluster_settings_scale_with_input():
     big = cluster_settings(100 * 1024**4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+
+
+def test_merge_rewrites_only_touched_id_ranges(spark, scratch):
+    records = fx.arrival_records_full(spark, [
+        {"cicid": float(i), "i94yr": 2016.0, "i94mon": 1.0, "dtadfile": "20160101", "i94addr": "AA"}
+        for i in range(1, 31)])
+    table = SnapshotTable(scratch, bucket_width=10)
+    landing.merge_latest(spark, table, records)
+    restated = fx.arrival_records_full(spark, [
+        {"cicid": 25.0, "i94yr": 2016.0, "i94mon": 2.0, "dtadfile": "20160201", "i94addr": "BB"},
+        {"cicid": 26.0, "i94yr": 2016.0, "i94mon": 1.0, "dtadfile": "20151231", "i94addr": "CC"}])
+    version = landing.merge_latest(spark, table, restated)
+    rewritten = spark.read.parquet(f"{scratch}/v={version}").select("bucket").distinct().collect()
+    assert [r.bucket for r in rewritten] == [2]
+    got = {r.cicid: r.i94addr for r in table.read(spark, schemas.ARRIVAL_RECORDS).collect()}
+    assert len(got) == 30 and got[25.0] == "BB" and got[26.0] == "AA" and got[1.0] == "AA"
