@@ -79,19 +79,21 @@ class SnapshotTable:
         """Merge ``updates`` as ``version``, rewriting only the buckets they touch.
 
         ``combine`` turns the touched buckets' current rows plus the updates
-        into their new rows.
+        into their new rows. The first merge into an empty table reads
+        nothing back and needs no list of touched buckets.
         """
-        touched = [r.b for r in updates.select(self.bucket().alias("b")).filter(
-            F.col("b").isNotNull()).distinct().collect()]
-        if not touched:
-            return
-        paths = self._paths(spark, before=version, buckets=touched)
         rows = updates.select(*schema.fieldNames())
-        if paths:
-            rows = spark.read.schema(schema).parquet(*paths).select(
-                *schema.fieldNames()).unionByName(rows)
+        if self._manifest(spark) is not None:
+            # Bucket ids of the updates: at most one value per bucket in use.
+            touched = [r.b for r in updates.select(self.bucket().alias("b")).filter(
+                F.col("b").isNotNull()).distinct().collect()]
+            paths = self._paths(spark, before=version, buckets=touched)
+            if paths:
+                rows = spark.read.schema(schema).parquet(*paths).select(
+                    *schema.fieldNames()).unionByName(rows)
         merged = combine(rows).withColumn("bucket", self.bucket())
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.root}/v={version}")
-        spark.createDataFrame([(b, version) for b in touched], _MANIFEST).write.mode(
-            "append").parquet(f"{self.root}/_manifest")
+        target = f"{self.root}/v={version}"
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        written = spark.read.parquet(target).select("bucket").distinct()
+        written.select(F.col("bucket").cast("bigint"), F.lit(version).cast("bigint").alias(
+            "version")).write.mode("append").parquet(f"{self.root}/_manifest")
