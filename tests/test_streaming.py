@@ -7,8 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from portolan import schemas
-from portolan.plans.analytics import monthly_arrivals_by_state
-from portolan.plans.arrivals import arrivals_table, drop_reasons
+from portolan.plans.analytics import daily_arrivals, monthly_arrivals_by_state
+from portolan.plans.arrivals import arrivals_table, arrivals_wide, drop_reasons
 from portolan.plans.landing import latest_versions
 from portolan.sources.codebooks import Codebooks
 from portolan.sources.raw import normalise_missing, read_raw
@@ -101,6 +101,12 @@ def test_daily_stream_closes_days_after_watermark(spark, small_dir, scratch):
     table, ck = f"{scratch}/daily", f"{scratch}/ck"
     stream = streams.arrival_stream(spark, f"{incoming}/*")
     streams.daily_counts_stream(stream, books, table, ck, lateness_days=2).awaitTermination()
-    got = spark.read.parquet(table)
-    # Every emitted day is final and no day is emitted twice.
-    assert got.count() == got.select("arrival_date").distinct().count() > 0
+    got = {r.arrival_date: r.arrivals for r in spark.read.parquet(table).collect()}
+    # One batch holds every record, so nothing is late: each closed day is exact, and
+    # exactly the days ending at least the allowance before the latest record are closed.
+    raw = read_raw(spark, small_dir, "arrival_records").filter(F.col("i94mon") == 3.0)
+    expected = {r.arrival_date: r.arrivals for r in
+                daily_arrivals(arrivals_wide(raw, books)).collect()}
+    latest = max(expected)
+    closed = {d: n for d, n in expected.items() if (latest - d).days >= 2 + 1}
+    assert got == closed and got
