@@ -63,13 +63,15 @@ def port_share_of_month(arrivals: DataFrame) -> DataFrame:
 def state_month_over_month(arrivals: DataFrame) -> DataFrame:
     """Change against the same state's count in the previous month of the year."""
     counts = _count(arrivals, "year", "month", "state_code")
-    previous = counts.select("year", (F.col("month") + 1).alias("month"), "state_code",
-                             F.col("arrivals").alias("__previous"))
-    joined = counts.join(previous, ["year", "month", "state_code"], "left")
+    # The count of exactly month - 1 (a range frame, so a missing month gives NULL),
+    # over each state's year of aggregated rows.
+    month_before = (Window.partitionBy("state_code", "year").orderBy("month")
+                    .rangeBetween(-1, -1))
+    with_previous = counts.withColumn("__previous", F.sum("arrivals").over(month_before))
     prev = F.when(F.col("month") == 1, F.lit(None).cast("bigint")).otherwise(
         F.coalesce(F.col("__previous"), F.lit(0).cast("bigint")))
     change = F.when(prev > 0, F.lit(100.0) * (F.col("arrivals") - prev) / prev)
-    return joined.select("year", "month", "state_code", "arrivals",
+    return with_previous.select("year", "month", "state_code", "arrivals",
                          prev.alias("previous_arrivals"), change.alias("change_pct"))
 
 
