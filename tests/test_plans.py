@@ -14,10 +14,10 @@ from portolan.plans.warehouse import RawInputs, Warehouse, store_arrivals
 from portolan.streaming import jobs as stream_jobs
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain("formatted")
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -45,9 +45,15 @@ BATCH_JOBS = [name for name in dir(jobs) if not name.startswith("_")
 
 
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS) + ["stream_monthly_state_counts"])
-def test_no_python_evaluation_or_cartesian_product(spark, small_dir, name):
+def test_plan_shape(spark, small_dir, name):
+    """No Python evaluation, no cartesian product, and one task only for partial aggregates."""
     job = getattr(jobs, name, None) or getattr(stream_jobs, name)
-    text = plan_text(job(spark, small_dir))
+    df = job(spark, small_dir)
+    text = plan_text(df)
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                       "BroadcastNestedLoopJoin"):
         assert forbidden not in text, f"{name} plans {forbidden}"
+    lines = plan_text(df, "simple").splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "functions=[partial_" in lines[i + 1], f"{name}: {lines[i + 1].strip()}"
