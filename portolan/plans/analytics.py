@@ -195,17 +195,38 @@ def average_stay_by_visa_category(wide: DataFrame, books: Codebooks) -> DataFram
 
 def overstay_by_origin(wide: DataFrame) -> DataFrame:
     """Departed travellers per origin and how many left after their admitted-until day."""
+    return _overstays(wide, "origin_country")
+
+
+def overstay_by_visa_type(wide: DataFrame) -> DataFrame:
+    """Departed travellers per admission class and how many left after their admitted-until day."""
+    return _overstays(wide, "visatype")
+
+
+def _overstays(wide: DataFrame, key: str) -> DataFrame:
     until = text_date("admitted_until", "MMddyyyy")
     departed = wide.filter(F.col("departure_date").isNotNull() & until.isNotNull())
-    return departed.groupBy("origin_country").agg(
+    return departed.groupBy(key).agg(
         F.count(F.lit(1)).alias("departed"),
         F.count_if(F.col("departure_date") > until).alias("overstays"),
     ).withColumn("overstay_pct", F.lit(100.0) * F.col("overstays") / F.col("departed"))
 
 
+def _age_band() -> Column:
+    return (F.floor(F.col("age") / 10) * 10).try_cast("int").alias("age_band")
+
+
 def age_band_distribution(wide: DataFrame) -> DataFrame:
-    band = (F.floor(F.col("age") / 10) * 10).try_cast("int").alias("age_band")
-    return wide.groupBy(band).agg(F.count(F.lit(1)).alias("arrivals"))
+    return wide.groupBy(_age_band()).agg(F.count(F.lit(1)).alias("arrivals"))
+
+
+def age_gender_pyramid(wide: DataFrame) -> DataFrame:
+    """Male, female and other arrivals per ten-year age band (NULL age is one band)."""
+    male = F.count_if(F.col("gender") == F.lit("M"))
+    female = F.count_if(F.col("gender") == F.lit("F"))
+    return wide.groupBy(_age_band()).agg(
+        male.alias("male"), female.alias("female"),
+        (F.count(F.lit(1)) - male - female).alias("other"))
 
 
 def gender_by_visa_category(wide: DataFrame, books: Codebooks) -> DataFrame:
@@ -504,3 +525,21 @@ FROM (SELECT year, month, state_code,
       FROM arrivals)
 GROUP BY year, month, entry_state, state_code
 """
+AGE_GENDER_PYRAMID_SQL = """
+SELECT CAST(floor(age / 10) * 10 AS INTEGER) AS age_band,
+       count(*) FILTER (WHERE gender = 'M') AS male,
+       count(*) FILTER (WHERE gender = 'F') AS female,
+       count(*) FILTER (WHERE gender IS NULL OR gender NOT IN ('M', 'F')) AS other
+FROM arrivals GROUP BY 1
+"""
+OVERSTAY_BY_VISA_TYPE_SQL = """
+WITH d AS (
+  SELECT visatype, departure_date,
+         CASE WHEN regexp_full_match(admitted_until, '[0-9]{8}')
+              THEN try_strptime(admitted_until, '%m%d%Y')::DATE END AS until
+  FROM arrivals)
+SELECT visatype, count(*) AS departed, count(*) FILTER (WHERE departure_date > until)
+         AS overstays,
+       100.0 * count(*) FILTER (WHERE departure_date > until) / count(*) AS overstay_pct
+FROM d WHERE departure_date IS NOT NULL AND until IS NOT NULL GROUP BY 1
+"""

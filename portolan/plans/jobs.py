@@ -297,6 +297,16 @@ def age_band_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.age_band_distribution(_wide(spark, source_dir)[0])
 
 
+def age_gender_pyramid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Male, female and other arrivals per ten-year age band."""
+    return analytics.age_gender_pyramid(_wide(spark, source_dir)[0])
+
+
+def overstay_by_visa_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Departed travellers per admission class and how many overstayed."""
+    return analytics.overstay_by_visa_type(_wide(spark, source_dir)[0])
+
+
 def gender_by_visa_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Male, female and other arrivals per visa category label."""
     return analytics.gender_by_visa_category(*_wide(spark, source_dir))

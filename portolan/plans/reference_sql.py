@@ -75,6 +75,8 @@ def reference_sql() -> dict[str, str]:
         "average_stay_by_visa_category": an.AVERAGE_STAY_BY_VISA_CATEGORY_SQL,
         "overstay_by_origin": an.OVERSTAY_BY_ORIGIN_SQL,
         "age_band_distribution": an.AGE_BAND_DISTRIBUTION_SQL,
+        "age_gender_pyramid": an.AGE_GENDER_PYRAMID_SQL,
+        "overstay_by_visa_type": an.OVERSTAY_BY_VISA_TYPE_SQL,
         "gender_by_visa_category": an.GENDER_BY_VISA_CATEGORY_SQL,
         "airline_arrivals": an.AIRLINE_ARRIVALS_SQL,
         "origin_gender_mix": an.ORIGIN_GENDER_MIX_SQL,
