@@ -34,17 +34,19 @@ PROFILE_INDEX = ["State", "state_code", "median_age", "percentage_male", "percen
                  "percentage_veterans", "percentage_foreign_born"]
 
 
-def race_groups(city_demographics: DataFrame) -> DataFrame:
+def race_groups(city_demographics: DataFrame, shorten_races: bool = True) -> DataFrame:
     """Per (State, state_code, race): mean median age and population sums.
 
-    Rows with a missing state, code or race are dropped first. A sum over
-    no values is 0; repeated rows count each time.
+    Rows with a missing state, code or race are dropped first; race labels
+    are shortened first unless ``shorten_races`` is false. A sum over no
+    values is 0; repeated rows count each time.
     """
     clean = (city_demographics
              .filter(F.col("state").isNotNull() & F.col("state_code").isNotNull()
                      & F.col("race").isNotNull())
              .withColumnRenamed("state", "State"))
-    clean = recode(clean, "race", RACE_RENAMES)
+    if shorten_races:
+        clean = recode(clean, "race", RACE_RENAMES)
     return clean.groupBy("State", "state_code", "race").agg(
         F.avg("median_age").alias("median_age"),
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in POPULATION_COLUMNS + ["race_count"]],
@@ -73,7 +75,7 @@ def demographics_table(city_demographics: DataFrame, books: Codebooks) -> DataFr
 
 def state_population(city_demographics: DataFrame) -> DataFrame:
     """Population per state code: the largest (State, race) group total of the code."""
-    return (race_groups(city_demographics).groupBy("state_code")
+    return (race_groups(city_demographics, shorten_races=False).groupBy("state_code")
             .agg(F.max("total_population").alias("population")))
 
 
