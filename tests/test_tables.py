@@ -176,3 +176,12 @@ def test_fact_same_for_any_airport_bucket_count(spark, books):
     results = [sorted(tuple(r) for r in arrivals_fact(arrivals, demo, ports, b).collect())
                for b in (1, 3, 16)]
     assert results[0] == results[1] == results[2]
+
+
+def test_population_groups_races_as_delivered(spark):
+    from portolan.plans.demographics import state_population
+    rows = [("Alpha", "AA", "Native", 30.0, 100, 40, 60, 1, 1, 5),
+            ("Alpha", "AA", "American Indian and Alaska Native", 30.0, 70, 30, 40, 1, 1, 5)]
+    got = {r.state_code: r.population
+           for r in state_population(fx.city_demographics(spark, rows)).collect()}
+    assert got == {"AA": 100}
