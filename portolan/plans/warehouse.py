@@ -133,6 +133,10 @@ def build_warehouse(spark: SparkSession, raw: RawInputs, root: str) -> DataFrame
     store_arrivals(arrivals_table(raw.arrival_records, books), wh.arrivals, replace="table")
     store_fact(arrivals_fact(wh.read_arrivals(spark), wh.read_demographics(spark),
                              wh.read_airports(spark)), wh.fact)
+    return _row_counts(spark, wh)
+
+
+def _row_counts(spark: SparkSession, wh: "Warehouse") -> DataFrame:
     counts = [
         ("airports", wh.read_airports(spark)),
         ("demographics", wh.read_demographics(spark)),
@@ -160,6 +164,31 @@ def refresh_arrival_months(raw_arrivals: DataFrame, books: Codebooks, path: str,
     store_arrivals(arrivals_table(chosen, books), path)
 
 
+def refresh_warehouse_months(spark: SparkSession, raw: RawInputs, root: str, year: int,
+                             months: Sequence[int]) -> DataFrame:
+    """Monthly update: refresh arrivals, then the fact, for the given file months.
+
+    Other months of both tables stay as stored. The refreshed fact months
+    use the stored demographics and airports, the same tables the other
+    months were built from, so the fact stays consistent across months.
+    Returns the stored row count of each table, like :func:`build_warehouse`.
+    """
+    books = raw.codebooks()
+    wh = Warehouse(root)
+    refresh_arrival_months(raw.arrival_records, books, wh.arrivals, year, months)
+    refresh_fact_months(wh.read_arrivals(spark), wh.read_demographics(spark),
+                        wh.read_airports(spark), wh.fact, year, months)
+    return _row_counts(spark, wh)
+
+
+def check_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The fact quality report over the stored arrivals and fact."""
+    from portolan.operators.quality import quality_report
+
+    wh = Warehouse(root)
+    return quality_report(wh.read_arrivals(spark), wh.read_fact(spark))
+
+
 def refresh_fact_months(arrivals: DataFrame, demographics: DataFrame, airports: DataFrame,
                         path: str, year: int, months: Sequence[int]) -> None:
     """Recompute the stored fact for the given months only, leaving other months as stored."""

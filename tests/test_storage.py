@@ -180,3 +180,15 @@ def test_merge_rewrites_only_touched_id_ranges(spark, scratch):
     assert [r.bucket for r in rewritten] == [2]
     got = {r.cicid: r.i94addr for r in table.read(spark, schemas.ARRIVAL_RECORDS).collect()}
     assert len(got) == 30 and got[25.0] == "BB" and got[26.0] == "AA" and got[1.0] == "AA"
+
+
+def test_monthly_warehouse_refresh_and_check(spark, small_dir, scratch):
+    from portolan.plans.warehouse import check_warehouse, refresh_warehouse_months
+    raw = RawInputs.from_folder(spark, small_dir)
+    built = _rows(build_warehouse(spark, raw, scratch))
+    fact_before = _rows(Warehouse(scratch).read_fact(spark))
+    for _ in range(2):
+        refreshed = _rows(refresh_warehouse_months(spark, raw, scratch, 2016, [6, 7]))
+    assert refreshed == built
+    assert _rows(Warehouse(scratch).read_fact(spark)) == fact_before
+    assert all(r.passed for r in check_warehouse(spark, scratch).collect())
