@@ -37,8 +37,9 @@ def _conform(chunk: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
         values = chunk[field.name] if field.name in chunk.columns else pd.Series(
             [None] * len(chunk), index=chunk.index, dtype="object")
         if isinstance(field.dataType, T.StringType):
-            values = values.astype("object").where(values.notna(), None)
-            values = values.map(lambda v: None if v is None or str(v).strip() == "" else str(v))
+            text = values.astype("string")
+            text = text.mask(text.str.strip().eq("").fillna(False))
+            values = text.astype("object").where(text.notna(), None)
         else:
             values = pd.to_numeric(values, errors="coerce").astype("float64")
         out[field.name] = values
