@@ -6,7 +6,8 @@ demographics, airports and a monthly fact), checks the fact's quality and
 answers questions about ports, origins, gender, visas, ages and stays.
 
 Every job is a DataFrame-to-DataFrame function that Spark plans and runs;
-the only driver-side work is building plans and reading tiny codebook sizes.
+the driver only builds plans and reads back values bounded by the code sets
+or the table layout (codebook size, bucket ids of keyed upserts).
 """
 
 __version__ = "0.1.0"
