@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # rows; above it the join falls back to a shuffle join that adaptive
 # execution may still turn into a broadcast at run time.
 BROADCAST_MAX_ROWS = 200_000
+# ... and at most this many bytes of code and label text.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:

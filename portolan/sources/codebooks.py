@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portolan.operators.lookups import BROADCAST_MAX_ROWS
+from portolan.operators.lookups import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 
 STATES = "us_state_code"
 PORTS = "city_codes"
@@ -85,21 +85,27 @@ class Codebooks:
     broadcastable: bool
 
     @classmethod
-    def from_code_lookup(cls, code_lookup: DataFrame,
-                         max_rows: int = BROADCAST_MAX_ROWS) -> "Codebooks":
+    def from_code_lookup(cls, code_lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                         max_bytes: int = BROADCAST_MAX_BYTES) -> "Codebooks":
         """Check the codebook once, then keep its sections as plain lookups.
 
-        One small aggregate finds the row count and any code repeated
-        within a section; a repeat fails here, before any job uses the
-        codebook, instead of silently picking one label.
+        One small aggregate finds the row count, the text size and any code
+        repeated within a section; a repeat fails here, before any job uses
+        the codebook, instead of silently picking one label. Sections are
+        hinted for broadcast only when the whole table is within both
+        ``max_rows`` and ``max_bytes``.
         """
         entries = _turned_around(code_lookup)
-        stats = entries.groupBy("section", "code").agg(F.count(F.lit(1)).alias("n")).agg(
+        text_bytes = F.coalesce(F.octet_length("code"), F.lit(0)) + F.coalesce(
+            F.octet_length("label"), F.lit(0))
+        stats = entries.groupBy("section", "code").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(text_bytes).alias("b")).agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum("b"), F.lit(0)).alias("bytes"),
             F.coalesce(F.max("n"), F.lit(0)).alias("copies")).first()
         if stats["copies"] > 1:
             raise ValueError("repeated code within a codebook section")
-        return cls(entries, stats["rows"] <= max_rows)
+        return cls(entries, stats["rows"] <= max_rows and stats["bytes"] <= max_bytes)
 
     def section(self, name: str) -> DataFrame:
         """``(code, label)`` rows of one section."""

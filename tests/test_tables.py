@@ -185,3 +185,7 @@ def test_population_groups_races_as_delivered(spark):
     got = {r.state_code: r.population
            for r in state_population(fx.city_demographics(spark, rows)).collect()}
     assert got == {"AA": 100}
+
+
+def test_codebook_over_byte_bound_is_not_broadcast(spark):
+    assert Codebooks.from_code_lookup(fx.code_lookup(spark), max_bytes=20).broadcastable is False
