@@ -60,3 +60,31 @@ def test_rankings_against_python(spark, rows):
     first = {r.g: (r.m, r.n) for r in
              first_per_group(df, ["g"], [-F.col("n"), F.col("m")], ["m", "n"]).collect()}
     assert first == {g: (m, unique[(g, m)]) for g, rank, m in expected if rank == 1}
+
+
+def _python_number(text):
+    try:
+        return float(text.strip(" "))
+    except ValueError:
+        return None
+
+
+# Made-up numeric-looking text: digits, signs, points, exponents, spaces and letters.
+number_texts = st.lists(st.text(alphabet="0123456789.+-eE nafiNA", max_size=7),
+                        min_size=1, max_size=200)
+
+
+@SLOW
+@given(texts=number_texts)
+def test_parse_number_against_python(spark, texts):
+    from portolan.functions import parse_number
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [(r.t, r.v) for r in df.select("t", parse_number("t").alias("v")).collect()]
+    for text, value in got:
+        expected = _python_number(text)
+        if expected is None or value is None:
+            assert value is None and expected is None, text
+        elif expected != expected:
+            assert value != value, text
+        else:
+            assert value == expected, text
