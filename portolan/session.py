@@ -43,17 +43,17 @@ def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name storage every executor can reach.
-    Only a local-mode session without the setting falls back to a fresh
-    folder on this machine.
+    Only a local-mode session without the setting falls back to a folder on
+    this machine, one for the whole session.
     """
     folder = _conf_value(spark, "spark.checkpoint.dir")
     if folder:
         return folder.rstrip("/")
     master = _conf_value(spark, "spark.master") or ""
     if master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="portolan-")
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="portolan-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
