@@ -1 +1,8 @@
 """Preparing text corpora for language-model training: cleaning, deduplication, scoring and mixing."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the functions of this package with them, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 MULTIPLIER = 0x9E3779B97F4A7C15
@@ -19,14 +17,16 @@ def mix(values: np.ndarray) -> np.ndarray:
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(MULTIPLIER))
 
 
-@lru_cache(maxsize=4)
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (MULTIPLIER, _INVERSE):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps))
-    return out[0], out[1]
+    if size not in _POWERS:
+        steps = np.full((2, size), [[MULTIPLIER], [_INVERSE]], np.uint64)
+        steps[:, 0] = 1
+        up, down = np.cumprod(steps, axis=1)
+        _POWERS[size] = up, down
+    return _POWERS[size]
 
 
 class Stretches:

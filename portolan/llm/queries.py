@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.llm.decontamination import benchmark_overlap
+from portolan.llm.simhash import near_duplicates
 from portolan.llm.substring_dedup import remove_repeated_passages
 from portolan.llm.suffix_dedup import remove_repeated_strings
 
@@ -27,3 +29,17 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many bytes of each document repeat strings of 100 bytes seen earlier, and a digest of the rest."""
     out = remove_repeated_strings(_table(spark, sf_dir, "documents"), window=100)
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The similarity fingerprint of each document and the group of near copies it belongs to."""
+    out = near_duplicates(_table(spark, sf_dir, "documents"), shingle=3)
+    return out.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold passages of 10 words from benchmark items, and of which items."""
+    out = benchmark_overlap(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), window=10)
+    return out.select(
+        "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
