@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm.decontamination import benchmark_overlap
+from portolan.llm.language import learn_languages, predict_languages
+from portolan.llm.mixing import mix_sources
+from portolan.llm.rows import stored
 from portolan.llm.simhash import near_duplicates
 from portolan.llm.substring_dedup import remove_repeated_passages
 from portolan.llm.suffix_dedup import remove_repeated_strings
+from portolan.llm.warc import captures, read_archives, write_archives
+from portolan.session import new_run_folder
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -43,3 +48,28 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read the captures back and say how each payload was stored."""
+    path = new_run_folder(spark, "archives")
+    write_archives(_table(spark, sf_dir, "pages"), path, least_bytes=0)
+    found = stored(captures(read_archives(spark, path)).select(
+        "id", F.element_at("metadata.fields", "page-id").cast("long").alias("page_id"), F.col("response.length").alias("payload_bytes"),
+        F.col("response.digest").alias("payload_digest"), F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("target")), "captures")
+    stored_as = found.where("record_type = 'response'").select(F.col("id").alias("target"), F.col("page_id").alias("refers_to"))
+    return found.join(stored_as, "target", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict the language of each document from what two thirds of the documents teach."""
+    docs = _table(spark, sf_dir, "documents").withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)))
+    model = learn_languages(docs.where("NOT held_out AND doc_id IS NOT NULL"), "doc_id")
+    out = predict_languages(docs, model, F.struct("doc_id", "held_out"))
+    return out.select("key.doc_id", "key.held_out", "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that brings every source to its share."""
+    out = mix_sources(_table(spark, sf_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
+    return out.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

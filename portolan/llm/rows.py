@@ -17,19 +17,20 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def numbered(docs: DataFrame, id_col: str, text_col: str, **more: str) -> DataFrame:
     """Columns ``row``, ``doc_id`` and ``text``, where ``row`` is a unique long in document order.
 
-    Ids that are unique and not null are the row numbers themselves. Otherwise
-    the documents are sorted once by id (null last) and text, numbered and
-    stored, so that repeated ids and repeated rows stay apart.
+    ``more`` names further columns to keep. Ids that are unique and not null
+    are the row numbers themselves. Otherwise the documents are sorted once by
+    id (null last) and text, numbered and stored, so that repeated ids and
+    repeated rows stay apart.
     """
-    slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *(F.col(v).alias(k) for k, v in more.items()))
     whole = dict(slim.dtypes)["doc_id"] in ("bigint", "int", "smallint", "tinyint")
     if whole and slim.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return slim.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("row"), "doc_id", "text")
+        return slim.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("row"), "*")
     ordered = slim.orderBy(F.col("doc_id").asc_nulls_last(), F.col("text").asc_nulls_first())
-    return stored(ordered.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered")
+    return stored(ordered.select(F.monotonically_increasing_id().alias("row"), "*"), "numbered")
 
 
 def as_bytes(column: pa.Array) -> list[np.ndarray]:
