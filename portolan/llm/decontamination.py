@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.rows import as_bytes, numbered
+from portolan.llm.rows import add_column, as_bytes, stored
 from portolan.llm.wu_manber import PatternSet, Words
 
 #: Bytes of benchmark text that one task searches for; a larger benchmark is split.
@@ -53,47 +53,49 @@ class _Benchmark:
         return len(words), np.flatnonzero(hit).tolist(), sorted(items)
 
 
-def _scan(items: list[tuple[str, bytes]], window: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_KIND = "struct<n_words:bigint,hits:array<int>,items:array<string>>"
+
+
+def _scan(items: list[tuple[str, bytes]], window: int, text_col: str, out_col: str, again: bool):
+    """Search each batch, and add to what an earlier block found if there was one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
         benchmark = _Benchmark(items, window)
         for batch in batches:
-            found = [benchmark.search(x.tobytes()) for x in as_bytes(batch.column("text"))]
-            sizes, hits, names = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(names, pa.list_(pa.string()))],
-                names=["row", "doc_id", "n_words", "hits", "items"])
+            sizes, hits, names = [], [], []
+            before = batch.column(out_col).to_pylist() if again else [None] * len(batch)
+            for text, known in zip(as_bytes(batch.column(text_col)), before):
+                size, hit, found = benchmark.search(text.tobytes())
+                sizes.append(size)
+                hits.append(sorted({*hit, *known["hits"]}) if known else hit)
+                names.append(sorted({*found, *known["items"]}) if known else found)
+            yield pa.StructArray.from_arrays(
+                [pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(names, pa.list_(pa.string()))], names=["n_words", "hits", "items"])
 
     return run
 
 
-def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
+def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                      item_text_col: str = "text", window: int = 10, out_col: str = "overlap") -> DataFrame:
     """Mark the words of each document that lie in a passage of a benchmark item.
 
     A passage is ``window`` consecutive words of an item, or all words of a
-    shorter one. Returns one row per document: ``doc_id``, ``row`` (its number,
-    the id itself where ids are unique), ``n_words``, ``hits`` (places of the
-    words hit) and ``items`` (ids of the items found, as sorted text). A null
-    or empty text has no words; an item without words or id is never found.
-    Repeated rows get the same answer each. Other columns are ignored.
-
-    The benchmark goes to the tasks in blocks of at most ``BLOCK_BYTES``; the
-    documents are searched once per block.
+    shorter one. Adds ``out_col`` (replacing a column of that name) with
+    ``n_words``, ``hits`` (places of the words hit, in order) and ``items`` (ids
+    of the items found, as sorted text); rows and other columns stay as they
+    are. A null or empty text has no words; an item without words or id is
+    never found.
+
+    The benchmark goes to the tasks in blocks of about ``BLOCK_BYTES``. If it
+    has several, the documents are searched once per block and stored between.
     """
-    rows = numbered(docs, id_col, text_col)
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(F.col(item_text_col).cast("string"), F.lit("")).alias("text")).where("item IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
-    schema = f"row long, doc_id {dict(rows.dtypes)['doc_id']}, n_words long, hits array<int>, items array<string>"
-
-    def scan(block: int) -> DataFrame:
-        part = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
-        return rows.mapInArrow(_scan([(x.item, x.text.encode()) for x in part.collect()], window), schema)
-
-    found = scan(0)
-    for block in range(1, blocks):
-        found = found.unionByName(scan(block))
-    if blocks == 1:
-        return found
-    merged = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), merged("hits"), merged("items"))
+    blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) or 1
+    found = docs
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
+        patterns = [(x.item, x.text.encode()) for x in part.collect()]
+        if block:
+            found = stored(found, "searched").withColumnRenamed(out_col, "_before")
+        searched = add_column(found, out_col, _KIND, _scan(patterns, window, text_col, "_before", block > 0))
+        found = searched.drop("_before") if block else searched
+    return found

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.llm.rows import add_column
+
 RUNS = 1 << 15
 UNKNOWN = "und"
 #: Texts scored by one matrix product.
@@ -100,29 +102,31 @@ def learn_languages(labelled: DataFrame, key_col: str, text_col: str = "text", l
     return fit(np.unpackbits(np.frombuffer(b"".join(bytes(x.runs) for x in sample), np.uint8).reshape(len(sample), -1), axis=1).astype(bool), [x.lang for x in sample])
 
 
-def _predict(model: LanguageModel | None):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _predict(model: LanguageModel | None, text_col: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
         for batch in batches:
+            names, scores = [], []
             for low in range(0, len(batch), _BATCH):
-                part = batch.slice(low, _BATCH)
-                texts = [x or "" for x in part.column("text").to_pylist()]
-                names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-                if model:
+                texts = [x or "" for x in batch.column(text_col).slice(low, _BATCH).to_pylist()]
+                readable = [bool(model) and any(map(str.isalpha, x)) for x in texts]
+                if any(readable):
                     result = model.score(np.stack([present_runs(x) for x in texts]))
-                    best = result.argmax(axis=1)
-                    readable = [any(map(str.isalpha, x)) for x in texts]
-                    names = [model.languages[i] if ok else UNKNOWN for i, ok in zip(best, readable)]
-                    scores = np.where(readable, np.clip(result.max(axis=1), 0, 1), 0.0)
-                yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(names), pa.array(scores.astype(np.float64))], names=["key", "lang_pred", "score"])
+                    names += [model.languages[i] if ok else UNKNOWN for i, ok in zip(result.argmax(axis=1), readable)]
+                    scores += np.where(readable, np.clip(result.max(axis=1), 0, 1), 0.0).tolist()
+                else:
+                    names += [UNKNOWN] * len(texts)
+                    scores += [0.0] * len(texts)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
     return run
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel | None, key: Column, text_col: str = "text") -> DataFrame:
-    """The likeliest learned language of each whole text: ``key``, ``lang_pred``, ``score`` from 0 to 1.
+def predict_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", out_col: str = "predicted") -> DataFrame:
+    """The likeliest learned language of each whole text.
 
-    ``key`` is any column to carry along. A null text, or one without a letter,
-    is ``und`` with score 0, as is everything without a model.
+    Adds ``out_col`` (replacing a column of that name) with ``lang`` and
+    ``score`` from 0 to 1; rows and other columns stay as they are. A null
+    text, or one without a letter, is ``und`` with score 0, as is everything
+    without a model.
     """
-    slim = docs.select(key.alias("key"), F.col(text_col).alias("text"))
-    return slim.mapInArrow(_predict(model), f"key {slim.schema['key'].dataType.simpleString()}, lang_pred string, score double")
+    return add_column(docs, out_col, "struct<lang:string,score:double>", _predict(model, text_col))

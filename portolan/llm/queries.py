@@ -13,9 +13,12 @@ from portolan.llm.decontamination import benchmark_overlap
 from portolan.llm.language import learn_languages, predict_languages
 from portolan.llm.mixing import mix_sources
 from portolan.llm.rows import stored
+from portolan.llm.secrets import describe, find_secrets
 from portolan.llm.simhash import near_duplicates
 from portolan.llm.substring_dedup import remove_repeated_passages
 from portolan.llm.suffix_dedup import remove_repeated_strings
+from portolan.llm.syncmers import compare_with_edits, fingerprint, likeness
+from portolan.llm.toxicity import SeverityModel, grade_texts, learn_severity
 from portolan.llm.warc import captures, read_archives, write_archives
 from portolan.session import new_run_folder
 
@@ -44,8 +47,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents hold passages of 10 words from benchmark items, and of which items."""
-    out = benchmark_overlap(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"), window=10)
-    return out.select(
+    out = benchmark_overlap(_table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "benchmark"), window=10)
+    return out.select("doc_id", "overlap.*").select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
 
@@ -65,11 +68,41 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of each document from what two thirds of the documents teach."""
     docs = _table(spark, sf_dir, "documents").withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False)))
     model = learn_languages(docs.where("NOT held_out AND doc_id IS NOT NULL"), "doc_id")
-    out = predict_languages(docs, model, F.struct("doc_id", "held_out"))
-    return out.select("key.doc_id", "key.held_out", "lang_pred", "score")
+    out = predict_languages(docs.select("doc_id", "held_out", "text"), model)
+    return out.select("doc_id", "held_out", F.col("predicted.lang").alias("lang_pred"), "predicted.score")
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix takes that brings every source to its share."""
     out = mix_sources(_table(spark, sf_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
     return out.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def secrets_found(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds passwords, access keys, long hexadecimal strings and other random strings."""
+    out = find_secrets(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+    return out.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(describe(F.filter("secrets", lambda x: x["kind"] < 3)), 256).alias("base_sha256"), describe(F.col("secrets")).alias("spans"))
+
+
+def severity_model(docs: DataFrame, labels: DataFrame) -> SeverityModel | None:
+    """Learn grades 0 to 2 from labels that only tell toxic texts (1) from others (0)."""
+    return learn_severity(docs.join(labels.select("doc_id", "toxic"), "doc_id"), "doc_id", "toxic", degrees=2)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Grade the toxicity of each document from 0 to 2."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    out = grade_texts(docs, severity_model(docs, _table(spark, sf_dir, "labels")))
+    return out.select("doc_id", "toxicity.severity", "toxicity.grade", F.col("toxicity.chance").alias("chance_toxic"), (F.col("toxicity.grade") > 0).alias("toxic"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint each document and an edited version, and compare them and the neighbouring document."""
+    out = compare_with_edits(_table(spark, sf_dir, "documents"))
+    return out.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprint(F.col("of_edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("of_edited")).alias("near_edited"), likeness(F.col("own"), F.col("of_next")).alias("near_next"))

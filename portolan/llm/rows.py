@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from portolan.session import new_run_folder
 
@@ -17,20 +20,42 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def numbered(docs: DataFrame, id_col: str, text_col: str, **more: str) -> DataFrame:
-    """Columns ``row``, ``doc_id`` and ``text``, where ``row`` is a unique long in document order.
+def with_row(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with a unique long ``row`` that gives the document order; a column of that name is replaced.
 
-    ``more`` names further columns to keep. Ids that are unique and not null
-    are the row numbers themselves. Otherwise the documents are sorted once by
-    id (null last) and text, numbered and stored, so that repeated ids and
-    repeated rows stay apart.
+    Ids that are unique and not null are the row numbers themselves. Otherwise
+    the documents are sorted once by id (null last) and text, numbered and
+    stored, so that repeated ids and repeated rows stay apart.
     """
+    whole = dict(docs.dtypes)[id_col] in ("bigint", "int", "smallint", "tinyint")
+    if whole and docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        return docs.where(F.col(id_col).isNotNull()).withColumn("row", F.col(id_col).cast("long"))
+    ordered = docs.orderBy(F.col(id_col).asc_nulls_last(), F.col(text_col).asc_nulls_first())
+    return stored(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def numbered(docs: DataFrame, id_col: str, text_col: str, **more: str) -> DataFrame:
+    """Columns ``row`` (see :func:`with_row`), ``doc_id``, ``text`` and those named in ``more``."""
     slim = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), *(F.col(v).alias(k) for k, v in more.items()))
-    whole = dict(slim.dtypes)["doc_id"] in ("bigint", "int", "smallint", "tinyint")
-    if whole and slim.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return slim.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("row"), "*")
-    ordered = slim.orderBy(F.col("doc_id").asc_nulls_last(), F.col("text").asc_nulls_first())
-    return stored(ordered.select(F.monotonically_increasing_id().alias("row"), "*"), "numbered")
+    return with_row(slim, "doc_id", "text").select("row", *slim.columns)
+
+
+def add_column(docs: DataFrame, name: str, kind: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Array]]) -> DataFrame:
+    """Add column ``name`` of type ``kind`` from what ``compute`` yields for each batch; one of that name is replaced."""
+    docs = docs.drop(name)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current: list[pa.RecordBatch] = []
+
+        def noted() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                current[:] = [batch]
+                yield batch
+
+        for values in compute(noted()):
+            yield pa.RecordBatch.from_arrays([*current[0].columns, values], names=[*current[0].schema.names, name])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DataType.fromDDL(kind))]))
 
 
 def as_bytes(column: pa.Array) -> list[np.ndarray]:
