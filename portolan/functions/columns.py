@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # Day numbers in the admission records count from this date.
 DAY_ZERO = "1960-01-01"
 
-# A plain decimal number with optional sign, fraction and exponent, or one of
-# the spellings of NaN and infinity, with optional surrounding white space.
+# A plain decimal number with optional sign, fraction and exponent and optional
+# surrounding white space. 'NaN' and 'Infinity' are not numbers.
 # Spark's own cast also accepts forms such as "12d"; this pattern rejects them.
-NUMBER_PATTERN = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*$"
 
 
 def _col(c: Column | str) -> Column:

@@ -13,20 +13,6 @@ BROADCAST_MAX_ROWS = 200_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the table turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only after checking it fits ``max_rows``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def decode(df: DataFrame, key: Column, book: DataFrame, label: str,
            on_missing: str = "null", default: str | None = None) -> DataFrame:
     """Add column ``label`` holding the codebook label of ``key``.
@@ -55,18 +41,6 @@ def decode(df: DataFrame, key: Column, book: DataFrame, label: str,
     return out
 
 
-def keep_listed(df: DataFrame, key: Column, book: DataFrame) -> DataFrame:
-    """Keep rows whose ``key`` is a code of ``book``; a NULL key is dropped."""
-    codes = book.select(F.col("code").alias("__listed_code"))
-    return df.join(codes, key == F.col("__listed_code"), "left_semi")
-
-
-def drop_listed(df: DataFrame, key: Column, book: DataFrame) -> DataFrame:
-    """Keep rows whose ``key`` is not a code of ``book`` (NULL keys are kept)."""
-    codes = book.select(F.col("code").alias("__listed_code"))
-    return df.join(codes, key == F.col("__listed_code"), "left_anti")
-
-
 def recode(df: DataFrame, column: str, mapping: dict[str, str]) -> DataFrame:
     """Replace exact values of ``column`` by ``mapping``; other values pass through."""
     expr = F.col(column)

@@ -116,13 +116,16 @@ def approx_heavy_ports(arrivals: DataFrame, min_share: float = 0.01) -> DataFram
         "city_code", "city", "estimated_arrivals")
 
 
-def sample_by_month(arrivals: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each row kept independently with probability ``fraction``.
+def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Each stored row kept independently with probability ``fraction``.
 
-    Bernoulli sampling keeps every month's share of the sample proportional
-    to its size; the same seed on the same input gives the same sample.
+    A hash of the row's file and its place there decides, so the same seed
+    gives the same sample however the scan is split, and exact repeats are
+    drawn each for itself. ``records`` is a table as read from Parquet.
     """
-    return arrivals.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1_000_000
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    return records.filter(F.pmod(place, F.lit(steps)) < F.lit(round(fraction * steps)))
 
 
 def entry_state_flows(arrivals: DataFrame) -> DataFrame:

@@ -131,14 +131,6 @@ def unknown_country_rows(raw: DataFrame, books: Codebooks) -> DataFrame:
             .select("cicid", "i94res", "i94addr", "i94port"))
 
 
-def in_months(df: DataFrame, year: int, months: list[int], year_col: Column | str = "year",
-              month_col: Column | str = "month") -> DataFrame:
-    """Rows of one year whose month is among ``months``."""
-    y = F.col(year_col) if isinstance(year_col, str) else year_col
-    m = F.col(month_col) if isinstance(month_col, str) else month_col
-    return df.filter((y == F.lit(year)) & m.isin(*months))
-
-
 # Reference SQL (DuckDB): valid records in the wide layout, as a named
 # subquery ``arrivals`` that the answers' reference SQL builds on.
 VALID_ARRIVALS_SQL = """

@@ -80,34 +80,21 @@ def arrivals_fact(arrivals: DataFrame, demographics: DataFrame, airports: DataFr
     return joined.withColumn("number_immigrants", number).select(*schemas.FACT.fieldNames())
 
 
-def arrivals_fact_before_month(arrivals: DataFrame, demographics: DataFrame,
-                               airports: DataFrame, month_bound: int = 2) -> DataFrame:
-    """The fact over arrivals with ``month < month_bound`` (2 keeps January only)."""
-    return arrivals_fact(arrivals.filter(F.col("month") < F.lit(month_bound)),
-                         demographics, airports)
-
-
-# Reference SQL (DuckDB): the fact in its direct form, every arrival joined
-# to every profile row and large airport of its state, then grouped. It
-# states the result independently of the eager-aggregation plan above.
-FACT_SQL = """
+# Reference SQL (DuckDB): how many arrivals, profile rows and large airports a
+# group has, each counted by itself, and the product of the three.
+MONTHLY_FACT_SQL = """
+visits AS (SELECT year, month, origin_country, "State", state_code, count(*) AS visitors
+           FROM arrivals {only} GROUP BY ALL),
+profiles AS (SELECT *, count(*) AS copies FROM demographics GROUP BY ALL),
+landings AS (SELECT state_code, name, x_coordinate, y_coordinate, count(*) AS copies
+             FROM airports WHERE type = 'large_airport' GROUP BY ALL),
 fact AS (
-  SELECT a.year, a.month, a.origin_country, a."State", a.state_code,
-         count(a.state_code) AS number_immigrants,
-         d.median_age, d.percentage_male, d.percentage_female, d.percentage_veterans,
-         d.percentage_foreign_born,
-         d."Afroamerican" AS percentage_afroamerican, d."Asian" AS percentage_asian,
-         d."Latino" AS percentage_latino, d."Native" AS percentage_native,
-         d."White" AS percentage_white,
-         p.name AS airport_name, p.x_coordinate, p.y_coordinate
-  FROM arrivals a
-  JOIN demographics d ON d.state_code = a.state_code
-  JOIN airports p ON p.state_code = a.state_code
-  WHERE p.type = 'large_airport' {month_filter}
-  GROUP BY a.year, a.month, a.origin_country, a."State", a.state_code, d.median_age,
-           d.percentage_male, d.percentage_female, d.percentage_veterans,
-           d.percentage_foreign_born, d."Afroamerican", d."Asian", d."Latino", d."Native",
-           d."White", p.name, p.x_coordinate, p.y_coordinate
+  SELECT v.year, v.month, v.origin_country, v."State", v.state_code,
+         CAST(v.visitors * p.copies * l.copies AS BIGINT) AS number_immigrants,
+         p.median_age, p.percentage_male, p.percentage_female, p.percentage_veterans, p.percentage_foreign_born,
+         p."Afroamerican" AS percentage_afroamerican, p."Asian" AS percentage_asian, p."Latino" AS percentage_latino,
+         p."Native" AS percentage_native, p."White" AS percentage_white, l.name AS airport_name, l.x_coordinate, l.y_coordinate
+  FROM visits v JOIN profiles p USING (state_code) JOIN landings l USING (state_code)
 )"""
 
 FACT_TABLE_SQL = "SELECT * FROM fact"

@@ -11,6 +11,7 @@ result is what a later job would see.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portolan import schemas
 from portolan.operators import quality
@@ -21,7 +22,6 @@ from portolan.plans.airports import parse_failures
 from portolan.plans.demographics import demographics_table as build_demographics
 from portolan.plans.demographics import state_population
 from portolan.plans.fact import arrivals_fact as build_fact
-from portolan.plans.fact import arrivals_fact_before_month
 from portolan.plans.warehouse import (
     RawInputs,
     Warehouse,
@@ -32,6 +32,7 @@ from portolan.plans.warehouse import (
 )
 from portolan.session import new_run_folder
 from portolan.sources.codebooks import Codebooks, codebook_entries
+from portolan.sources.raw import read_raw
 from portolan.sources.snapshots import SnapshotTable
 from portolan.sources.tables import read_csv, read_parquet, write_csv, write_parquet
 
@@ -55,11 +56,14 @@ def _stored_fact(spark: SparkSession, source_dir: str, label: str,
                  first_month_only: bool = False) -> tuple[DataFrame, DataFrame]:
     """Build and store the fact; return the arrivals plan and the fact as read back."""
     raw, books = _inputs(spark, source_dir)
-    valid = arrivals.arrivals_table(raw.arrival_records, books)
+    records = raw.arrival_records
+    if first_month_only:
+        # On the raw column, so that the scan skips the other months.
+        records = records.filter(F.col("i94mon") < F.lit(2.0))
+    valid = arrivals.arrivals_table(records, books)
     demo = build_demographics(raw.city_demographics, books)
     ports = build_airports(raw.airport_listing)
-    fact = (arrivals_fact_before_month(valid, demo, ports) if first_month_only
-            else build_fact(valid, demo, ports))
+    fact = build_fact(valid, demo, ports)
     wh = Warehouse(new_run_folder(spark, label))
     store_fact(fact, wh.fact)
     return valid, wh.read_fact(spark)
@@ -69,8 +73,7 @@ def _stored_fact(spark: SparkSession, source_dir: str, label: str,
 
 def codebook_entries_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All codebook sections as code-to-label rows; fails on a repeated code."""
-    raw, _ = _inputs(spark, source_dir)
-    return codebook_entries(raw.code_lookup)
+    return codebook_entries(read_raw(spark, source_dir, "code_lookup"))
 
 
 def arrivals_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,9 +101,8 @@ def demographics_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def airports_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """US airports with parsed region, elevation and position, stored as text."""
-    raw, _ = _inputs(spark, source_dir)
     folder = new_run_folder(spark, "airports")
-    write_csv(build_airports(raw.airport_listing), folder)
+    write_csv(build_airports(read_raw(spark, source_dir, "airport_listing")), folder)
     return read_csv(spark, folder, schemas.AIRPORTS)
 
 
@@ -122,17 +124,15 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw records landed with blank text and NaN as NULL, by file year and month."""
-    raw, _ = _inputs(spark, source_dir)
     folder = new_run_folder(spark, "landing")
-    landing.land_arrivals(raw.arrival_records, folder)
+    landing.land_arrivals(read_raw(spark, source_dir, "arrival_records"), folder)
     return landing.read_landed(spark, folder)
 
 
 def arrivals_upsert_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest filed version of every record id, merged into a keyed table."""
-    raw, _ = _inputs(spark, source_dir)
     table = SnapshotTable(new_run_folder(spark, "latest-records"))
-    landing.merge_latest(spark, table, raw.arrival_records)
+    landing.merge_latest(spark, table, read_raw(spark, source_dir, "arrival_records"))
     return table.read(spark, schemas.ARRIVAL_RECORDS)
 
 
@@ -243,7 +243,8 @@ def approx_heavy_ports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_sample_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """A one-percent Bernoulli sample of valid arrivals."""
-    return analytics.sample_by_month(_arrivals(spark, source_dir))
+    raw, books = _inputs(spark, source_dir)
+    return arrivals.arrivals_table(analytics.sample_records(raw.arrival_records), books)
 
 
 def arrivals_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -371,28 +372,24 @@ def approx_age_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def airports_by_type_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Small, medium and large US airports per state."""
-    raw, _ = _inputs(spark, source_dir)
-    return airport_plans.airports_by_type_per_state(build_airports(raw.airport_listing))
+    return airport_plans.airports_by_type_per_state(build_airports(read_raw(spark, source_dir, "airport_listing")))
 
 
 def airport_elevation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lowest, highest and mean airport elevation per state."""
-    raw, _ = _inputs(spark, source_dir)
-    return airport_plans.elevation_by_state(build_airports(raw.airport_listing))
+    return airport_plans.elevation_by_state(build_airports(read_raw(spark, source_dir, "airport_listing")))
 
 
 def airport_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kept US airports whose text fields do not parse cleanly."""
-    raw, _ = _inputs(spark, source_dir)
-    return parse_failures(raw.airport_listing)
+    return parse_failures(read_raw(spark, source_dir, "airport_listing"))
 
 
 # --- raw-record reports --------------------------------------------------------------
 
 def arrival_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar arrival and departure dates and stay length of every raw record."""
-    raw, _ = _inputs(spark, source_dir)
-    return reports.arrival_dates(raw.arrival_records)
+    return reports.arrival_dates(read_raw(spark, source_dir, "arrival_records"))
 
 
 def state_other_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,14 +412,12 @@ def unknown_country_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_records_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records delivered in a later monthly file, and how late they were filed."""
-    raw, _ = _inputs(spark, source_dir)
-    return reports.late_records_report(raw.arrival_records)
+    return reports.late_records_report(read_raw(spark, source_dir, "arrival_records"))
 
 
 def record_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record ids on several raw rows: rows, distinct rows, latest filing day."""
-    raw, _ = _inputs(spark, source_dir)
-    return reports.record_versions(raw.arrival_records)
+    return reports.record_versions(read_raw(spark, source_dir, "arrival_records"))
 
 
 def codebook_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,8 +428,7 @@ def codebook_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw records breaking each of six plausibility rules."""
-    raw, _ = _inputs(spark, source_dir)
-    return reports.arrivals_validation_report(raw.arrival_records)
+    return reports.arrivals_validation_report(read_raw(spark, source_dir, "arrival_records"))
 
 
 def state_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -445,13 +439,9 @@ def state_name_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demographics_duplicates_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """City and race combinations on several demographics rows."""
-    raw, _ = _inputs(spark, source_dir)
-    return reports.demographics_duplicates_report(raw.city_demographics)
+    return reports.demographics_duplicates_report(read_raw(spark, source_dir, "city_demographics"))
 
 
 def demographics_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demographics written as text with a header and read back with types."""
-    raw, books = _inputs(spark, source_dir)
-    folder = new_run_folder(spark, "demographics-export")
-    write_csv(build_demographics(raw.city_demographics, books), folder)
-    return read_csv(spark, folder, schemas.DEMOGRAPHICS)
+    return demographics_table(spark, source_dir)

@@ -50,20 +50,16 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 
 def merge_latest(spark: SparkSession, table: SnapshotTable, updates: DataFrame,
-                 version: int | None = None) -> int:
+                 label: str | None = None) -> int:
     """Merge ``updates`` into the keyed table so each id keeps its latest version.
 
     Only the id ranges the updates touch are rewritten. An older version
     never replaces a newer one, and merging the same rows again changes
-    nothing. Returns the version number written; pass ``version`` to make a
-    retried merge rebuild the same version.
+    nothing. Returns the version number written. A merge whose ``label`` was
+    applied before is skipped.
     """
-    if version is None:
-        previous = table.current_version(spark)
-        version = 0 if previous is None else previous + 1
-    table.merge(spark, updates.select(*schemas.ARRIVAL_COLUMNS), latest_versions,
-                schemas.ARRIVAL_RECORDS, version)
-    return version
+    return table.merge(spark, updates.select(*schemas.ARRIVAL_COLUMNS), latest_versions,
+                       schemas.ARRIVAL_RECORDS, label)
 
 
 def _landed_column_sql(field) -> str:

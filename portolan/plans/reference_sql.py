@@ -36,19 +36,19 @@ def arrivals_sql(body: str) -> str:
     return _with(_BOOKS + [ar.VALID_ARRIVALS_SQL], body)
 
 
-def fact_sql(body: str, month_filter: str = "") -> str:
+def fact_sql(body: str, only: str = "") -> str:
     """``body`` over the named subqueries ``arrivals``, ``airports``, ``demographics``, ``fact``."""
     return _with(_BOOKS + [ar.VALID_ARRIVALS_SQL, ap.AIRPORTS_SQL, dm.DEMOGRAPHICS_SQL,
-                           fc.FACT_SQL.format(month_filter=month_filter)], body)
+                           fc.MONTHLY_FACT_SQL.format(only=only)], body)
 
 
 def _arrivals(body: str) -> str:
     return _with(_BOOKS + [ar.VALID_ARRIVALS_SQL], body)
 
 
-def _fact(body: str, month_filter: str = "") -> str:
+def _fact(body: str, only: str = "") -> str:
     return _with(_BOOKS + [ar.VALID_ARRIVALS_SQL, ap.AIRPORTS_SQL, dm.DEMOGRAPHICS_SQL,
-                           fc.FACT_SQL.format(month_filter=month_filter)], body)
+                           fc.MONTHLY_FACT_SQL.format(only=only)], body)
 
 
 def reference_sql() -> dict[str, str]:
@@ -104,9 +104,9 @@ def reference_sql() -> dict[str, str]:
                                        an.STATE_ARRIVAL_PROFILE_SQL),
         "arrivals_fact": _fact(fc.FACT_TABLE_SQL),
         "build_warehouse": _fact(wh.BUILD_REPORT_SQL),
-        "arrivals_fact_first_month": _fact(fc.FACT_TABLE_SQL, "AND a.month < 2"),
+        "arrivals_fact_first_month": _fact(fc.FACT_TABLE_SQL, "WHERE month < 2"),
         "check_null_patterns": _fact(q.NULL_PATTERNS_SQL),
-        "check_undercount": _fact(q.UNDERCOUNT_SQL),
+        "check_undercount": _fact(q.SHORT_GROUPS_SQL),
         "check_zero_totals": _fact(q.ZERO_TOTALS_SQL),
         "quality_report": _fact(q.QUALITY_REPORT_SQL),
         "reconcile_counts": _fact(q.RECONCILE_SQL),

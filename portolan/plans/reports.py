@@ -58,15 +58,16 @@ def late_records_report(raw: DataFrame) -> DataFrame:
 def record_versions(raw: DataFrame) -> DataFrame:
     """Record ids carried by more than one raw row: rows, distinct rows, latest filing.
 
-    Grouping on all columns first collapses exact repeats (NULLs group
-    together), with map-side partial aggregation; the per-id step then
-    works on distinct rows only.
+    Rows are told apart by a hash of all columns and of which are NULL, so
+    only id, hash and filing day are shuffled.
     """
-    distinct_rows = raw.groupBy(*schemas.ARRIVAL_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    columns = [c for name in schemas.ARRIVAL_COLUMNS for c in (F.isnull(name), F.col(name))]
+    distinct_rows = raw.groupBy("cicid", F.xxhash64(*columns).alias("__row")).agg(
+        F.count(F.lit(1)).alias("__copies"), F.max("dtadfile").alias("__filed"))
     return (distinct_rows.groupBy("cicid").agg(
         F.sum("__copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.max("dtadfile").alias("latest_dtadfile"),
+        F.max("__filed").alias("latest_dtadfile"),
     ).filter(F.col("rows") > 1))
 
 

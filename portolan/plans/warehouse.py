@@ -27,7 +27,7 @@ from portolan.plans.demographics import demographics_table
 from portolan.plans.fact import arrivals_fact
 from portolan.sources.codebooks import Codebooks
 from portolan.sources.raw import read_raw
-from portolan.sources.tables import read_csv, read_parquet, write_csv, write_parquet
+from portolan.sources.tables import read_csv, read_parquet, replace_partitions, write_csv, write_parquet
 
 PARTITION_COLUMNS = ("year", "month")
 
@@ -156,12 +156,12 @@ def refresh_arrival_months(raw_arrivals: DataFrame, books: Codebooks, path: str,
     """Rebuild the stored arrivals of the given file months from raw records.
 
     Only those year-month partitions are replaced; all others stay as they
-    were. Running it twice gives the same table. The month filter is on the
+    were. A month without valid records ends up empty. Running it twice gives the same table. The month filter is on the
     raw file year and month, so it is pushed down to the scan.
     """
     chosen = raw_arrivals.filter((F.col("i94yr") == F.lit(float(year)))
                                  & F.col("i94mon").isin(*[float(m) for m in months]))
-    store_arrivals(arrivals_table(chosen, books), path)
+    replace_partitions(arrivals_table(chosen, books), path, PARTITION_COLUMNS, [(year, m) for m in months])
 
 
 def refresh_warehouse_months(spark: SparkSession, raw: RawInputs, root: str, year: int,
@@ -193,7 +193,7 @@ def refresh_fact_months(arrivals: DataFrame, demographics: DataFrame, airports:
                         path: str, year: int, months: Sequence[int]) -> None:
     """Recompute the stored fact for the given months only, leaving other months as stored."""
     chosen = arrivals.filter((F.col("year") == F.lit(year)) & F.col("month").isin(*months))
-    store_fact(arrivals_fact(chosen, demographics, airports), path, replace="partitions")
+    replace_partitions(arrivals_fact(chosen, demographics, airports), path, PARTITION_COLUMNS, [(year, m) for m in months])
 
 
 # Reference SQL (DuckDB) of the build's report, over the named subqueries

@@ -18,12 +18,6 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_SCHEMAS[name]).parquet(raw_table_path(source_dir, name))
 
 
-def read_arrival_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read admission records from one or more Parquet files or folders."""
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.schema(schemas.ARRIVAL_RECORDS).parquet(*paths)
-
-
 def normalise_missing(df: DataFrame) -> DataFrame:
     """Blank text and floating NaN become NULL; every other value is unchanged."""
     cols = []
@@ -42,7 +36,7 @@ MONTH_NAMES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "o
 
 def monthly_paths(template: str, months: list[int] | None = None) -> list[str]:
     """Expand a path template with ``{month}`` (a three-letter name) to monthly inputs."""
-    chosen = months or list(range(1, 13))
+    chosen = list(range(1, 13)) if months is None else months
     return [template.format(month=MONTH_NAMES[m - 1]) for m in chosen]
 
 

@@ -5,9 +5,9 @@ ids (``floor(id / bucket_width)``). A merge rewrites only the buckets its
 updates touch: their new rows go to a fresh version folder, and then one
 manifest row per touched bucket records the new version. Readers take, per
 bucket, the highest recorded version. Nothing is ever deleted, so a merge
-that dies part way leaves the previous versions in force, and replaying the
-merge of the same version rebuilds the same folder from the versions
-before it.
+that dies part way leaves the previous versions in force, and the next merge
+takes its unrecorded folder over. A merge may carry a label; one whose label is
+recorded already has been applied and is skipped, so replays change nothing.
 
 Ids are issued in time order, so restated records land in recent buckets
 and a monthly merge rewrites a small part of a large table.
@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MANIFEST = T.StructType([T.StructField("bucket", T.LongType(), False),
-                          T.StructField("version", T.LongType(), False)])
+_MANIFEST = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("version", T.LongType()),
+                          T.StructField("label", T.StringType())])
 
-# Consecutive ids per bucket.
-BUCKET_WIDTH = 1_000_000
+# Consecutive ids per bucket; admission records of this many ids fill a file of some 50 MB.
+BUCKET_WIDTH = 250_000
 
 
 class SnapshotTable:
@@ -41,59 +41,62 @@ class SnapshotTable:
     def _manifest(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.schema(_MANIFEST).parquet(f"{self.root}/_manifest")
-        except AnalysisException:
+        except AnalysisException as problem:
+            if problem.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def current_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """Highest recorded version, or the highest below ``before`` when given."""
+    def current_version(self, spark: SparkSession) -> int | None:
+        """Highest recorded version, None for a table without rows."""
         manifest = self._manifest(spark)
-        if manifest is None:
-            return None
-        if before is not None:
-            manifest = manifest.filter(F.col("version") < F.lit(before))
-        return manifest.agg(F.max("version")).first()[0]
+        return None if manifest is None else manifest.agg(F.max("version")).first()[0]
+
+    def _latest(self, spark: SparkSession, schema: T.StructType, manifest: DataFrame,
+                touched: DataFrame | None = None) -> DataFrame:
+        """Current rows, of the buckets in ``touched`` only if given.
 
-    def _paths(self, spark: SparkSession, before: int | None = None,
-               buckets: list[int] | None = None) -> list[str]:
+        The folders are chosen by a join with the small table of latest
+        versions, which prunes them at run time.
+        """
+        chosen = manifest.groupBy("bucket").agg(F.max("version").alias("v")).filter(F.col("v") >= 0)
+        if touched is not None:
+            chosen = chosen.join(touched, "bucket", "left_semi")
+        folders = T.StructType([*schema.fields, T.StructField("v", T.LongType()), T.StructField("bucket", T.LongType())])
+        return spark.read.schema(folders).parquet(self.root).join(chosen, ["v", "bucket"]).select(*schema.fieldNames())
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame | None:
+        """The table as of the latest versions, or None before the first merge."""
         manifest = self._manifest(spark)
-        if manifest is None:
-            return []
-        if before is not None:
-            manifest = manifest.filter(F.col("version") < F.lit(before))
-        if buckets is not None:
-            manifest = manifest.filter(F.col("bucket").isin(*buckets))
-        # One row per bucket in use: bounded by the number of buckets, not rows.
-        latest = manifest.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        return [f"{self.root}/v={r.version}/bucket={r.bucket}" for r in latest]
-
-    def read(self, spark: SparkSession, schema: T.StructType,
-             before: int | None = None) -> DataFrame | None:
-        """The table as of the latest versions (below ``before`` if given), or None."""
-        paths = self._paths(spark, before)
-        if not paths:
-            return None
-        return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        return None if manifest is None else self._latest(spark, schema, manifest)
 
     def merge(self, spark: SparkSession, updates: DataFrame, combine, schema: T.StructType,
-              version: int) -> None:
-        """Merge ``updates`` as ``version``, rewriting only the buckets they touch.
+              label: str | None = None) -> int:
+        """Merge ``updates``, rewriting only the buckets they touch; returns the version.
 
         ``combine`` turns the touched buckets' current rows plus the updates
-        into their new rows. The first merge into an empty table reads
-        nothing back and needs no list of touched buckets.
+        into their new rows. If ``label`` is recorded already, nothing is done.
         """
         rows = updates.select(*schema.fieldNames())
-        if self._manifest(spark) is not None:
-            # Bucket ids of the updates: at most one value per bucket in use.
-            touched = [r.b for r in updates.select(self.bucket().alias("b")).filter(
-                F.col("b").isNotNull()).distinct().collect()]
-            paths = self._paths(spark, before=version, buckets=touched)
-            if paths:
-                rows = spark.read.schema(schema).parquet(*paths).select(
-                    *schema.fieldNames()).unionByName(rows)
-        merged = combine(rows).withColumn("bucket", self.bucket())
+        version = 0
+        manifest = self._manifest(spark)
+        if manifest is not None:
+            done = None if label is None else manifest.filter(F.col("label") == F.lit(label)).agg(F.max("version")).first()[0]
+            if done is not None:
+                return done
+            version = manifest.agg(F.max("version")).first()[0] + 1
+            touched = updates.select(self.bucket().alias("bucket")).distinct()
+            rows = self._latest(spark, schema, manifest, touched).unionByName(rows)
         target = f"{self.root}/v={version}"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
-        written = spark.read.parquet(target).select("bucket").distinct()
-        written.select(F.col("bucket").cast("bigint"), F.lit(version).cast("bigint").alias(
-            "version")).write.mode("append").parquet(f"{self.root}/_manifest")
+        # One task writes each bucket, or a few for a large one.
+        combine(rows).withColumn("bucket", self.bucket()).hint("rebalance", "bucket") \
+            .write.mode("overwrite").partitionBy("bucket").parquet(target)
+        written = spark.read.schema("bucket long").parquet(target).distinct()
+        written.select("bucket", F.lit(version).cast("bigint").alias("version"), F.lit(label).cast("string").alias("label")) \
+            .coalesce(1).write.mode("append").parquet(f"{self.root}/_manifest")
+        return version
+
+    def copy_to(self, spark: SparkSession, root: str, schema: T.StructType) -> "SnapshotTable":
+        """Write the current rows to a new table at ``root``, without superseded versions."""
+        new = SnapshotTable(root, self.key, self.bucket_width)
+        new.merge(spark, self.read(spark, schema), lambda rows: rows, schema)
+        return new

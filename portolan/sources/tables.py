@@ -1,20 +1,22 @@
 """Stored tables: Parquet and delimited text, written so that reruns replace.
 
-Writes go through Spark's commit protocol, so a job that dies part way
-leaves the previous table in place; rerunning it is always safe. Nothing
-is ever appended blindly: a table is either replaced whole, or, with
-``replace="partitions"``, only the partitions present in the new data are
-replaced (dynamic partition overwrite) and all others stay byte for byte.
+Nothing is ever appended blindly. A table is replaced whole, or, with
+``replace="partitions"``, only in the partitions present in the new data
+(dynamic partition overwrite), while all others stay byte for byte. To replace
+a table that exists, the new one is first computed and stored in the shared
+folder and then copied, so a job that fails leaves the old table as it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from portolan.session import new_run_folder
+
 # Delimited-text options that keep values exactly: no trimming of padding on
 # write, quotes escaped by doubling, and only an empty field read as NULL.
 _CSV_WRITE = {
@@ -26,13 +28,30 @@ _CSV_WRITE = {
 _CSV_READ = {
     "header": "true",
     "escape": '"',
-    "multiLine": "false",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path)
+        return True
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def _computed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder and read back."""
+    folder = new_run_folder(df.sparkSession, "computed")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   replace: str = "table") -> None:
     """Store ``df`` as Parquet at ``path``.
@@ -42,6 +61,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """
     if replace not in ("table", "partitions"):
         raise ValueError(f"replace must be 'table' or 'partitions', not {replace!r}")
+    if replace == "table" and _exists(df.sparkSession, path):
+        df = _computed(df)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -54,12 +77,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a Parquet table. A rerun appends again; prefer ``write_parquet``."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                       partitions: Sequence[tuple[int, ...]]) -> None:
+    """Make the listed partitions hold exactly the rows of ``df``, which has no others.
+
+    A listed partition without rows is emptied; all others stay as stored.
+    """
+    spark = df.sparkSession
+    new = _computed(df)
+    filled = {tuple(r) for r in new.select(*partition_by).distinct().collect()}
+    write_parquet(new, path, partition_by, replace="partitions")
+    nothing = spark.createDataFrame([], new.drop(*partition_by).schema)
+    for values in partitions:
+        if tuple(values) not in filled:
+            folder = "/".join(f"{name}={value}" for name, value in zip(partition_by, values))
+            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -73,6 +105,8 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Replace a delimited text table with a header row, keeping padding and quotes."""
+    if _exists(df.sparkSession, path):
+        df = _computed(df)
     df.write.mode("overwrite").options(**_CSV_WRITE).option("sep", sep).csv(path)
 
 
@@ -82,16 +116,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",
             .option("enforceSchema", "false").csv(path))
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in memory (spilling to disk) while reused, and release it afterwards."""
-    kept = df.persist()
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
-
-
 def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
     """Name DataFrames as temporary views and run a SQL query over them."""
     for name, table in tables.items():

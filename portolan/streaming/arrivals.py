@@ -6,14 +6,16 @@ restarts where it left off. Outputs are exactly once:
 * landing uses Spark's file sink, whose commit log makes readers see each
   micro-batch's files once or not at all;
 * jobs that write several tables per batch use ``foreachBatch`` and store
-  each batch's rows in partitions keyed by the batch id with dynamic
-  partition overwrite, so a replayed batch replaces its own earlier output
-  instead of adding to it;
+  each batch's rows in partitions keyed by stream and batch with dynamic
+  partition overwrite, so a replayed batch replaces its own earlier output,
+  and that of no other stream, instead of adding to it;
 * running totals live in Spark's state store and are rewritten whole.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +47,11 @@ def arrival_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
+def _batch_label(checkpoint: str, batch_id: int) -> str:
+    """Names a batch of the stream that keeps its progress in ``checkpoint``."""
+    return f"{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:16]}-{batch_id}"
+
+
 def _start(writer, checkpoint: str, once: bool):
     writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -86,12 +93,13 @@ def quarantine_stream(stream: DataFrame, books: Codebooks, arrivals_path: str,
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        flagged = arrivals.reject_reason(books, batch).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        label = F.lit(_batch_label(checkpoint, batch_id))
+        flagged = arrivals.reject_reason(books, batch).withColumn(BATCH_COLUMN, label)
         flagged = flagged.persist()
         try:
             kept = flagged.filter(F.col("reason") == F.lit(arrivals.KEPT))
             valid = arrivals.arrivals_table(kept.drop("reason", BATCH_COLUMN), books)
-            write_parquet(valid.withColumn(BATCH_COLUMN, F.lit(batch_id)), arrivals_path,
+            write_parquet(valid.withColumn(BATCH_COLUMN, label), arrivals_path,
                           ("year", "month", BATCH_COLUMN), replace="partitions")
             rejected = (flagged.filter(F.col("reason") != F.lit(arrivals.KEPT))
                         .select(*schemas.ARRIVAL_COLUMNS, "reason", BATCH_COLUMN))
@@ -121,12 +129,12 @@ def upsert_stream(stream: DataFrame, table: SnapshotTable, checkpoint: str,
                   once: bool = True) -> StreamingQuery:
     """Merge each batch into a table keyed by ``cicid``, keeping the latest filing.
 
-    The batch id is the snapshot version, so a replayed batch rebuilds the
-    same version from the one before it.
+    The table may hold rows already. Each merge is labelled with its stream
+    and batch, so a replayed batch is recognised and changes nothing.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, table, batch, version=batch_id)
+        merge_latest(batch.sparkSession, table, batch, _batch_label(checkpoint, batch_id))
 
     writer = stream.writeStream.foreachBatch(store)
     return _start(writer, checkpoint, once).start()
@@ -138,7 +146,9 @@ def daily_counts_stream(stream: DataFrame, books: Codebooks, table: str, checkpo
 
     A day's count is written once the watermark passes its end; records for
     a closed day arrive too late and are dropped. The state holds only the
-    open days.
+    open days. Read ``stream`` without a cap on files per batch: deliveries are
+    not in order of arrival day, so each further batch of a backlog would find
+    days closed by the one before.
     """
     events = (arrivals.arrivals_wide(stream, books)
               .select(F.col("arrival_date").cast("timestamp").alias("event_time"))

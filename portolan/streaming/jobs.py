@@ -75,7 +75,7 @@ def stream_daily_arrivals_watermarked(spark: SparkSession, source_dir: str) -> D
     """Daily arrivals by event day, each day closed after a lateness allowance."""
     root = new_run_folder(spark, "stream-daily")
     query = streams.daily_counts_stream(
-        streams.arrival_stream(spark, arrivals_source(source_dir)), _books(spark, source_dir),
+        streams.arrival_stream(spark, arrivals_source(source_dir), max_files_per_trigger=None), _books(spark, source_dir),
         f"{root}/daily", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/daily").select("arrival_date", "arrivals")

@@ -58,11 +58,18 @@ def test_sample_bounds_and_seed(spark, mid_dir):
     arrivals = arrivals_table(raw.arrival_records, raw.codebooks())
     sizes = {(r.year, r.month): r.n for r in
              arrivals.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sample = analytics.sample_by_month(arrivals, 0.01, seed=5)
+    sample = arrivals_table(analytics.sample_records(raw.arrival_records, 0.01, seed=5), raw.codebooks())
     got = {(r.year, r.month): r.n for r in
            sample.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n")).collect()}
     for key, m in sizes.items():
         assert abs(got.get(key, 0) - 0.01 * m) <= 4 * math.sqrt(0.0099 * m) + 1
-    again = analytics.sample_by_month(arrivals, 0.01, seed=5)
-    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
     assert sample.exceptAll(arrivals).count() == 0
+    before = sorted(map(tuple, sample.collect()), key=repr)
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        raw = RawInputs.from_folder(spark, mid_dir)
+        again = arrivals_table(analytics.sample_records(raw.arrival_records, 0.01, seed=5), raw.codebooks())
+        assert sorted(map(tuple, again.collect()), key=repr) == before
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)

@@ -64,9 +64,10 @@ def test_rankings_against_python(spark, rows):
 
 def _python_number(text):
     try:
-        return float(text.strip(" "))
+        value = float(text.strip(" "))
     except ValueError:
         return None
+    return None if value != value or "i" in text.lower() else value
 
 
 # Made-up numeric-looking text: digits, signs, points, exponents, spaces and letters.
@@ -84,7 +85,5 @@ def test_parse_number_against_python(spark, texts):
         expected = _python_number(text)
         if expected is None or value is None:
             assert value is None and expected is None, text
-        elif expected != expected:
-            assert value != value, text
         else:
             assert value == expected, text

@@ -9,7 +9,7 @@ from portolan import schemas
 from portolan.operators.ranking import preview
 from portolan.sources.raw import monthly_paths, union_months
 from portolan.sources.sas import sas_ingest
-from portolan.sources.tables import cached, sql_over_views
+from portolan.sources.tables import sql_over_views
 from tests import fixtures as fx
 
 
@@ -37,8 +37,8 @@ def test_sas_ingest_spreads_files_and_conforms_columns(spark, scratch):
 
 
 def test_monthly_paths_and_union(spark):
-    assert monthly_paths("in/i94_{month}16_sub.sas7bdat", [1, 12]) == [
-        "in/i94_jan16_sub.sas7bdat", "in/i94_dec16_sub.sas7bdat"]
+    assert monthly_paths("in/arrivals-{month}.csv", [1, 12]) == [
+        "in/arrivals-jan.csv", "in/arrivals-dec.csv"]
     jan = fx.arrival_records(spark).withColumn("extra", F.lit(1))
     feb = fx.arrival_records(spark).drop("gender")
     both = union_months([jan, feb])
@@ -46,12 +46,10 @@ def test_monthly_paths_and_union(spark):
     assert both.count() == 2 * len(fx.ARRIVAL_ROWS)
 
 
-def test_sql_over_views_and_cached(spark):
-    records = fx.arrival_records(spark)
-    with cached(records) as kept:
-        got = sql_over_views(spark, {"records": kept},
-                             "SELECT i94addr, count(*) AS n FROM records GROUP BY i94addr")
-        assert {r.i94addr: r.n for r in got.collect()}["AA"] == 5
+def test_sql_over_views(spark):
+    got = sql_over_views(spark, {"records": fx.arrival_records(spark)},
+                         "SELECT i94addr, count(*) AS n FROM records GROUP BY i94addr")
+    assert {r.i94addr: r.n for r in got.collect()}["AA"] == 5
 
 
 def test_preview_is_deterministic(spark):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import pytest
 from pyspark.sql import functions as F
 
 from portolan import schemas
@@ -13,12 +16,13 @@ from portolan.plans.warehouse import (
     Warehouse,
     build_warehouse,
     refresh_arrival_months,
+    refresh_warehouse_months,
     store_arrivals,
 )
 from portolan.sources.codebooks import Codebooks, read_codebook_json
 from portolan.sources.delimited import read_airports_delivery, read_demographics_delivery
 from portolan.sources.snapshots import SnapshotTable
-from portolan.sources.tables import read_csv, write_csv
+from portolan.sources.tables import read_csv, write_csv, write_parquet
 from tests import fixtures as fx
 
 
@@ -95,14 +99,38 @@ def test_latest_versions_in_any_slice_order(spark, scratch):
         assert got.count() == 2
 
 
-def test_merge_replay_rebuilds_same_version(spark, scratch):
+def test_replayed_merge_changes_nothing(spark, scratch):
     records = _versions(spark)
     table = SnapshotTable(scratch)
-    landing.merge_latest(spark, table, records.filter(F.col("i94mon") == 1.0), version=0)
-    landing.merge_latest(spark, table, records.filter(F.col("i94mon") == 3.0), version=1)
-    landing.merge_latest(spark, table, records.filter(F.col("i94mon") == 3.0), version=1)
-    assert {(r.cicid, r.i94addr) for r in table.read(spark, schemas.ARRIVAL_RECORDS).collect()} \
-        == {(1.0, "BB")}
+    landing.merge_latest(spark, table, records.filter(F.col("i94mon") == 1.0), "first")
+    versions = [landing.merge_latest(spark, table, records.filter(F.col("i94mon") == 3.0), "second") for _ in range(2)]
+    assert versions == [1, 1] and table.current_version(spark) == 1
+    assert {(r.cicid, r.i94addr) for r in table.read(spark, schemas.ARRIVAL_RECORDS).collect()} == {(1.0, "BB")}
+    copy = table.copy_to(spark, f"{scratch}-copy", schemas.ARRIVAL_RECORDS)
+    assert _rows(copy.read(spark, schemas.ARRIVAL_RECORDS)) == _rows(table.read(spark, schemas.ARRIVAL_RECORDS))
+
+
+def test_failed_rebuild_keeps_the_old_table(spark, scratch):
+    good = spark.createDataFrame([(2016, 1, "x\ny")], "year int, month int, name string")
+    bad = good.withColumn("name", F.raise_error(F.lit("no label")).cast("string"))
+    for write, read in ((lambda df: write_parquet(df, f"{scratch}/p", ("year", "month")), lambda: spark.read.schema(good.schema).parquet(f"{scratch}/p")),
+                        (lambda df: write_csv(df, f"{scratch}/c"), lambda: read_csv(spark, f"{scratch}/c", good.schema))):
+        write(good)
+        with pytest.raises(Exception, match="no label"):
+            write(bad)
+        assert _rows(read().select("year", "month", "name")) == [(2016, 1, "x\ny")]
+        write(good)
+        assert read().count() == 1
+
+
+def test_refresh_empties_a_month_without_valid_records(spark, small_dir, scratch):
+    raw = RawInputs.from_folder(spark, small_dir)
+    wh = Warehouse(scratch)
+    build_warehouse(spark, raw, scratch)
+    june = raw.arrival_records.filter(F.col("i94mon") != 6.0)
+    refresh_warehouse_months(spark, replace(raw, arrival_records=june), scratch, 2016, [5, 6])
+    for stored in (wh.read_arrivals(spark), wh.read_fact(spark)):
+        assert {r.month for r in stored.select("month").distinct().collect()} == set(range(1, 13)) - {6}
 
 
 def test_demographics_text_round_trip_keeps_values(spark, scratch):
@@ -183,7 +211,7 @@ def test_merge_rewrites_only_touched_id_ranges(spark, scratch):
 
 
 def test_monthly_warehouse_refresh_and_check(spark, small_dir, scratch):
-    from portolan.plans.warehouse import check_warehouse, refresh_warehouse_months
+    from portolan.plans.warehouse import check_warehouse
     raw = RawInputs.from_folder(spark, small_dir)
     built = _rows(build_warehouse(spark, raw, scratch))
     fact_before = _rows(Warehouse(scratch).read_fact(spark))

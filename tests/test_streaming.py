@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from portolan import schemas
 from portolan.plans.analytics import daily_arrivals, monthly_arrivals_by_state
 from portolan.plans.arrivals import arrivals_table, arrivals_wide, drop_reasons
-from portolan.plans.landing import latest_versions
+from portolan.plans.landing import latest_versions, merge_latest
 from portolan.sources.codebooks import Codebooks
 from portolan.sources.raw import normalise_missing, read_raw
 from portolan.sources.snapshots import SnapshotTable
@@ -94,6 +94,22 @@ def test_upsert_stream_keeps_latest(spark, small_dir, scratch):
     assert _rows(got.select(*key)) == _rows(expected.select(*key))
 
 
+def test_streams_add_to_tables_that_hold_rows(spark, small_dir, scratch):
+    books = Codebooks.from_code_lookup(read_raw(spark, small_dir, "code_lookup"))
+    raw = read_raw(spark, small_dir, "arrival_records")
+    _deliveries(spark, small_dir, f"{scratch}/a", [1])
+    _deliveries(spark, small_dir, f"{scratch}/b", [2])
+    table = SnapshotTable(f"{scratch}/table")
+    merge_latest(spark, table, raw.filter(F.col("i94mon") == 1.0))
+    streams.upsert_stream(streams.arrival_stream(spark, f"{scratch}/b/*"), table, f"{scratch}/ck").awaitTermination()
+    both = raw.filter(F.col("i94mon") <= 2.0)
+    assert table.read(spark, schemas.ARRIVAL_RECORDS).count() == both.select("cicid").distinct().count()
+    for name in ("a", "b"):
+        paths = [f"{scratch}/{n}" for n in ("arrivals", "quarantine", "totals", f"ck-{name}")]
+        streams.quarantine_stream(streams.arrival_stream(spark, f"{scratch}/{name}/*"), books, *paths).awaitTermination()
+    assert sum(r.records for r in streams.outcome_totals(spark, f"{scratch}/totals").collect()) == both.count()
+
+
 def test_daily_stream_closes_days_after_watermark(spark, small_dir, scratch):
     incoming = f"{scratch}/incoming"
     books = Codebooks.from_code_lookup(read_raw(spark, small_dir, "code_lookup"))

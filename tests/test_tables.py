@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from portolan.plans.airports import airports_table, parse_failures
 from portolan.plans.arrivals import arrivals_table, arrivals_wide, drop_reasons, quarantine
 from portolan.plans.demographics import demographics_table
-from portolan.plans.fact import arrivals_fact, arrivals_fact_before_month
+from portolan.plans.fact import arrivals_fact
 from portolan.sources.codebooks import Codebooks, codebook_entries
 from tests import fixtures as fx
 
@@ -132,7 +132,7 @@ def _fact(spark, books, airport_rows=fx.AIRPORT_ROWS, month_bound=2):
     arrivals = arrivals_table(fx.arrival_records(spark), books)
     demo = demographics_table(fx.city_demographics(spark), books)
     ports = airports_table(fx.airport_listing(spark, airport_rows))
-    return arrivals_fact_before_month(arrivals, demo, ports, month_bound)
+    return arrivals_fact(arrivals.filter(F.col("month") < month_bound), demo, ports)
 
 
 def test_fact_repeats_counts_per_large_airport(spark, books):
