@@ -56,7 +56,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
         taken[i] += more
         left -= more * int(sizes[i])
     open_ = np.flatnonzero((sizes > 0) & (sizes <= left) & (taken < counts))
-    taken[open_] += _closest_sum(sizes[open_].tolist(), (counts - taken)[open_].tolist(), left)
+    taken[open_] += np.array(_closest_sum(sizes[open_].tolist(), (counts - taken)[open_].tolist(), left), np.int64)
     return taken
 
 
