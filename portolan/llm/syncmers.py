@@ -81,15 +81,16 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The neighbour is the document with the next smaller id; the largest follows
     the smallest. The edit replaces the last third of the characters by as many
     from the neighbour's start, or all it has. Returns ``doc_id``, ``n_chars``,
-    ``edited`` (the text) and the sketches ``own``, ``of_edited`` and
-    ``of_next``. A null text is empty. Null ids come last; rows that share an
+    ``next_id`` (the neighbour's), ``edited`` (the text) and the sketches
+    ``own``, ``of_edited`` and ``of_next``. A null text is empty. Null ids come last; rows that share an
     id are ordered by text. Other columns are ignored.
     """
     rows = numbered(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
     rows = rows.select("row", "doc_id", "text", sketch(F.col("text")).alias("own"))
     thirds = rows.select("row", F.floor(F.length("text") / 3).cast("int").alias("third"))
     wanted = following(rows.select("row")).join(thirds, "row").select(F.col("after").alias("row"), F.col("row").alias("wanted_by"), "third")
-    starts = rows.join(wanted, "row").select(F.col("wanted_by").alias("row"), F.left("text", F.col("third")).alias("start"), F.col("own").alias("of_next"))
+    # Both joins take the same columns of the documents, so these are shuffled once.
+    starts = rows.join(wanted, "row").select(F.col("wanted_by").alias("row"), F.left("text", F.col("third")).alias("start"), F.col("own").alias("of_next"), F.col("doc_id").alias("next_id"))
     kept = F.left("text", F.length("text") - F.floor(F.length("text") / 3).cast("int"))
-    return rows.join(starts, "row").select("doc_id", F.length("text").cast("long").alias("n_chars"), F.concat(kept, "start").alias("edited"), "own", "of_next") \
+    return rows.join(starts, "row").select("doc_id", F.length("text").cast("long").alias("n_chars"), "next_id", F.concat(kept, "start").alias("edited"), "own", "of_next") \
         .select("*", sketch(F.col("edited")).alias("of_edited"))
