@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from portolan.llm.rows import numbered, stored
 
-#: Words that are left to the exact search once most of a budget is filled.
-EXACT_WORDS = 4096
+#: Bits that the exact search may keep; they bound how many words of a budget it spends.
+EXACT_BITS = 1 << 28
 
 
 def _closest_sum(sizes: list[int], counts: list[int], budget: int) -> list[int]:
@@ -41,18 +41,20 @@ def _closest_sum(sizes: list[int], counts: list[int], budget: int) -> list[int]:
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each size to take so that their words sum up to ``budget`` or just below.
 
-    Every size first gives its share, larger ones then fill the budget up to
-    the last few thousand words, which an exact search spends.
+    The last part of the budget, or all of a small one, is spent by an exact
+    search. Before it every size gives its share, and larger ones fill up what
+    rounding left open.
     """
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = (counts * (budget / total)).astype(np.int64)
+    exact = min(1 << 17, EXACT_BITS // (4 * len(sizes)))
+    taken = (counts * (max(0, budget - exact) / total)).astype(np.int64)
     left = budget - int((sizes * taken).sum())
     for i in np.argsort(-sizes):
-        if left <= EXACT_WORDS or not sizes[i]:
+        if left <= exact or not sizes[i]:
             break
-        more = min(int(counts[i] - taken[i]), (left - EXACT_WORDS) // int(sizes[i]))
+        more = min(int(counts[i] - taken[i]), (left - exact) // int(sizes[i]))
         taken[i] += more
         left -= more * int(sizes[i])
     open_ = np.flatnonzero((sizes > 0) & (sizes <= left) & (taken < counts))
