@@ -64,6 +64,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
 
 def _plan(lengths: pd.DataFrame) -> pd.DataFrame:
     """Copies of every document of a source, and how many of each length get one more."""
+    lengths = lengths.sort_values("size")  # rows arrive in any order, the choice must not depend on it
     sizes, counts = lengths["size"].to_numpy(), lengths["documents"].to_numpy()
     budget = round(lengths["target"].iloc[0])
     whole = int(budget >= lengths["source_size"].iloc[0] > 0)
