@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from portolan.operators.lookups import BROADCAST_MAX_BYTES, BROADCAST_MAX_ROWS
 
@@ -54,22 +53,15 @@ def codebook_entries(code_lookup: DataFrame) -> DataFrame:
 
 
 def read_codebook_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read codebooks kept as one multi-line JSON object of sections.
+    """Read codebooks kept as one JSON object, which may span many lines.
 
     Each top-level field is a section mapping keys to values; the result has
     the ``(section, entry_key, entry_value)`` layout of the codebook table.
+    Names are kept as they stand, also if they differ only in case.
     """
-    raw = spark.read.option("multiLine", "true").json(path)
-    sections = [f.name for f in raw.schema.fields]
-    as_maps = spark.read.option("multiLine", "true").schema(
-        T.StructType([T.StructField(s, T.MapType(T.StringType(), T.StringType()))
-                      for s in sections])).json(path)
-    return as_maps.select(F.explode(F.array(*[
-        F.struct(F.lit(s).alias("section"), F.map_entries(F.col(f"`{s}`")).alias("entries"))
-        for s in sections
-    ])).alias("s")).select(
-        F.col("s.section").alias("section"), F.explode("s.entries").alias("e")
-    ).select("section", F.col("e.key").alias("entry_key"), F.col("e.value").alias("entry_value"))
+    sections = F.from_json("value", "map<string,map<string,string>>", {"mode": "FAILFAST"})
+    return spark.read.text(path, wholetext=True).select(F.explode(sections).alias("section", "entries")) \
+        .select("section", F.explode("entries").alias("entry_key", "entry_value"))
 
 
 @dataclass(frozen=True)

@@ -54,3 +54,12 @@ def union_months(frames: list[DataFrame], columns: list[str] | None = None) -> D
     if out is None:
         raise ValueError("no monthly inputs")
     return out.select(*wanted)
+
+
+def read_months(spark: SparkSession, template: str, months: list[int] | None = None) -> DataFrame:
+    """Admission records of the given months (all twelve by default) from one Parquet input each.
+
+    Columns are matched by name; see :func:`monthly_paths` and :func:`union_months`.
+    """
+    frames = [spark.read.parquet(path) for path in monthly_paths(template, months)]
+    return union_months(frames) if frames else spark.createDataFrame([], schemas.ARRIVAL_RECORDS)
