@@ -57,7 +57,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read the captures back and say how each payload was stored."""
     path = new_run_folder(spark, "archives")
     write_archives(_table(spark, sf_dir, "pages"), path, least_bytes=0)
-    found = stored(captures(read_archives(spark, path)).select(
+    found = stored(captures(read_archives(spark, path).drop("payload")).select(
         "id", F.element_at("metadata.fields", "page-id").cast("long").alias("page_id"), F.col("response.length").alias("payload_bytes"),
         F.col("response.digest").alias("payload_digest"), F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("target")), "captures")
     stored_as = found.where("record_type = 'response'").select(F.col("id").alias("target"), F.col("page_id").alias("refers_to"))

@@ -136,9 +136,10 @@ def captures(records: DataFrame) -> DataFrame:
     """One row per capture: its ``id`` and the nested ``request``, ``response`` (or revisit) and ``metadata``.
 
     Records meet through their concurrent-to identifiers. A part that is
-    missing is null; of repeated parts one is kept.
+    missing is null; of repeated parts one is kept. Drop ``payload`` from the
+    records first where it is not needed, so that it is not shuffled.
     """
-    whole = F.struct("type", "id", "refers_to", "uri", "date", "digest", "length", "fields", "payload")
+    whole = F.struct(*(c for c in records.columns if c != "concurrent_to"))
     part = lambda *types: F.first(F.when(F.col("type").isin(*types), whole), ignorenulls=True)
     return records.groupBy(F.coalesce("concurrent_to", "id").alias("id")) \
         .agg(part("request").alias("request"), part("response", "revisit").alias("response"), part("metadata").alias("metadata"))
