@@ -62,16 +62,19 @@ class LanguageModel:
 def fit(present: np.ndarray, labels: list[str], landmarks: int = 300, ridge: float = 1e-2) -> LanguageModel:
     """Kernel ridge regression, one language against the rest."""
     languages = sorted(set(labels))
-    unit = present.astype(np.float32) / np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True)))
-    marks = unit[np.linspace(0, len(unit) - 1, min(landmarks, len(unit))).astype(int)]
+    size = np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True))).astype(np.float32)
+    chosen = np.linspace(0, len(present) - 1, min(landmarks, len(present))).astype(int)
+    marks = present[chosen].astype(np.float32) / size[chosen]
+    # Texts are widened to numbers a few at a time, which keeps the memory of the fit small.
+    likeness = np.concatenate([present[i:i + _BATCH].astype(np.float32) @ marks.T for i in range(0, len(present), _BATCH)]) / size
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     keep = values > 1e-6 * values[-1]
     root = vectors[:, keep] / np.sqrt(values[keep])
-    features = (unit @ marks.T) @ root
+    features = likeness @ root
     truth = np.array(labels)[:, None] == np.array(languages)
     # Every language weighs the same, however many texts it has.
     weight = (truth / truth.sum(axis=0)).sum(axis=1, keepdims=True)
-    fitted = np.linalg.solve(features.T @ (weight * features) + ridge * len(languages) / len(unit) * np.eye(features.shape[1]), features.T @ (weight * truth))
+    fitted = np.linalg.solve(features.T @ (weight * features) + ridge * len(languages) / len(present) * np.eye(features.shape[1]), features.T @ (weight * truth))
     return LanguageModel(languages, (marks.T @ (root @ fitted)).astype(np.float32))
 
 
