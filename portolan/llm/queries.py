@@ -89,7 +89,7 @@ def secrets_found(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def severity_model(docs: DataFrame, labels: DataFrame) -> SeverityModel | None:
     """Learn grades 0 to 2 from labels that only tell toxic texts (1) from others (0)."""
-    return learn_severity(docs.join(labels.select("doc_id", "toxic"), "doc_id"), "doc_id", "toxic", degrees=2)
+    return learn_severity(docs, labels, "doc_id", "toxic", degrees=2)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

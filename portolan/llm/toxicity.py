@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.rows import add_column
+from portolan.llm.rows import add_column, stored
 
 #: Hash space of the features.
 SPACE = 1 << 22
@@ -115,27 +115,36 @@ def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     found[feature] += n
             names.append(list(found))
             counts.append(list(found.values()))
-        yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(names, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))], names=["grade", "names", "counts"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("grade"), batch.column("place"), pa.array(names, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32()))], names=["grade", "place", "names", "counts"])
 
 
-def learn_severity(labelled: DataFrame, key_col: str, grade_col: str, text_col: str = "text",
+def learn_severity(docs: DataFrame, labels: DataFrame, key_col: str, grade_col: str, text_col: str = "text",
                    degrees: int = 1, texts_per_grade: int = 3000, most_grades: int = 10) -> SeverityModel | None:
     """Fit a model to labelled texts; None unless there are texts of grade 0 and of a higher one.
 
-    Grades are whole numbers from 0 to ``most_grades`` - 1. About
-    ``texts_per_grade`` whole texts of each are used, chosen by a hash of
-    ``key_col``; only their features reach the driver. Rows without text or
-    with another grade are left out. ``degrees`` refines labels of 0 and 1, see
-    :func:`fit_severity`.
+    ``labels`` gives the grade of documents by ``key_col``, a whole number from
+    0 to ``most_grades`` - 1. About ``texts_per_grade`` whole texts of each are
+    used, chosen by a hash of the key. The choice is made on keys alone, so only
+    chosen texts are shuffled and only their features reach the driver. Labels
+    without a text or with another grade are left out; of several labels for one
+    key the highest counts, of several texts the first in order. ``degrees``
+    refines labels of 0 and 1, see :func:`fit_severity`.
     """
-    usable = labelled.select(F.col(key_col).alias("key"), F.col(grade_col).cast("int").alias("grade"), F.col(text_col).alias("text")) \
-        .where(f"text IS NOT NULL AND grade BETWEEN 0 AND {most_grades - 1}")
+    texts = docs.select(F.col(key_col).alias("key"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    graded = labels.select(F.col(key_col).alias("key"), F.col(grade_col).cast("int").alias("grade")) \
+        .where(f"grade BETWEEN 0 AND {most_grades - 1}").groupBy("key").agg(F.max("grade").alias("grade"))
+    usable = stored(graded.join(texts.select("key").distinct(), "key"), "graded")
     counts = {x["grade"]: x["count"] for x in usable.groupBy("grade").count().collect()}
     if len(counts) < 2 or 0 not in counts:
         return None
     share = F.create_map(*(F.lit(x) for grade, n in counts.items() for x in (grade, texts_per_grade / n)))
-    chosen = usable.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20) < share[F.col("grade")]).select("grade", "text")
-    sample = chosen.mapInArrow(_features_of, "grade int, names array<int>, counts array<int>").toArrow().sort_by("grade")
+    place = F.xxhash64("key")
+    # Some texts_per_grade keys for each of at most most_grades grades, whatever the size of the corpus.
+    chosen = usable.where(F.pmod(place, F.lit(1 << 20)) / (1 << 20) < share[F.col("grade")])
+    whole = texts.join(F.broadcast(chosen), "key").groupBy("key", "grade").agg(F.min("text").alias("text"))
+    sample = whole.select("grade", place.alias("place"), "text") \
+        .mapInArrow(_features_of, "grade int, place long, names array<int>, counts array<int>").toArrow().sort_by([("grade", "ascending"), ("place", "ascending")])
     grades = sample.column("grade").to_numpy()
     if not (grades == 0).any() or not grades.any():
         return None
