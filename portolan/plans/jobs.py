@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from portolan import schemas
 from portolan.operators import quality
 from portolan.plans import airports as airport_plans
-from portolan.plans import analytics, arrivals, landing, reports
+from portolan.plans import analytics, arrivals, journeys, landing, reports
 from portolan.plans.airports import airports_table as build_airports
 from portolan.plans.airports import parse_failures
 from portolan.plans.demographics import demographics_table as build_demographics
@@ -31,7 +31,7 @@ from portolan.plans.warehouse import (
     store_fact,
 )
 from portolan.session import new_run_folder
-from portolan.sources.codebooks import Codebooks, codebook_entries
+from portolan.sources.codebooks import PORTS, Codebooks, codebook_entries
 from portolan.sources.raw import read_raw
 from portolan.sources.snapshots import SnapshotTable
 from portolan.sources.tables import read_csv, read_parquet, write_csv, write_parquet
@@ -261,8 +261,26 @@ def state_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
                                            build_demographics(raw.city_demographics, books))
 
 
+def port_airport_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each port of entry with its arrivals and the airports of its own town."""
+    raw, books = _inputs(spark, source_dir)
+    return journeys.port_airport_match(books.section(PORTS), build_airports(raw.airport_listing),
+                                       arrivals.arrivals_table(raw.arrival_records, books))
+
+
+def origin_destination_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average demographic profile of the states that travellers of each origin go to."""
+    return journeys.origin_destination_profile(arrivals_table(spark, source_dir),
+                                               demographics_table(spark, source_dir))
+
+
 # --- answers from the wide arrivals table --------------------------------------------
 
+def visitors_present_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travellers present in each destination state on each day."""
+    return journeys.visitors_present_daily(_wide(spark, source_dir)[0])
+
+
 def daily_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid arrivals per calendar day of arrival."""
     return analytics.daily_arrivals(_wide(spark, source_dir)[0])

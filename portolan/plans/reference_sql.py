@@ -15,6 +15,7 @@ from portolan.plans import analytics as an
 from portolan.plans import arrivals as ar
 from portolan.plans import demographics as dm
 from portolan.plans import fact as fc
+from portolan.plans import journeys as jn
 from portolan.plans import landing as ld
 from portolan.plans import reports as rp
 from portolan.plans import warehouse as wh
@@ -68,6 +69,7 @@ def reference_sql() -> dict[str, str]:
         "top_cities": an.TOP_CITIES_SQL,
         "approx_heavy_ports": an.APPROX_HEAVY_PORTS_SQL,
         "arrivals_per_capita": an.ARRIVALS_PER_CAPITA_SQL,
+        "visitors_present_daily": jn.VISITORS_PRESENT_SQL,
         "daily_arrivals": an.DAILY_ARRIVALS_SQL,
         "weekday_profile": an.WEEKDAY_PROFILE_SQL,
         "peak_day_per_port": an.PEAK_DAY_PER_PORT_SQL,
@@ -102,6 +104,9 @@ def reference_sql() -> dict[str, str]:
                                          dm.DEMOGRAPHICS_TABLE_SQL),
         "state_arrival_profile": _with(_BOOKS + [ar.VALID_ARRIVALS_SQL, dm.DEMOGRAPHICS_SQL],
                                        an.STATE_ARRIVAL_PROFILE_SQL),
+        "port_airport_match": _with(_BOOKS + [ar.VALID_ARRIVALS_SQL, ap.AIRPORTS_SQL], jn.PORT_AIRPORTS_SQL),
+        "origin_destination_profile": _with(_BOOKS + [ar.VALID_ARRIVALS_SQL, dm.DEMOGRAPHICS_SQL],
+                                            jn.ORIGIN_PROFILE_SQL),
         "arrivals_fact": _fact(fc.FACT_TABLE_SQL),
         "build_warehouse": _fact(wh.BUILD_REPORT_SQL),
         "arrivals_fact_first_month": _fact(fc.FACT_TABLE_SQL, "WHERE month < 2"),
