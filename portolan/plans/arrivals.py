@@ -31,14 +31,16 @@ def decoded_arrivals(raw: DataFrame, books: Codebooks) -> DataFrame:
     Adds ``State`` (state name), ``city`` (port label, padding kept),
     ``origin_code`` (country code as whole-number text) and
     ``origin_country`` (its label). A valid record whose country code has
-    no label fails the job when ``origin_country`` is evaluated.
+    no label fails every job, whichever columns it uses.
     """
     present = raw.filter(F.col("i94addr").isNotNull() & F.col("i94res").isNotNull())
     with_state = decode(present, F.col("i94addr"), books.section(STATES), "State", on_missing="drop")
     with_port = decode(with_state, F.col("i94port"), books.section(PORTS), "city", on_missing="drop")
     coded = with_port.withColumn("origin_code", whole_number_text("i94res"))
-    return decode(coded, F.col("origin_code"), books.section(COUNTRIES), "origin_country",
-                  on_missing="error")
+    decoded = decode(coded, F.col("origin_code"), books.section(COUNTRIES), "origin_country",
+                     on_missing="error")
+    # Holds for every row; it keeps the label, and so its check, in plans that do not select it.
+    return decoded.filter(F.col("origin_country").isNotNull())
 
 
 def arrivals_table(raw: DataFrame, books: Codebooks) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan import schemas
+from portolan.operators.quality import source_counts
 
 LARGE_AIRPORT = "large_airport"
 
@@ -48,7 +49,7 @@ AIRPORT_BUCKETS = 16
 
 def arrival_counts(arrivals: DataFrame) -> DataFrame:
     """Arrivals per (year, month, origin_country, State, state_code)."""
-    return arrivals.groupBy(*ARRIVAL_KEYS).agg(F.count(F.lit(1)).alias("__arrivals"))
+    return source_counts(arrivals, ARRIVAL_KEYS).withColumnRenamed("source_count", "__arrivals")
 
 
 def profile_multiplicity(demographics: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def airport_multiplicity(airports: DataFrame) -> DataFrame:
 
 def arrivals_fact(arrivals: DataFrame, demographics: DataFrame, airports: DataFrame,
                   airport_buckets: int = AIRPORT_BUCKETS) -> DataFrame:
-    """The fact table over whatever arrival rows are passed in."""
+    """The fact table over whatever arrival rows, or counts of them by ``ARRIVAL_KEYS``, are passed in."""
     profiled = arrival_counts(arrivals).join(profile_multiplicity(demographics), "state_code")
     spread = profiled.withColumn("__bucket", F.explode(F.sequence(F.lit(0),
                                                                   F.lit(airport_buckets - 1))))

@@ -21,7 +21,10 @@ from portolan.plans.airports import airports_table as build_airports
 from portolan.plans.airports import parse_failures
 from portolan.plans.demographics import demographics_table as build_demographics
 from portolan.plans.demographics import state_population
+from portolan.plans.dashboard import dashboard_cube as build_dashboard
+from portolan.plans.fact import ARRIVAL_KEYS
 from portolan.plans.fact import arrivals_fact as build_fact
+from portolan.plans.monthly import update_by_month
 from portolan.plans.warehouse import (
     RawInputs,
     Warehouse,
@@ -32,7 +35,8 @@ from portolan.plans.warehouse import (
 )
 from portolan.session import new_run_folder
 from portolan.sources.codebooks import PORTS, Codebooks, codebook_entries
-from portolan.sources.raw import read_raw
+from portolan.sources.raw import raw_table_path, read_raw
+from portolan.sources.sas import read_sas_files
 from portolan.sources.snapshots import SnapshotTable
 from portolan.sources.tables import read_csv, read_parquet, write_csv, write_parquet
 
@@ -54,19 +58,22 @@ def _wide(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Codebooks]:
 
 def _stored_fact(spark: SparkSession, source_dir: str, label: str,
                  first_month_only: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Build and store the fact; return the arrivals plan and the fact as read back."""
+    """Build and store the fact; return the counted arrivals and the fact, both as read back."""
     raw, books = _inputs(spark, source_dir)
     records = raw.arrival_records
     if first_month_only:
         # On the raw column, so that the scan skips the other months.
         records = records.filter(F.col("i94mon") < F.lit(2.0))
-    valid = arrivals.arrivals_table(records, books)
+    # The raw records are read once; the fact and its checks start from their counts.
+    counts = quality.source_counts(arrivals.arrivals_table(records, books), ARRIVAL_KEYS)
+    folder = new_run_folder(spark, f"{label}-source")
+    write_parquet(counts, folder)
+    counted = read_parquet(spark, folder, counts.schema)
     demo = build_demographics(raw.city_demographics, books)
     ports = build_airports(raw.airport_listing)
-    fact = build_fact(valid, demo, ports)
     wh = Warehouse(new_run_folder(spark, label))
-    store_fact(fact, wh.fact)
-    return valid, wh.read_fact(spark)
+    store_fact(build_fact(counted, demo, ports), wh.fact)
+    return counted, wh.read_fact(spark)
 
 
 # --- tables ------------------------------------------------------------------------
@@ -129,6 +136,32 @@ def arrivals_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.read_landed(spark, folder)
 
 
+def sas_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of all delivered SAS files, landed by file year and month."""
+    folder = new_run_folder(spark, "sas-landing")
+    landing.land_arrivals(read_sas_files(spark.read.parquet(raw_table_path(source_dir, "sas_deliveries"))), folder)
+    return landing.read_landed(spark, folder)
+
+
+def monthly_warehouse_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the delivered SAS files, update a new warehouse month by month and return its log."""
+    raw = RawInputs(sas_landing(spark, source_dir), *(
+        read_raw(spark, source_dir, name) for name in ("city_demographics", "airport_listing", "code_lookup")))
+    return update_by_month(spark, raw, new_run_folder(spark, "monthly-updates"))
+
+
+def dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals by month, origin and state with all subtotals, stored as one table."""
+    folder = new_run_folder(spark, "dashboard")
+    write_parquet(build_dashboard(_wide(spark, source_dir)[0]), folder)
+    return read_parquet(spark, folder, schemas.DASHBOARD)
+
+
+def arrivals_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How complete and how varied each column of the raw arrivals is."""
+    return reports.column_profile(read_raw(spark, source_dir, "arrival_records"))
+
+
 def arrivals_upsert_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest filed version of every record id, merged into a keyed table."""
     table = SnapshotTable(new_run_folder(spark, "latest-records"))

@@ -13,6 +13,7 @@ from portolan.operators import quality as q
 from portolan.plans import airports as ap
 from portolan.plans import analytics as an
 from portolan.plans import arrivals as ar
+from portolan.plans import dashboard as db
 from portolan.plans import demographics as dm
 from portolan.plans import fact as fc
 from portolan.plans import journeys as jn
@@ -124,6 +125,8 @@ def reference_sql() -> dict[str, str]:
         "unknown_country_rows": _with(_BOOKS, ar.UNKNOWN_COUNTRY_ROWS_SQL),
         "arrival_dates": rp.ARRIVAL_DATES_SQL,
         "state_other_bucket": _with(_BOOKS, rp.STATE_OTHER_BUCKET_SQL),
+        "arrivals_column_profile": rp.COLUMN_PROFILE_SQL,
+        "dashboard_cube": _with(_BOOKS + [ar.VALID_ARRIVALS_SQL, db.BUSY_PORTS_SQL], db.DASHBOARD_CUBE_SQL),
         "late_records_report": rp.LATE_RECORDS_SQL,
         "record_versions": rp.RECORD_VERSIONS_SQL,
         "codebook_coverage": _with(_BOOKS, rp.CODEBOOK_COVERAGE_SQL),

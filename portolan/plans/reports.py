@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portolan import schemas
 from portolan.functions import day_number_to_date, text_date, to_int, whole_number_text
 from portolan.operators.lookups import decode
 from portolan.sources.codebooks import COUNTRIES, PORTS, STATES, Codebooks
+from portolan.sources.raw import normalise_missing
 
 OTHER_STATE = "Other"
 
@@ -214,3 +216,47 @@ SELECT city, state_code, race, count(*) AS rows,
                        state_code, race, race_count)) AS distinct_rows
 FROM city_demographics GROUP BY city, state_code, race HAVING count(*) > 1
 """
+
+
+def column_profile(records: DataFrame) -> DataFrame:
+    """Per column: rows, missing values, different values and their range.
+
+    Blank text and NaN count as missing. Numeric columns have ``min_number``
+    and ``max_number``, text columns the shortest and longest length. Each
+    column's different values are counted inside the tasks first, and all
+    columns share one shuffle.
+    """
+    known = normalise_missing(records)
+    cells, names = [], []
+    for field in known.schema.fields:
+        is_text = isinstance(field.dataType, T.StringType)
+        value = F.col(field.name)
+        names.append(F.lit(field.name))
+        cells.append(F.struct(F.lit(field.name).alias("column_name"),
+                              (F.lit(None) if is_text else value).cast("double").alias("number"),
+                              (value if is_text else F.lit(None)).cast("string").alias("text")))
+    values = known.select(F.inline(F.array(*cells))).groupBy("column_name", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    present = F.col("number").isNotNull() | F.col("text").isNotNull()
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("records"), F.sum(F.when(present, 0).otherwise(F.col("n"))).alias("missing"),
+        F.count_if(present).alias("distinct_values"), F.min("number").alias("min_number"), F.max("number").alias("max_number"),
+        F.min(F.length("text")).alias("min_length"), F.max(F.length("text")).alias("max_length"))
+    every = records.sparkSession.range(1).select(F.explode(F.array(*names)).alias("column_name"))
+    return every.join(found, "column_name", "left").fillna(0, ["records", "missing", "distinct_values"])
+
+
+def _column_profile_sql(field: T.StructField) -> str:
+    name = field.name
+    if isinstance(field.dataType, T.StringType):
+        known = f"CASE WHEN trim({name}, ' \t\n\r\f\v') <> '' THEN {name} END"
+        ranges = "NULL::DOUBLE, NULL::DOUBLE, min(length(v))::INTEGER, max(length(v))::INTEGER"
+    else:
+        known = f"CASE WHEN NOT isnan({name}) THEN {name} END"
+        ranges = "min(v), max(v), NULL::INTEGER, NULL::INTEGER"
+    return f"SELECT '{name}', count(*), count(*) - count(v), count(DISTINCT v), {ranges} FROM (SELECT {known} AS v FROM arrival_records)"
+
+
+# Reference SQL (DuckDB): one aggregate per column.
+COLUMN_PROFILE_SQL = (
+    "SELECT * FROM (" + "\nUNION ALL ".join(map(_column_profile_sql, schemas.ARRIVAL_RECORDS.fields))
+    + ") p(column_name, records, missing, distinct_values, min_number, max_number, min_length, max_length)")

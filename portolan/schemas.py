@@ -101,6 +101,19 @@ FACT = _struct(
     ("x_coordinate", _D), ("y_coordinate", _D),
 )
 
+# What each monthly update brought.
+MONTH_LOG = _struct(
+    ("year", _I), ("month", _I), ("records", _L), ("arrivals", _L), ("rejected", _L),
+    ("fact_rows", _L), ("failed_checks", _L),
+)
+
+# Answers by month, origin and state with all subtotals.
+DASHBOARD = _struct(
+    ("year", _I), ("month", _I), ("origin_country", _S), ("state_code", _S), ("arrivals", _L),
+    ("male", _L), ("female", _L), ("business", _L), ("pleasure", _L), ("student", _L),
+    ("average_age", _D), ("top_city_code", _S),
+)
+
 NULL_PATTERNS = _struct(
     ("year_is_null", _B), ("month_is_null", _B), ("origin_country_is_null", _B),
     ("state_code_is_null", _B), ("State_is_null", _B),

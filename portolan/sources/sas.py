@@ -1,67 +1,57 @@
-"""Ingest of SAS7BDAT monthly files, spread over executors.
+"""Admission records from SAS7BDAT files, decoded on executors.
 
-Spark has no built-in SAS reader. The job lists the files as a DataFrame of
-paths (the file contents are not read by the listing), spreads the paths
-over tasks, and each task reads its files in chunks with pandas, so no file
-passes through the driver and memory per task is bounded by the chunk
-size. Executors must be able to open the paths (shared storage).
+Files arrive as rows with the whole file in a binary column, as a table of
+deliveries or Spark's ``binaryFile`` source gives them, so any storage that
+Spark can read will do. They are spread over tasks, and each task turns one
+file at a time into rows, a chunk at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import io
+from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from portolan import schemas
 
-# Rows per pandas chunk read by one task at a time.
-CHUNK_ROWS = 200_000
-
-Reader = Callable[[str, int], Iterator[pd.DataFrame]]
-
-
-def read_sas_chunks(path: str, chunk_rows: int) -> Iterator[pd.DataFrame]:
-    """Read one SAS7BDAT file in chunks of at most ``chunk_rows`` rows."""
-    local = path.removeprefix("file:")
-    with pd.read_sas(local, format="sas7bdat", chunksize=chunk_rows, encoding="latin-1") as chunks:
-        yield from chunks
+# Rows decoded at once.
+CHUNK_ROWS = 50_000
 
 
 def _conform(chunk: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
-    """Select the declared columns by name; blank text and NaN become missing."""
-    out = pd.DataFrame(index=chunk.index)
+    """The declared columns, whatever their order and letter case in the file."""
+    found = {name.lower(): chunk[name] for name in chunk.columns}
+    out = {}
     for field in schema.fields:
-        values = chunk[field.name] if field.name in chunk.columns else pd.Series(
-            [None] * len(chunk), index=chunk.index, dtype="object")
+        values = found.get(field.name.lower(), pd.Series(None, index=chunk.index, dtype="object"))
         if isinstance(field.dataType, T.StringType):
-            text = values.astype("string")
-            text = text.mask(text.str.strip().eq("").fillna(False))
-            values = text.astype("object").where(text.notna(), None)
+            text = values.astype("object").where(values.notna(), None)
+            out[field.name] = text.map(lambda x: x.rstrip(" ") or None, na_action="ignore")
         else:
-            values = pd.to_numeric(values, errors="coerce").astype("float64")
-        out[field.name] = values
-    return out
+            out[field.name] = values.astype("float64")
+    return pd.DataFrame(out, index=chunk.index)
 
 
-def sas_ingest(spark: SparkSession, paths: list[str], schema: T.StructType = schemas.ARRIVAL_RECORDS,
-               reader: Reader = read_sas_chunks, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Admission records from SAS files, one task per file, with a declared schema.
+def read_sas_files(files: DataFrame, content_col: str = "content",
+                   schema: T.StructType = schemas.ARRIVAL_RECORDS) -> DataFrame:
+    """One row per record of every file.
 
-    ``reader`` opens one path and yields pandas chunks; the default uses
-    ``pandas.read_sas``. Columns missing from a file are NULL and extra
-    columns are dropped, so monthly files with differing layouts union
-    cleanly.
+    Columns are matched by name; one that a file lacks is NULL for its
+    records, and further ones are dropped. Numbers keep their value, day
+    numbers too. Text loses the padding at its end, and padding alone is NULL.
     """
-    listing = spark.read.format("binaryFile").load(paths).select("path")
-    spread = listing.repartition(max(1, len(paths)))
+    tasks = files.sparkSession.sparkContext.defaultParallelism
 
-    def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path in batch["path"]:
-                for chunk in reader(path, chunk_rows):
-                    yield _conform(chunk, schema)
-
-    return spread.mapInPandas(read_files, schema)
+            for content in batch[content_col]:
+                with pd.read_sas(io.BytesIO(content), format="sas7bdat", encoding="latin-1",
+                                 chunksize=CHUNK_ROWS) as chunks:
+                    chunks.convert_dates = False
+                    for chunk in chunks:
+                        yield _conform(chunk, schema)
+
+    return files.select(content_col).repartition(tasks).mapInPandas(decode, schema)

@@ -1,39 +1,44 @@
-"""Sources: SAS ingest with a stand-in reader, monthly scans, views and caching."""
+"""Sources: SAS files, monthly scans, views and previews."""
 
 from __future__ import annotations
 
+import io
+from collections import Counter
+
 import pandas as pd
 from pyspark.sql import functions as F
 
 from portolan import schemas
 from portolan.operators.ranking import preview
 from portolan.sources.raw import monthly_paths, union_months
-from portolan.sources.sas import sas_ingest
+from portolan.sources.sas import _conform, read_sas_files
 from portolan.sources.tables import sql_over_views
 from tests import fixtures as fx
 
 
-def _csv_chunks(path, chunk_rows):
-    # Stand-in for the SAS decoder: the test files are CSV text.
-    with pd.read_csv(path.removeprefix("file:"), chunksize=chunk_rows) as chunks:
-        yield from chunks
-
-
-def test_sas_ingest_spreads_files_and_conforms_columns(spark, scratch):
-    # Two made-up monthly files with different layouts.
-    pd.DataFrame({"cicid": [1.0, 2.0, 3.0], "i94yr": [2016.0] * 3, "i94mon": [1.0] * 3,
-                  "gender": ["M", " ", None], "extra": [1, 2, 3]}).to_csv(
-        f"{scratch}/jan.csv", index=False)
-    pd.DataFrame({"cicid": [4.0], "i94yr": [2016.0], "i94mon": [2.0], "i94addr": ["AA"],
-                  "admnum": ["12345678901"]}).to_csv(f"{scratch}/feb.csv", index=False)
-    df = sas_ingest(spark, [f"{scratch}/jan.csv", f"{scratch}/feb.csv"], reader=_csv_chunks,
-                    chunk_rows=2)
-    assert df.schema == schemas.ARRIVAL_RECORDS
-    rows = {r.cicid: r for r in df.collect()}
-    assert sorted(rows) == [1.0, 2.0, 3.0, 4.0]
-    assert rows[1.0].gender == "M" and rows[2.0].gender is None and rows[3.0].gender is None
-    assert rows[4.0].i94addr == "AA" and rows[4.0].admnum == 12345678901.0
-    assert rows[1.0].i94addr is None
+def test_sas_files_give_every_record_with_declared_columns(spark, small_dir):
+    deliveries = spark.read.parquet(f"{small_dir}/sas_deliveries.parquet")
+    records = read_sas_files(deliveries)
+    assert records.schema == schemas.ARRIVAL_RECORDS
+    expected = []
+    for row in deliveries.collect():
+        frame = pd.read_sas(io.BytesIO(row.content), format="sas7bdat", encoding="latin-1")
+        frame.columns = [name.lower() for name in frame.columns]
+        assert frame["i94mon"].nunique() == 1
+        for record in frame.reindex(columns=schemas.ARRIVAL_COLUMNS).itertuples(index=False):
+            expected.append(tuple(None if pd.isna(x) else x for x in record))
+    assert Counter(tuple(r) for r in records.collect()) == Counter(expected)
+
+
+def test_sas_columns_match_by_name_in_any_case():
+    # A made-up chunk: other order and case, padded text, a missing and a further column.
+    chunk = pd.DataFrame({"GENDER": ["M  ", "   ", None], "Extra": [1, 2, 3], "CICID": [1.0, None, 3.5], "fltno": ["  7 ", "8", ""]})
+    out = _conform(chunk, schemas.ARRIVAL_RECORDS)
+    assert list(out.columns) == schemas.ARRIVAL_COLUMNS
+    assert out["gender"].tolist() == ["M", None, None]
+    assert out["fltno"].tolist() == ["  7", "8", None]
+    assert out["cicid"].tolist()[::2] == [1.0, 3.5] and out["cicid"].isna()[1]
+    assert out["airline"].isna().all() and out["depdate"].isna().all()
 
 
 def test_monthly_paths_and_union(spark):

@@ -48,6 +48,13 @@ def test_unknown_country_on_kept_row_fails(spark, books):
         arrivals_table(fx.arrival_records(spark, rows), books).collect()
 
 
+def test_unknown_country_fails_jobs_that_do_not_name_it(spark, books):
+    rows = [(7.0, 2016.0, 1.0, 777.0, "AA", "P1")]
+    for job in (lambda t: t.select("id").collect(), lambda t: t.count(), lambda t: t.groupBy("state_code").count().collect()):
+        with pytest.raises(PySparkException, match="origin_country"):
+            job(arrivals_table(fx.arrival_records(spark, rows), books))
+
+
 def test_unknown_country_on_dropped_row_is_fine(spark, books):
     # Row 7 has an unknown country but also an unlisted state, so it is dropped first.
     assert arrivals_table(fx.arrival_records(spark), books).count() == 4
