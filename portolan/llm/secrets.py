@@ -5,9 +5,10 @@ string of letters and digits is tested for randomness: how evenly it uses the
 alphabet of its encoding (chi-squared), how often it changes between digits,
 capitals and small letters (runs), and whether neighbouring characters are
 related (serial correlation). A string counts as a secret if it passes as
-random and would be very unlikely as a word, name or number. That likelihood is
-held against a false-discovery limit over all strings of the text, in which
-longer strings weigh more.
+random and would be very unlikely as a word, name or number written in the same
+alphabet. That likelihood is held against a false-discovery limit over all
+strings of the text, in which longer strings weigh more. Strings of letters in
+one case are taken for words, however random.
 """
 
 from __future__ import annotations
@@ -30,6 +31,18 @@ FALSE_FINDS = 0.001
 #: Deviations at which a string no longer passes as random.
 REJECT = 4.0
 
+#: Encodings, the first that fits counts: the pattern of its strings; its number of letters; how far text in it departs
+#: from even use of them (letters times the chance that two characters agree, less one); how often neighbours differ in
+#: kind (digit, capital, small letter) in random strings; and how often in names, which have few digits in one case and
+#: many capitals, like firstSecondThird, in two.
+_ENCODINGS = (
+    ("^([0-9a-f]+|[0-9A-F]+)$", 16.0, 0.9, 0.469, 0.12),
+    ("^([A-Z2-7]+|[a-z2-7]+)$", 32.0, 1.1, 0.305, 0.09),
+    ("^([a-z0-9]+|[A-Z0-9]+)$", 36.0, 1.4, 0.401, 0.13),
+    ("^[A-Za-z]+$", 52.0, 2.4, 0.5, 0.32),
+    ("", 64.0, 3.2, 0.645, 0.33),
+)
+
 _SPAN = "struct<kind:int,start:int,end:int>"
 
 
@@ -52,18 +65,11 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
 def _unlikely_as_text(value: Column) -> Column:
     """The chance that a word, name or number looks as random as ``value``; 1 if it does not pass as random."""
     size = F.length(value).cast("double")
-    is_hex = value.rlike("^([0-9a-f]+|[0-9A-F]+)$")
-    is_32 = value.rlike("^[A-Z2-7]+$")
-    by_code = lambda hex_, base32, base64: F.when(is_hex, F.lit(hex_)).when(is_32, F.lit(base32)).otherwise(F.lit(base64))
-    letters = by_code(16.0, 32.0, 64.0)
-    # How far text departs from even use of the alphabet: letters times the chance that two characters agree, less one.
-    uneven = by_code(0.9, 1.1, 3.2)
-    # How often neighbours differ in kind in a random string; names like firstSecondThird change in a third of places.
-    changes, named = by_code(0.469, 0.305, 0.645), 0.33
+    encodings = [(pattern, F.struct(*(F.lit(x).alias(name) for name, x in zip(("letters", "uneven", "changes", "named"), numbers)))) for pattern, *numbers in _ENCODINGS]
+    encoding = F.coalesce(*(F.when(value.rlike(pattern), numbers) for pattern, numbers in encodings))
 
     chars = F.split(value, "")
     squares = F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda s, c: s + F.pow(size - F.length(F.replace(value, c, F.lit(""))), F.lit(2)))
-    uniform = letters / size * squares - size
     runs = F.length(F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[0-9]+", "0"), "[A-Z]+", "A"), "[a-z]+", "a")) - F.lit(1.0)
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
 
@@ -73,15 +79,17 @@ def _unlikely_as_text(value: Column) -> Column:
         return let(mean, lambda m: F.aggregate(both, F.lit(0.0), lambda s, v: s + (v["a"] - m) * (v["b"] - m)) / F.greatest(F.aggregate(x, F.lit(0.0), lambda s, v: s + (v - m) * (v - m)), F.lit(1e-9)))
 
     def judge(seen: Column) -> Column:
-        even = (seen["uniform"] - letters + 1) / F.sqrt(2 * (letters - 1))
+        letters, uneven, changes, named = (seen["encoding"][x] for x in ("letters", "uneven", "changes", "named"))
+        uniform = letters / size * seen["squares"] - size
+        even = (uniform - letters + 1) / F.sqrt(2 * (letters - 1))
         lively = (seen["runs"] - changes * (size - 1)) / F.sqrt(changes * (1 - changes) * (size - 1))
         passes = (even < REJECT) & (F.abs(lively) < REJECT) & (F.abs(seen["serial"]) * F.sqrt(size) < REJECT)
-        from_words = ((letters - 1) + (size - 1) * uneven - seen["uniform"]) / F.sqrt(2 * (letters - 1) + 4 * (size - 1) * uneven)
+        from_words = ((letters - 1) + (size - 1) * uneven - uniform) / F.sqrt(2 * (letters - 1) + 4 * (size - 1) * uneven)
         from_names = (seen["runs"] - named * (size - 1)) / F.sqrt(named * (1 - named) * (size - 1))
         distance = (from_words + from_names) / F.sqrt(F.lit(2.0))
         return F.when(passes & (distance > 0), F.exp(-distance * distance / 2) / 2).otherwise(F.lit(1.0))
 
-    return let(F.struct(uniform.alias("uniform"), runs.alias("runs"), let(codes, related).alias("serial")), judge)
+    return let(F.struct(encoding.alias("encoding"), squares.alias("squares"), runs.alias("runs"), let(codes, related).alias("serial")), judge)
 
 
 def _discoveries(strings: Column) -> Column:
