@@ -30,8 +30,8 @@ def _anchors(text: Column, make: Callable[[Column, Column], Column]) -> Column:
             later = [F.get(h, i + j) for j in range(1, RUN)]
             return F.when(F.least(x, later[-1]) <= F.least(*later[:-1]), make(i, F.xxhash64(x, *later)))
 
-        short = F.when(F.size(h) > 0, F.array(make(F.lit(0), F.xxhash64(h)))).otherwise(F.array())
-        return F.when(F.size(h) < RUN, short).otherwise(F.array_compact(F.transform(F.slice(h, 1, F.greatest(F.size(h) - RUN + 1, F.lit(0))), look)))
+        runs = F.array_compact(F.transform(F.slice(h, 1, F.greatest(F.size(h) - RUN + 1, F.lit(0))), look))
+        return let(runs, lambda found: F.when((F.size(found) == 0) & (F.size(h) > 0), F.array(make(F.lit(0), F.xxhash64(h)))).otherwise(found))
 
     return let(hashes, chosen)
 
@@ -39,7 +39,7 @@ def _anchors(text: Column, make: Callable[[Column, Column], Column]) -> Column:
 def anchors(text: Column) -> Column:
     """Anchors of a text as an array of (``place``, ``hash``); ``place`` counts words from 0.
 
-    A text of fewer than five words has one anchor, all of it; an empty one has none.
+    A text in which no run is chosen has one anchor, all of it; an empty one has none.
     """
     return _anchors(text, lambda place, value: F.struct(place.alias("place"), value.alias("hash")))
 
