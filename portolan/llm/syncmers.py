@@ -1,9 +1,10 @@
 """Document fingerprints from closed syncmers, in built-in column functions only.
 
-Every run of five words is looked at by itself: it is an anchor if the least of
-its five word hashes is its first or its last. So an edit moves no anchor but
-those whose words it touches, and two texts can be matched by anchors and their
-places. The fingerprint keeps the smallest anchor hashes.
+Every run of ten characters is looked at by itself: it is an anchor if the least
+hash of its five strings of six characters is that of the first or the last. So
+an edit moves no anchor but those whose characters it touches, and two texts can
+be matched by anchors and their places, also if they are short or written
+without blanks. The fingerprint keeps the smallest anchor hashes.
 """
 
 from __future__ import annotations
@@ -16,30 +17,34 @@ from pyspark.sql import functions as F
 from portolan.llm.expressions import let
 from portolan.llm.rows import numbered
 
-RUN = 5
+#: Characters of a run, and of the strings in it whose hashes are compared.
+RUN, PART = 10, 6
 #: Anchor hashes in a fingerprint.
 KEPT = 64
 
 
 def _anchors(text: Column, make: Callable[[Column, Column], Column]) -> Column:
     """What ``make`` gives for the place and hash of each anchor."""
-    hashes = F.transform(F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), lambda w: F.xxhash64(w))
+    plain = F.trim(F.regexp_replace(text, r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " "))
+    hashes = F.transform(F.regexp_extract_all(plain, F.lit(f"(?s)(?=(.{{{PART}}}))"), F.lit(1)), lambda part: F.xxhash64(part))
+    parts = RUN - PART + 1
 
     def chosen(h: Column) -> Column:
         def look(x: Column, i: Column) -> Column:
-            later = [F.get(h, i + j) for j in range(1, RUN)]
-            return F.when(F.least(x, later[-1]) <= F.least(*later[:-1]), make(i, F.xxhash64(x, *later)))
+            *inner, last = (F.get(h, i + j) for j in range(1, parts))
+            return F.when(F.least(x, last) <= F.least(*inner), make(i, F.xxhash64(x, last)))
 
-        runs = F.array_compact(F.transform(F.slice(h, 1, F.greatest(F.size(h) - RUN + 1, F.lit(0))), look))
-        return let(runs, lambda found: F.when((F.size(found) == 0) & (F.size(h) > 0), F.array(make(F.lit(0), F.xxhash64(h)))).otherwise(found))
+        return F.array_compact(F.transform(F.slice(h, 1, F.greatest(F.size(h) - parts + 1, F.lit(0))), look))
 
-    return let(hashes, chosen)
+    whole = F.when(plain != "", F.array(make(F.lit(0), F.xxhash64(plain)))).otherwise(F.array())
+    return let(let(hashes, chosen), lambda found: F.when(F.size(found) == 0, whole).otherwise(found))
 
 
 def anchors(text: Column) -> Column:
-    """Anchors of a text as an array of (``place``, ``hash``); ``place`` counts words from 0.
+    """Anchors of a text as an array of (``place``, ``hash``); ``place`` counts characters from 0.
 
-    A text in which no run is chosen has one anchor, all of it; an empty one has none.
+    Any stretch of blanks counts as one, and none at either end. A text in which
+    no run is chosen has one anchor, all of it; an empty one has none.
     """
     return _anchors(text, lambda place, value: F.struct(place.alias("place"), value.alias("hash")))
 
