@@ -4,7 +4,8 @@ Every run of ten characters is looked at by itself: it is an anchor if the least
 hash of its five strings of six characters is that of the first or the last. So
 an edit moves no anchor but those whose characters it touches, and two texts can
 be matched by anchors and their places, also if they are short or written
-without blanks. The fingerprint keeps the smallest anchor hashes.
+without blanks. The fingerprint keeps the smallest anchor hashes in the order of
+their places, and only anchors that come in the same order in both texts match.
 """
 
 from __future__ import annotations
@@ -50,9 +51,13 @@ def anchors(text: Column) -> Column:
 
 
 def sketch(text: Column) -> Column:
-    """The smallest different anchor hashes of a text, cut to 31 bits, in order."""
+    """The smallest different anchor hashes of a text, cut to 31 bits, in the order of their first places."""
     cut = _anchors(text, lambda place, value: F.shiftrightunsigned(value, 33).cast("int"))
-    return F.slice(F.sort_array(F.array_distinct(cut)), 1, KEPT)
+
+    def smallest(x: Column) -> Column:
+        return let(F.get(F.sort_array(x), F.lit(KEPT - 1)), lambda most: F.when(most.isNull(), x).otherwise(F.filter(x, lambda v: v <= most)))
+
+    return let(F.array_distinct(cut), smallest)
 
 
 def fingerprint(sketch_: Column) -> Column:
@@ -60,10 +65,25 @@ def fingerprint(sketch_: Column) -> Column:
     return F.array_join(F.transform(sketch_, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
 
+def _in_order(a: Column, b: Column) -> Column:
+    """Size of the longest choice of values that ``a`` and ``b``, which hold the same ones, have in the same order."""
+    def longer(ends: Column, place: Column) -> Column:
+        # The lowest place at which a rising choice of each size can end.
+        return let(F.filter(ends, lambda e: e < place), lambda below: F.concat(below, F.array(place), F.slice(ends, F.size(below) + 2, KEPT)))
+
+    places = F.transform(a, lambda x: F.array_position(b, x).cast("int"))
+    return F.when(a == b, F.size(a)).otherwise(F.aggregate(places, F.array().cast("array<int>"), longer, F.size))
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two texts have in common, from 0 to 1; two empty texts are alike."""
+    """Estimated share of anchors that two texts have in common and in the same order, from 0 to 1; two empty texts are alike."""
     least = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    return let(least, lambda u: F.when(F.size(u) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(F.array_intersect(a, b), u)) / F.size(u)))
+
+    def share(u: Column) -> Column:
+        common = F.struct(F.array_intersect(F.array_intersect(a, b), u).alias("a"), F.array_intersect(F.array_intersect(b, a), u).alias("b"))
+        return F.when(F.size(u) == 0, F.lit(1.0)).otherwise(let(common, lambda x: _in_order(x["a"], x["b"])) / F.size(u))
+
+    return let(least, share)
 
 
 #: Neighbouring document numbers that are put in order together.
