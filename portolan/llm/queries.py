@@ -6,9 +6,12 @@ tables, and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.llm.alignment import TokenizerPair, align_tokens, count_links, score_links
 from portolan.llm.decontamination import benchmark_overlap
 from portolan.llm.language import learn_languages, predict_languages
 from portolan.llm.mixing import mix_sources
@@ -20,6 +23,7 @@ from portolan.llm.suffix_dedup import remove_repeated_strings
 from portolan.llm.syncmers import compare_with_edits, fingerprint, likeness
 from portolan.llm.toxicity import SeverityModel, grade_texts, learn_severity
 from portolan.llm.warc import captures, read_archives, write_archives
+from portolan.llm.wrappers import extract_articles
 from portolan.session import new_run_folder
 
 
@@ -106,3 +110,23 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("own")).alias("fingerprint"),
         fingerprint(F.col("of_edited")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("of_edited")).alias("near_edited"), likeness(F.col("own"), F.col("of_next")).alias("near_next"), "next_id")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in each document.
+
+    The tokenizers' files are in the folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair.load(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    found = align_tokens(_table(spark, sf_dir, "documents").select("doc_id", "text"), pair).select("doc_id", "alignment.*")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    docs = stored(found.withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    scored = score_links(docs, count_links(docs.select("links"), pair))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "score.*", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of each page, without menus, adverts and other parts of the site's template."""
+    out = extract_articles(_table(spark, sf_dir, "pages"), out_col="article")
+    return out.select("page_id", "url", F.col("article").alias("text"), F.length("article").cast("long").alias("n_chars"))

@@ -20,6 +20,14 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``frame`` has no such column."""
+    taken = {x.lower() for x in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_row(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``docs`` with a unique long ``row`` that gives the document order; a column of that name is replaced.
 
