@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ _GAP = re.compile(r"\s ")
 _WORD = re.compile(r" (\s*\S*(?:[^\S ]\s*\S*)*)")
 
 # Different words that a task remembers between batches.
-WORDS_KEPT = 200_000
+WORDS_KEPT = 300_000
 
 ALIGNMENT = "struct<n_a: bigint, n_b: bigint, n_groups: bigint, groups: string, links: array<struct<a: int, b: int, times: int>>>"
 _LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())])
@@ -85,6 +86,10 @@ class OpenPair:
         self.bytes_a = {i: token for token, i in ranks.items()}
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(names)]
+        size = max(self.bytes_a) + 1
+        self.lengths = np.array([len(self.bytes_a.get(i, b"")) for i in range(size)]), np.array([len(x) for x in self.bytes_b])
+        # Ids as the list of groups has them: inside a side, and at its end.
+        self.written = [np.array([f"{i}{end}" for end in ends for i in range(len(x))], object) for x, ends in zip(self.lengths, (",|", ",;"))]
         # Whether no piece goes on after a space, so that words can be encoded one by one.
         self.by_word = not any("▁" in x.lstrip("▁") for x in names)
         self.words: dict[str, tuple | None] = {}
@@ -92,7 +97,7 @@ class OpenPair:
     def same(self) -> np.ndarray:
         """The second tokenizer's id of the same bytes for each id of the first, or -1."""
         ids = {token: i for i, token in reversed(list(enumerate(self.bytes_b))) if not (self.b.is_control(i) or self.b.is_unknown(i))}
-        return np.array([ids.get(self.bytes_a.get(i), -1) for i in range(max(self.bytes_a) + 1)])
+        return np.array([ids.get(self.bytes_a.get(i), -1) for i in range(len(self.lengths[0]))])
 
     def _encode_a(self, texts: list[str]) -> list[list[int]]:
         if not any(len(x) >= 100_000 and LONG_GAP.search(x) for x in texts):
@@ -103,26 +108,29 @@ class OpenPair:
         patient.encode_special_tokens = True
         return [patient.encode(x, add_special_tokens=False).ids for x in texts]
 
-    def _cut(self, text: str, a: list[int], b: list[int]) -> tuple | None:
-        """Token counts, written groups and linked ids of one text or word; None if a tokenizer changed it."""
-        data = (" " + text).encode()
-        if b"".join(map(self.bytes_a.__getitem__, a)) != data or b"".join(map(self.bytes_b.__getitem__, b)) != data:
-            return None
-        groups, links = [], []
-        start_a = start_b = at_b = end_a = end_b = 0
-        for at_a, token in enumerate(a, 1):
-            end_a += len(self.bytes_a[token])
-            while end_b < end_a:
-                end_b += len(self.bytes_b[b[at_b]])
-                at_b += 1
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[start_a:at_a]))}|{','.join(map(str, b[start_b:at_b]))}")
-                links.append(token << 32 | b[at_b - 1])
-                start_a, start_b = at_a, at_b
-        return len(a), len(b), ";".join(groups), links
-
-    def _cut_all(self, texts: list[str]) -> list[tuple | None]:
-        return list(map(self._cut, texts, self._encode_a([" " + x for x in texts]), self.b.encode(texts, num_threads=1)))
+    def _cut(self, texts: list[str]) -> list[tuple | None]:
+        """Token counts, written groups and linked ids of each text or word; None if the second tokenizer changed it.
+
+        The texts are handled as one long one: where a text ends, tokens of both sides end.
+        """
+        ids = self._encode_a([" " + x for x in texts]), self.b.encode(texts, num_threads=1)
+        sound = [b"".join(map(self.bytes_b.__getitem__, b)) == (" " + x).encode() for x, b in zip(texts, ids[1])]
+        sizes = [np.array([len(x) for x in compress(side, sound)], np.int64) for side in ids]
+        a, b = (np.fromiter(chain.from_iterable(compress(side, sound)), np.int64) for side in ids)
+        ends_a, ends_b = self.lengths[0][a].cumsum(), self.lengths[1][b].cumsum()
+        partner = np.searchsorted(ends_b, ends_a)
+        last_a, last_b = ends_b[partner] == ends_a, np.zeros(len(b), bool)
+        cut_a, cut_b = np.flatnonzero(last_a), partner[last_a]
+        last_b[cut_b] = True
+        # The tokens of each group side by side: a token comes after those of the other side up to its group.
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + np.append(0, cut_b + 1)[last_a.cumsum() - last_a]] = self.written[0][a + last_a * len(self.lengths[0])]
+        written[np.arange(len(b)) + np.append(cut_a + 1, 0)[last_b.cumsum() - last_b]] = self.written[1][b + last_b * len(self.lengths[1])]
+        written, links = written.tolist(), (a[cut_a] << 32 | b[cut_b]).tolist()
+        ends = (sizes[0] + sizes[1]).cumsum().tolist()
+        linked = np.searchsorted(cut_a, sizes[0].cumsum()).tolist()
+        found = zip(*(x.tolist() for x in sizes), ("".join(written[i:j])[:-1] for i, j in zip([0, *ends], ends)), (tuple(links[i:j]) for i, j in zip([0, *linked], linked)))
+        return [next(found) if x else None for x in sound]
 
     def align(self, texts: list[str | None]) -> list[tuple | None]:
         """Align each text word by word, with a memory for words; None for texts without tokens.
@@ -133,13 +141,13 @@ class OpenPair:
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
         new = list({x for words in split for x in words if x} - self.words.keys())
-        self.words.update(zip(new, self._cut_all(new)))
+        self.words.update(zip(new, self._cut(new)))
         out = []
         for text, words in zip(texts, split):
             found = [self.words.get(x) for x in words]
             if None in found:
                 # An empty word, or one that was changed by itself: the whole text decides.
-                found = self._cut_all([text]) if text else [None]
+                found = self._cut([text]) if text else [None]
             n_a, n_b, groups, links = zip(*found) if found[0] else ((),) * 4
             out.append((sum(n_a), sum(n_b), ";".join(groups), [x for part in links for x in part]))
         return out
@@ -159,8 +167,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, text_col: str = "te
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
         pair = TokenizerPair(*shared.value).open()
         for batch in batches:
-            texts = batch[text_col].to_pylist()
-            found = [x for i in range(0, len(texts), 500) for x in pair.align(texts[i:i + 500])]
+            found = pair.align(batch[text_col].to_pylist())
             ids, times = zip(*(np.unique(np.array(x[3], np.int64), return_counts=True) for x in found)) if found else ((), ())
             flat, offsets = np.concatenate([np.zeros(0, np.int64), *ids]), np.cumsum([0, *map(len, ids)])
             parts = (flat >> 32, flat & 0xFFFFFFFF, np.concatenate([np.zeros(0, np.int64), *times]))
@@ -170,7 +177,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair, text_col: str = "te
                  pa.array([x[2] for x in found], pa.string()), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), links)],
                 ["n_a", "n_b", "n_groups", "groups", "links"])
 
-    return add_column(docs.withColumn(text_col, F.col(text_col).cast("string")), out_col, ALIGNMENT, compute)
+    return add_column(docs.withColumn(text_col, F.col(text_col).cast("string")), out_col, ALIGNMENT, compute, rows=300)
 
 
 def _links_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -48,17 +48,23 @@ def numbered(docs: DataFrame, id_col: str, text_col: str, **more: str) -> DataFr
     return with_row(slim, "doc_id", "text").select("row", *slim.columns)
 
 
-def add_column(docs: DataFrame, name: str, kind: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Array]]) -> DataFrame:
-    """Add column ``name`` of type ``kind`` from what ``compute`` yields for each batch; one of that name is replaced."""
+def add_column(docs: DataFrame, name: str, kind: str, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Array]],
+               rows: int = 1 << 31) -> DataFrame:
+    """Add column ``name`` of type ``kind`` from what ``compute`` yields for each batch; one of that name is replaced.
+
+    Where results are large, ``rows`` keeps batches small.
+    """
     docs = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current: list[pa.RecordBatch] = []
 
         def noted() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                current[:] = [batch]
-                yield batch
+            for whole in batches:
+                for start in range(0, whole.num_rows, rows):
+                    batch = whole.slice(start, rows)
+                    current[:] = [batch]
+                    yield batch
 
         for values in compute(noted()):
             yield pa.RecordBatch.from_arrays([*current[0].columns, values], names=[*current[0].schema.names, name])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import pytest
@@ -39,13 +40,14 @@ def test_tokens_line_up_as_both_tokenizers_cut_them(spark, files):
         level, places = {v: k for k, v in first.get_vocab().items()}, []
         places.append(list(itertools.accumulate(len(level[i]) for i in a.ids)))
         places.append(list(itertools.accumulate(1 if second.is_byte(i) else len(second.id_to_piece(i).replace("▁", " ").encode()) for i in b)))
-        cuts, groups, links = sorted(set(places[0]) & set(places[1])), [], []
-        for start, end in zip([0, *cuts], cuts):
-            group = [[i for i, at in zip(ids, side) if start < at <= end] for ids, side in zip((a.ids, b), places)]
-            groups.append("|".join(",".join(map(str, ids)) for ids in group))
-            links.append((group[0][-1], group[1][-1]))
+        cuts = sorted(set(places[0]) & set(places[1]))
+        groups = [([], []) for _ in cuts]
+        for side, ids in enumerate((a.ids, b)):
+            for i, at in zip(ids, places[side]):
+                groups[bisect_left(cuts, at)][side].append(i)
+        links = [(x[-1], y[-1]) for x, y in groups]
         pairs.update(links)
-        want.append((";".join(groups), links))
+        want.append((";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups), links))
     most = defaultdict(int)
     for (_, b), n in pairs.items():
         most[b] = max(most[b], n)
