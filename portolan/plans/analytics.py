@@ -119,12 +119,14 @@ def approx_heavy_ports(arrivals: DataFrame, min_share: float = 0.01) -> DataFram
 def sample_records(records: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Each stored row kept independently with probability ``fraction``.
 
-    A hash of the row's file and its place there decides, so the same seed
+    A hash of the row's file, with its partition folders, and its place there decides, so the same seed
     gives the same sample however the scan is split, and exact repeats are
     drawn each for itself. ``records`` is a table as read from Parquet.
     """
     steps = 1_000_000
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index", F.lit(seed))
+    # The folders tell files of one name apart; where the table itself lies does not matter.
+    folders = F.regexp_extract("_metadata.file_path", r"((?:/[^/=]+=[^/]*)*)/[^/]*$", 1)
+    place = F.xxhash64(folders, "_metadata.file_name", "_metadata.row_index", F.lit(seed))
     return records.filter(F.pmod(place, F.lit(steps)) < F.lit(round(fraction * steps)))
 
 

@@ -24,6 +24,8 @@ from portolan.plans.demographics import state_population
 from portolan.plans.dashboard import dashboard_cube as build_dashboard
 from portolan.plans.fact import ARRIVAL_KEYS
 from portolan.plans.fact import arrivals_fact as build_fact
+from portolan.plans import history as histories
+from portolan.plans import near_airports, summaries
 from portolan.plans.monthly import update_by_month
 from portolan.plans.warehouse import (
     RawInputs,
@@ -37,8 +39,7 @@ from portolan.session import new_run_folder
 from portolan.sources.codebooks import PORTS, Codebooks, codebook_entries
 from portolan.sources.raw import raw_table_path, read_raw
 from portolan.sources.sas import read_sas_files
-from portolan.sources.snapshots import SnapshotTable
-from portolan.sources.tables import read_csv, read_parquet, write_csv, write_parquet
+from portolan.sources.tables import computed, read_csv, read_parquet, write_csv, write_parquet
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[RawInputs, Codebooks]:
@@ -57,18 +58,20 @@ def _wide(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Codebooks]:
 
 
 def _stored_fact(spark: SparkSession, source_dir: str, label: str,
-                 first_month_only: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Build and store the fact; return the counted arrivals and the fact, both as read back."""
+                 first_month_only: bool = False, checked: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Build and store the fact; return the counted arrivals and the fact as read back.
+
+    If the fact is to be ``checked``, the counts are stored for the checks to read again.
+    """
     raw, books = _inputs(spark, source_dir)
     records = raw.arrival_records
     if first_month_only:
         # On the raw column, so that the scan skips the other months.
         records = records.filter(F.col("i94mon") < F.lit(2.0))
     # The raw records are read once; the fact and its checks start from their counts.
-    counts = quality.source_counts(arrivals.arrivals_table(records, books), ARRIVAL_KEYS)
-    folder = new_run_folder(spark, f"{label}-source")
-    write_parquet(counts, folder)
-    counted = read_parquet(spark, folder, counts.schema)
+    counted = quality.source_counts(arrivals.arrivals_table(records, books), ARRIVAL_KEYS)
+    if checked:
+        counted = computed(counted)
     demo = build_demographics(raw.city_demographics, books)
     ports = build_airports(raw.airport_listing)
     wh = Warehouse(new_run_folder(spark, label))
@@ -115,12 +118,12 @@ def airports_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly fact over all months, stored as Parquet and read back."""
-    return _stored_fact(spark, source_dir, "fact")[1]
+    return _stored_fact(spark, source_dir, "fact", checked=False)[1]
 
 
 def arrivals_fact_first_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly fact over arrivals of month 1 only, stored and read back."""
-    return _stored_fact(spark, source_dir, "fact-first-month", first_month_only=True)[1]
+    return _stored_fact(spark, source_dir, "fact-first-month", first_month_only=True, checked=False)[1]
 
 
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,9 +167,9 @@ def arrivals_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrivals_upsert_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest filed version of every record id, merged into a keyed table."""
-    table = SnapshotTable(new_run_folder(spark, "latest-records"))
-    landing.merge_latest(spark, table, read_raw(spark, source_dir, "arrival_records"))
-    return table.read(spark, schemas.ARRIVAL_RECORDS)
+    folder = new_run_folder(spark, "latest-records")
+    landing.merge_latest(read_raw(spark, source_dir, "arrival_records"), folder)
+    return landing.read_latest(spark, folder)
 
 
 def arrivals_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,6 +310,18 @@ def origin_destination_profile(spark: SparkSession, source_dir: str) -> DataFram
                                                demographics_table(spark, source_dir))
 
 
+def airport_arrivals_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per month, origin and state by the large airport near their port, each counted once."""
+    raw, books = _inputs(spark, source_dir)
+    return near_airports.airport_arrivals_fact(arrivals.arrivals_table(raw.arrival_records, books), books.section(PORTS), raw.airport_listing)
+
+
+def arrivals_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state's monthly arrivals as known at the end of every filing month, from a stored history."""
+    raw, books = _inputs(spark, source_dir)
+    return histories.arrivals_as_known(computed(histories.record_history(raw.arrival_records)), books)
+
+
 # --- answers from the wide arrivals table --------------------------------------------
 
 def visitors_present_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -414,6 +429,13 @@ def approx_distinct_admissions(spark: SparkSession, source_dir: str) -> DataFram
     return analytics.approx_distinct_admissions(_wide(spark, source_dir)[0])
 
 
+def travellers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct admissions and typical ages for every span of months, from stored monthly summaries."""
+    folder = new_run_folder(spark, "month-summaries")
+    summaries.store_summaries(_wide(spark, source_dir)[0], folder)
+    return summaries.travellers_any_period(read_parquet(spark, folder))
+
+
 def approx_age_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile age per origin."""
     return analytics.approx_age_quantiles(_wide(spark, source_dir)[0])

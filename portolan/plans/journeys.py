@@ -9,7 +9,7 @@ from portolan.plans.fact import PROFILE_COLUMNS
 from portolan.sources.tables import sql_over_views
 
 # The town and the state of a port label such as 'SPRINGFIELD, IL   ', parted by its last comma.
-_TOWN_AND_STATE = r"(?s)^(.*),([^,]*)$"
+TOWN_AND_STATE = r"(?s)^(.*),([^,]*)$"
 
 
 def visitors_present_daily(arrivals: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def visitors_present_daily(arrivals: DataFrame) -> DataFrame:
         "state_code", F.explode(F.sequence("day", F.date_sub("until", 1))).alias("day"), "visitors")
 
 
-def _comparable(text: Column) -> Column:
+def comparable(text: Column) -> Column:
     """Text without regard to case and outer white space; blank text is NULL."""
     return F.nullif(F.lower(F.regexp_replace(text, r"^\s+|\s+$", "")), F.lit(""))
 
@@ -45,10 +45,10 @@ def port_airport_match(ports: DataFrame, airports: DataFrame, arrivals: DataFram
     """
     places = ports.select(
         F.col("code").alias("city_code"), F.col("label").alias("city"),
-        _comparable(F.regexp_extract("label", _TOWN_AND_STATE, 1)).alias("__town"),
-        _comparable(F.regexp_extract("label", _TOWN_AND_STATE, 2)).alias("__state"))
+        comparable(F.regexp_extract("label", TOWN_AND_STATE, 1)).alias("__town"),
+        comparable(F.regexp_extract("label", TOWN_AND_STATE, 2)).alias("__state"))
     fields = airports.select(
-        _comparable(F.col("municipality")).alias("__town"), _comparable(F.col("state_code")).alias("__state"),
+        comparable(F.col("municipality")).alias("__town"), comparable(F.col("state_code")).alias("__state"),
         "ident", F.col("name").alias("airport_name"), "type", "x_coordinate", "y_coordinate").distinct()
     counts = arrivals.groupBy("city_code").agg(F.count(F.lit(1)).alias("arrivals"))
     return places.join(fields, ["__town", "__state"], "left").join(counts, "city_code", "left").select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from portolan import schemas
 from portolan.sources.raw import normalise_missing
-from portolan.sources.snapshots import SnapshotTable
+from portolan.sources.by_id import IDS_PER_RANGE, merge_by_id, read_by_id
 from portolan.sources.tables import read_parquet, write_parquet
 
 LANDING_PARTITIONS = ("i94yr", "i94mon")
@@ -49,17 +49,18 @@ def latest_versions(records: DataFrame) -> DataFrame:
             .select(*schemas.ARRIVAL_COLUMNS))
 
 
-def merge_latest(spark: SparkSession, table: SnapshotTable, updates: DataFrame,
-                 label: str | None = None) -> int:
-    """Merge ``updates`` into the keyed table so each id keeps its latest version.
+def merge_latest(updates: DataFrame, path: str, ids_per_range: int = IDS_PER_RANGE) -> None:
+    """Merge ``updates`` into the table at ``path`` so that each id keeps its latest version.
 
     Only the id ranges the updates touch are rewritten. An older version
-    never replaces a newer one, and merging the same rows again changes
-    nothing. Returns the version number written. A merge whose ``label`` was
-    applied before is skipped.
+    never replaces a newer one, and merging the same rows again changes nothing.
     """
-    return table.merge(spark, updates.select(*schemas.ARRIVAL_COLUMNS), latest_versions,
-                       schemas.ARRIVAL_RECORDS, label)
+    merge_by_id(updates.select(*schemas.ARRIVAL_COLUMNS), path, latest_versions, width=ids_per_range)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of every record merged so far."""
+    return read_by_id(spark, path, schemas.ARRIVAL_RECORDS)
 
 
 def _landed_column_sql(field) -> str:

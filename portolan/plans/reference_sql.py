@@ -112,9 +112,7 @@ def reference_sql() -> dict[str, str]:
         "build_warehouse": _fact(wh.BUILD_REPORT_SQL),
         "arrivals_fact_first_month": _fact(fc.FACT_TABLE_SQL, "WHERE month < 2"),
         "check_null_patterns": _fact(q.NULL_PATTERNS_SQL),
-        "check_undercount": _fact(q.SHORT_GROUPS_SQL),
         "check_zero_totals": _fact(q.ZERO_TOTALS_SQL),
-        "quality_report": _fact(q.QUALITY_REPORT_SQL),
         "reconcile_counts": _fact(q.RECONCILE_SQL),
         "arrivals_quarantine": _with(outcomes, ar.QUARANTINE_SQL),
         "stream_arrivals_with_quarantine": _with(outcomes, ar.OUTCOME_TOTALS_SQL),

@@ -13,11 +13,11 @@ def read_text_table(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
     """Every field as text under its header name.
 
     Only an empty field is NULL, so 'NA' stays 'NA', and padding inside or
-    around quoted values is kept.
+    around quoted values is kept. Quoted values may hold line breaks.
     """
     return (spark.read.option("header", "true").option("sep", sep).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("inferSchema", "false").option("mode", "FAILFAST").csv(path))
+            .option("inferSchema", "false").option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 
 
 def select_by_header(text: DataFrame, headers: dict[str, str], schema: T.StructType) -> DataFrame:

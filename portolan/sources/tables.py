@@ -35,7 +35,7 @@ _CSV_READ = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.format("binaryFile").load(path)
         return True
@@ -45,7 +45,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _computed(df: DataFrame) -> DataFrame:
+def computed(df: DataFrame) -> DataFrame:
     """``df`` stored in the shared folder and read back."""
     folder = new_run_folder(df.sparkSession, "computed")
     df.write.parquet(folder)
@@ -61,8 +61,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     """
     if replace not in ("table", "partitions"):
         raise ValueError(f"replace must be 'table' or 'partitions', not {replace!r}")
-    if replace == "table" and _exists(df.sparkSession, path):
-        df = _computed(df)
+    if replace == "table" and exists(df.sparkSession, path):
+        df = computed(df)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
@@ -84,7 +84,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     A listed partition without rows is emptied; all others stay as stored.
     """
     spark = df.sparkSession
-    new = _computed(df)
+    new = computed(df)
     filled = {tuple(r) for r in new.select(*partition_by).distinct().collect()}
     write_parquet(new, path, partition_by, replace="partitions")
     nothing = spark.createDataFrame([], new.drop(*partition_by).schema)
@@ -105,8 +105,8 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Replace a delimited text table with a header row, keeping padding and quotes."""
-    if _exists(df.sparkSession, path):
-        df = _computed(df)
+    if exists(df.sparkSession, path):
+        df = computed(df)
     df.write.mode("overwrite").options(**_CSV_WRITE).option("sep", sep).csv(path)
 
 

@@ -25,7 +25,6 @@ from portolan.plans import arrivals
 from portolan.plans.landing import LANDING_PARTITIONS, merge_latest
 from portolan.sources.codebooks import Codebooks
 from portolan.sources.raw import normalise_missing
-from portolan.sources.snapshots import SnapshotTable
 from portolan.sources.tables import read_parquet, write_parquet
 
 BATCH_COLUMN = "load_batch"
@@ -125,16 +124,15 @@ def read_stream_arrivals(spark: SparkSession, arrivals_path: str) -> DataFrame:
     return read_parquet(spark, arrivals_path, schemas.ARRIVALS)
 
 
-def upsert_stream(stream: DataFrame, table: SnapshotTable, checkpoint: str,
+def upsert_stream(stream: DataFrame, table: str, checkpoint: str,
                   once: bool = True) -> StreamingQuery:
     """Merge each batch into a table keyed by ``cicid``, keeping the latest filing.
 
-    The table may hold rows already. Each merge is labelled with its stream
-    and batch, so a replayed batch is recognised and changes nothing.
+    The table may hold rows already. A replayed batch changes nothing.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, table, batch, _batch_label(checkpoint, batch_id))
+        merge_latest(batch, table)
 
     writer = stream.writeStream.foreachBatch(store)
     return _start(writer, checkpoint, once).start()

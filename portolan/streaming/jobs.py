@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portolan import schemas
+from portolan.plans.landing import read_latest
 from portolan.session import new_run_folder
 from portolan.sources.codebooks import Codebooks
 from portolan.sources.raw import read_raw
-from portolan.sources.snapshots import SnapshotTable
 from portolan.sources.tables import read_parquet
 from portolan.streaming import arrivals as streams
 
@@ -64,11 +64,10 @@ def stream_arrivals_with_quarantine(spark: SparkSession, source_dir: str) -> Dat
 def stream_upsert_restated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream records as upserts keyed by record id, latest filing wins."""
     root = new_run_folder(spark, "stream-upsert")
-    table = SnapshotTable(f"{root}/table")
     query = streams.upsert_stream(streams.arrival_stream(spark, arrivals_source(source_dir)),
-                                  table, f"{root}/checkpoint")
+                                  f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
-    return table.read(spark, schemas.ARRIVAL_RECORDS)
+    return read_latest(spark, f"{root}/table")
 
 
 def stream_daily_arrivals_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:

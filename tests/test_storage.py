@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 from dataclasses import replace
 
 import pytest
@@ -21,7 +24,6 @@ from portolan.plans.warehouse import (
 )
 from portolan.sources.codebooks import Codebooks, read_codebook_json
 from portolan.sources.delimited import read_airports_delivery, read_demographics_delivery
-from portolan.sources.snapshots import SnapshotTable
 from portolan.sources.tables import read_csv, write_csv, write_parquet
 from tests import fixtures as fx
 
@@ -90,26 +92,17 @@ def test_latest_versions_in_any_slice_order(spark, scratch):
     expected = {(r.cicid, r.i94addr) for r in landing.latest_versions(records).collect()}
     assert expected == {(1.0, "BB"), (2.0, "AA")}
     for order in ([3.0, 2.0, 1.0], [1.0, 3.0, 2.0]):
-        table = SnapshotTable(f"{scratch}/t{int(order[0])}")
+        table = f"{scratch}/t{int(order[0])}"
+        landing.merge_latest(records.limit(0), table)
+        assert landing.read_latest(spark, table).count() == 0
         for month in order:
-            landing.merge_latest(spark, table, records.filter(F.col("i94mon") == month))
-        landing.merge_latest(spark, table, records)
-        got = table.read(spark, schemas.ARRIVAL_RECORDS)
+            landing.merge_latest(records.filter(F.col("i94mon") == month), table)
+        landing.merge_latest(records, table)
+        got = landing.read_latest(spark, table)
         assert {(r.cicid, r.i94addr) for r in got.collect()} == expected
         assert got.count() == 2
 
 
-def test_replayed_merge_changes_nothing(spark, scratch):
-    records = _versions(spark)
-    table = SnapshotTable(scratch)
-    landing.merge_latest(spark, table, records.filter(F.col("i94mon") == 1.0), "first")
-    versions = [landing.merge_latest(spark, table, records.filter(F.col("i94mon") == 3.0), "second") for _ in range(2)]
-    assert versions == [1, 1] and table.current_version(spark) == 1
-    assert {(r.cicid, r.i94addr) for r in table.read(spark, schemas.ARRIVAL_RECORDS).collect()} == {(1.0, "BB")}
-    copy = table.copy_to(spark, f"{scratch}-copy", schemas.ARRIVAL_RECORDS)
-    assert _rows(copy.read(spark, schemas.ARRIVAL_RECORDS)) == _rows(table.read(spark, schemas.ARRIVAL_RECORDS))
-
-
 def test_failed_rebuild_keeps_the_old_table(spark, scratch):
     good = spark.createDataFrame([(2016, 1, "x\ny")], "year int, month int, name string")
     bad = good.withColumn("name", F.raise_error(F.lit("no label")).cast("string"))
@@ -198,15 +191,15 @@ def test_merge_rewrites_only_touched_id_ranges(spark, scratch):
     records = fx.arrival_records_full(spark, [
         {"cicid": float(i), "i94yr": 2016.0, "i94mon": 1.0, "dtadfile": "20160101", "i94addr": "AA"}
         for i in range(1, 31)])
-    table = SnapshotTable(scratch, bucket_width=10)
-    landing.merge_latest(spark, table, records)
+    landing.merge_latest(records, scratch, ids_per_range=10)
+    before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch}/*/*.parquet")}
     restated = fx.arrival_records_full(spark, [
         {"cicid": 25.0, "i94yr": 2016.0, "i94mon": 2.0, "dtadfile": "20160201", "i94addr": "BB"},
         {"cicid": 26.0, "i94yr": 2016.0, "i94mon": 1.0, "dtadfile": "20151231", "i94addr": "CC"}])
-    version = landing.merge_latest(spark, table, restated)
-    rewritten = spark.read.parquet(f"{scratch}/v={version}").select("bucket").distinct().collect()
-    assert [r.bucket for r in rewritten] == [2]
-    got = {r.cicid: r.i94addr for r in table.read(spark, schemas.ARRIVAL_RECORDS).collect()}
+    landing.merge_latest(restated, scratch, ids_per_range=10)
+    after = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{scratch}/*/*.parquet")}
+    assert {os.path.basename(os.path.dirname(f)) for f, _ in before.items() ^ after.items()} == {"id_range=2"}
+    got = {r.cicid: r.i94addr for r in landing.read_latest(spark, scratch).collect()}
     assert len(got) == 30 and got[25.0] == "BB" and got[26.0] == "AA" and got[1.0] == "AA"
 
 

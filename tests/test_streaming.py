@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from portolan import schemas
 from portolan.plans.analytics import daily_arrivals, monthly_arrivals_by_state
 from portolan.plans.arrivals import arrivals_table, arrivals_wide, drop_reasons
-from portolan.plans.landing import latest_versions, merge_latest
+from portolan.plans.landing import latest_versions, merge_latest, read_latest
 from portolan.sources.codebooks import Codebooks
 from portolan.sources.raw import normalise_missing, read_raw
-from portolan.sources.snapshots import SnapshotTable
 from portolan.sources.tables import read_parquet
 from portolan.streaming import arrivals as streams
 
@@ -83,11 +82,11 @@ def test_quarantine_stream_totals_and_tables(spark, small_dir, scratch):
 def test_upsert_stream_keeps_latest(spark, small_dir, scratch):
     incoming = f"{scratch}/incoming"
     _deliveries(spark, small_dir, incoming, [12, 1, 6])
-    table = SnapshotTable(f"{scratch}/table")
+    table = f"{scratch}/table"
     stream = streams.arrival_stream(spark, f"{incoming}/*", 1)
     streams.upsert_stream(stream, table, f"{scratch}/ck").awaitTermination()
     raw = read_raw(spark, small_dir, "arrival_records").filter(F.col("i94mon").isin(1.0, 6.0, 12.0))
-    got = table.read(spark, schemas.ARRIVAL_RECORDS)
+    got = read_latest(spark, table)
     expected = latest_versions(raw)
     assert got.count() == expected.count() == raw.select("cicid").distinct().count()
     key = ["cicid", "dtadfile"]
@@ -99,11 +98,11 @@ def test_streams_add_to_tables_that_hold_rows(spark, small_dir, scratch):
     raw = read_raw(spark, small_dir, "arrival_records")
     _deliveries(spark, small_dir, f"{scratch}/a", [1])
     _deliveries(spark, small_dir, f"{scratch}/b", [2])
-    table = SnapshotTable(f"{scratch}/table")
-    merge_latest(spark, table, raw.filter(F.col("i94mon") == 1.0))
+    table = f"{scratch}/table"
+    merge_latest(raw.filter(F.col("i94mon") == 1.0), table)
     streams.upsert_stream(streams.arrival_stream(spark, f"{scratch}/b/*"), table, f"{scratch}/ck").awaitTermination()
     both = raw.filter(F.col("i94mon") <= 2.0)
-    assert table.read(spark, schemas.ARRIVAL_RECORDS).count() == both.select("cicid").distinct().count()
+    assert read_latest(spark, table).count() == both.select("cicid").distinct().count()
     for name in ("a", "b"):
         paths = [f"{scratch}/{n}" for n in ("arrivals", "quarantine", "totals", f"ck-{name}")]
         streams.quarantine_stream(streams.arrival_stream(spark, f"{scratch}/{name}/*"), books, *paths).awaitTermination()
