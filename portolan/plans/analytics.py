@@ -180,7 +180,7 @@ def _departed_in_order(wide: DataFrame) -> DataFrame:
                        & (F.col("departure_date") >= F.col("arrival_date")))
 
 
-def _with_visa_label(wide: DataFrame, books: Codebooks) -> DataFrame:
+def with_visa_label(wide: DataFrame, books: Codebooks) -> DataFrame:
     """Replace the visa code by its label; a missing or unlisted code gives NULL."""
     coded = wide.withColumnRenamed("visa_category", "__visa_code")
     return decode(coded, F.col("__visa_code").cast("string"), books.section(VISA_CATEGORIES),
@@ -192,7 +192,7 @@ def stay_length_distribution(wide: DataFrame) -> DataFrame:
 
 
 def average_stay_by_visa_category(wide: DataFrame, books: Codebooks) -> DataFrame:
-    labelled = _with_visa_label(_departed_in_order(wide), books)
+    labelled = with_visa_label(_departed_in_order(wide), books)
     return labelled.groupBy("visa_category").agg(
         F.count(F.lit(1)).alias("travellers"),
         F.avg(_stay_days()).alias("average_stay_days"))
@@ -217,25 +217,25 @@ def _overstays(wide: DataFrame, key: str) -> DataFrame:
     ).withColumn("overstay_pct", F.lit(100.0) * F.col("overstays") / F.col("departed"))
 
 
-def _age_band() -> Column:
+def age_band() -> Column:
     return (F.floor(F.col("age") / 10) * 10).try_cast("int").alias("age_band")
 
 
 def age_band_distribution(wide: DataFrame) -> DataFrame:
-    return wide.groupBy(_age_band()).agg(F.count(F.lit(1)).alias("arrivals"))
+    return wide.groupBy(age_band()).agg(F.count(F.lit(1)).alias("arrivals"))
 
 
 def age_gender_pyramid(wide: DataFrame) -> DataFrame:
     """Male, female and other arrivals per ten-year age band (NULL age is one band)."""
     male = F.count_if(F.col("gender") == F.lit("M"))
     female = F.count_if(F.col("gender") == F.lit("F"))
-    return wide.groupBy(_age_band()).agg(
+    return wide.groupBy(age_band()).agg(
         male.alias("male"), female.alias("female"),
         (F.count(F.lit(1)) - male - female).alias("other"))
 
 
 def gender_by_visa_category(wide: DataFrame, books: Codebooks) -> DataFrame:
-    labelled = _with_visa_label(wide, books)
+    labelled = with_visa_label(wide, books)
     male = F.count_if(F.col("gender") == F.lit("M"))
     female = F.count_if(F.col("gender") == F.lit("F"))
     return labelled.groupBy("visa_category").agg(
@@ -266,7 +266,7 @@ def visa_type_distribution(wide: DataFrame) -> DataFrame:
 
 
 def visa_category_distribution(wide: DataFrame, books: Codebooks) -> DataFrame:
-    return count_with_share(_with_visa_label(wide, books), ["visa_category"])
+    return count_with_share(with_visa_label(wide, books), ["visa_category"])
 
 
 def travel_mode_decoded(wide: DataFrame, books: Codebooks) -> DataFrame:

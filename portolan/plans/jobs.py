@@ -25,7 +25,8 @@ from portolan.plans.dashboard import dashboard_cube as build_dashboard
 from portolan.plans.fact import ARRIVAL_KEYS
 from portolan.plans.fact import arrivals_fact as build_fact
 from portolan.plans import history as histories
-from portolan.plans import near_airports, summaries
+from portolan.plans import estimates, near_airports, summaries
+from portolan.operators.similar import similar_names_of_sources
 from portolan.plans.monthly import update_by_month
 from portolan.plans.warehouse import (
     RawInputs,
@@ -316,6 +317,25 @@ def airport_arrivals_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_airports.airport_arrivals_fact(arrivals.arrivals_table(raw.arrival_records, books), books.section(PORTS), raw.airport_listing)
 
 
+def flow_hubs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ports and states on which the travel of all countries converges."""
+    flows = _arrivals(spark, source_dir).groupBy("origin_country", "city_code", "state_code").agg(F.count(F.lit(1)).alias("arrivals"))
+    return estimates.flow_hubs(computed(flows))
+
+
+def missing_state_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A likely destination state for every record with a listed port and a country."""
+    raw, books = _inputs(spark, source_dir)
+    return estimates.missing_state_estimate(raw.arrival_records, books)
+
+
+def similar_town_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Towns that ports, airports and city statistics may spell differently."""
+    raw, books = _inputs(spark, source_dir)
+    town = F.regexp_extract("label", journeys.TOWN_AND_STATE, 1).alias("town")
+    return similar_names_of_sources({"port": books.section(PORTS).select(town), "airport": raw.airport_listing.select("municipality"), "city": raw.city_demographics.select("city")})
+
+
 def arrivals_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each state's monthly arrivals as known at the end of every filing month, from a stored history."""
     raw, books = _inputs(spark, source_dir)
@@ -429,6 +449,21 @@ def approx_distinct_admissions(spark: SparkSession, source_dir: str) -> DataFram
     return analytics.approx_distinct_admissions(_wide(spark, source_dir)[0])
 
 
+def stay_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of travellers per visa category still in the country after each length of stay."""
+    return estimates.stay_survival(*_wide(spark, source_dir))
+
+
+def gender_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Travellers per gender, visa category and age band, incomplete records shared out."""
+    return estimates.gender_estimate(_wide(spark, source_dir)[0])
+
+
+def origin_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average age and shares of women and business travellers per country, with margins of error."""
+    return estimates.origin_margins(_wide(spark, source_dir)[0])
+
+
 def travellers_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct admissions and typical ages for every span of months, from stored monthly summaries."""
     folder = new_run_folder(spark, "month-summaries")

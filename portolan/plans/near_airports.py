@@ -71,9 +71,9 @@ def airport_arrivals_fact(arrivals: DataFrame, ports: DataFrame, airport_listing
     ``ports`` has ``code`` and ``label``. Arrivals at ports that cannot be located are
     listed by port instead, so the numbers add up to all arrivals.
     """
-    airports = usable_airports(airport_listing)
+    airports = computed(usable_airports(airport_listing))
     large = airports.filter(F.col("type") == F.lit(LARGE_AIRPORT)).select("ident", F.col("name").alias("airport_name"), F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"))
-    hubs = nearest(port_positions(ports, airports), large).join(large.select("ident", "airport_name"), "ident")
+    hubs = nearest(computed(port_positions(ports, airports)), large).join(large.select("ident", "airport_name"), "ident")
     keys = ["year", "month", "origin_country", "state_code"]
     # Counted by port first, so that few rows meet the airports.
     counts = arrivals.groupBy(*keys, "city_code").agg(F.count(F.lit(1)).alias("arrivals"))
