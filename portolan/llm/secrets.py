@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.expressions import let
+from portolan.llm.expressions import let, running
 
 #: Kinds of secrets in the order in which spans at one place are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -43,6 +43,9 @@ _ENCODINGS = (
     ("", 64.0, 3.2, 0.645, 0.33),
 )
 
+#: Beyond any place in a text, and the characters of the pieces that long texts are cut into.
+_FAR, _PIECE = 2**31 - 1, 4096
+
 _SPAN = "struct<kind:int,start:int,end:int>"
 
 
@@ -53,12 +56,12 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
     lengths = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size"), match.alias("value")))
     empty = F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>")
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + x["size"]).alias("end"), x["value"].alias("value"))
-        return F.when(x["size"].isNull(), done).otherwise(F.struct((start + x["size"]).alias("at"), F.concat(done["found"], F.array(span)).alias("found")))
+    def placed(x: Column, at: Column) -> Column:
+        start = at + x["gap"]
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + x["size"]).alias("end"), x["value"].alias("value"))
 
-    found = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), empty.alias("found")), add)["found"]
+    found = let(F.filter(lengths, lambda x: x["size"].isNotNull()), lambda all_: F.zip_with(
+        all_, running(F.transform(all_, lambda x: x["gap"] + x["size"]), 0, lambda a, b: a + b), placed))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
@@ -94,16 +97,18 @@ def _unlikely_as_text(value: Column) -> Column:
 
 def _discoveries(strings: Column) -> Column:
     """Strings that stay below the false-discovery limit, with chances divided by relative length."""
-    mean = F.aggregate(strings, F.lit(0.0), lambda s, x: s + x["end"] - x["start"]) / F.size(strings)
-    weighed = let(mean, lambda m: F.transform(strings, lambda x: F.struct(
-        (_unlikely_as_text(x["value"]) * m / (x["end"] - x["start"])).alias("chance"), x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))))
+    def weighed(all_: Column) -> Column:
+        mean = F.aggregate(all_, F.lit(0.0), lambda s, x: s + x["end"] - x["start"]) / F.size(all_)
+        return let(mean, lambda m: F.transform(all_, lambda x: F.struct(
+            (_unlikely_as_text(x["value"]) * m / (x["end"] - x["start"])).alias("chance"), x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))))
 
     def below(w: Column) -> Column:
         chances = F.array_sort(F.transform(w, lambda x: x["chance"]))
         limit = F.array_max(F.filter(F.transform(chances, lambda p, i: F.when(p <= FALSE_FINDS * (i + 1) / F.size(w), p)), lambda p: p.isNotNull()))
         return let(limit, lambda most: F.filter(w, lambda x: x["chance"] <= most))
 
-    return F.when(F.size(strings) > 0, F.transform(let(weighed, below), lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))))
+    plain = lambda found: F.transform(found, lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    return let(strings, lambda all_: F.when(F.size(all_) > 0, plain(let(weighed(all_), below))))
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets") -> DataFrame:
@@ -121,14 +126,19 @@ def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secret
     values = F.regexp_extract_all(text, F.lit(_ASSIGN), F.lit(2))
     long_enough = let(values, lambda v: F.filter(_spans(text, _ASSIGN, 0), lambda x, i: F.length(F.get(v, i)) >= 8))
     assigned = F.when(text.rlike(_ASSIGN), plain(long_enough)).otherwise(F.array().cast(f"array<{_SPAN}>"))
-    base = F.array_sort(F.concat(assigned, plain(_spans(text, _ACCESS, 1)), plain(_spans(text, _HEX, 2))), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]))
     random = F.coalesce(_discoveries(_spans(text, _STRING, 3)), F.array().cast(f"array<{_SPAN}>"))
 
-    def joined(b: Column) -> Column:
-        new = F.filter(random, lambda r: ~F.exists(b, lambda x: (x["start"] < r["end"]) & (r["start"] < x["end"])))
-        return F.array_sort(F.concat(b, new), lambda a, c: F.when(a["start"] != c["start"], a["start"] - c["start"]).otherwise(a["kind"] - c["kind"]))
+    def apart(spans: Column) -> Column:
+        """Without random strings that share characters with a span of another kind before or after them."""
+        known = lambda name, other: F.transform(spans, lambda x: F.when(x["kind"] < 3, x[name]).otherwise(other))
+        ended = running(known("end", 0), 0, F.greatest)
+        begins = F.reverse(running(F.reverse(known("start", _FAR)), _FAR, F.least))
+        free = F.zip_with(spans, F.zip_with(ended, begins, lambda a, b: F.struct(a.alias("ended"), b.alias("begins"))), lambda x, near: F.when(
+            (x["kind"] < 3) | (near["ended"] <= x["start"]) & (near["begins"] >= x["end"]), x))
+        return F.filter(free, lambda x: x.isNotNull())
 
-    return docs.withColumn(out_col, let(base, joined))
+    in_order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"])
+    return docs.withColumn(out_col, let(F.array_sort(F.concat(assigned, plain(_spans(text, _ACCESS, 1)), plain(_spans(text, _HEX, 2)), random), in_order), apart))
 
 
 def describe(spans: Column) -> Column:
@@ -139,12 +149,17 @@ def describe(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """``text`` with each stretch covered by spans replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    # Reaching a place in a text means walking there, so the text is cut into pieces first.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+
+    def clean(pieces: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / _PIECE).cast("int")
+            near = F.slice(pieces, first + 1, F.floor(end / _PIECE).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * _PIECE + 1, end - start)
 
-    def cut(done: Column, x: Column) -> Column:
-        before = F.concat(done["out"], F.substring(text, done["at"] + 1, x["start"] - done["at"]), F.lit(mark))
-        longer = F.struct(F.greatest(done["at"], x["end"]).alias("at"), done["out"].alias("out"))
-        return F.when(x["start"] < done["at"], longer).otherwise(F.struct(x["end"].alias("at"), before.alias("out")))
+        ended = running(F.transform(spans, lambda x: x["end"]), 0, F.greatest)
+        parts = F.zip_with(spans, ended, lambda x, at: F.when(x["start"] < at, F.lit("")).otherwise(F.concat(between(at, x["start"]), F.lit(mark))))
+        return F.concat(F.array_join(parts, ""), between(F.array_max(F.transform(spans, lambda x: x["end"])), F.length(text)))
 
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(pieces, clean)).otherwise(text)
