@@ -28,8 +28,8 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def with_row(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` with a unique long ``row`` that gives the document order; a column of that name is replaced.
+def with_row(docs: DataFrame, id_col: str, text_col: str, name: str = "row") -> DataFrame:
+    """``docs`` with a unique long column ``name`` that gives the document order; a column of that name is replaced.
 
     Ids that are unique and not null are the row numbers themselves. Otherwise
     the documents are sorted once by id (null last) and text, numbered and
@@ -37,9 +37,9 @@ def with_row(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
     whole = dict(docs.dtypes)[id_col] in ("bigint", "int", "smallint", "tinyint")
     if whole and docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
-        return docs.where(F.col(id_col).isNotNull()).withColumn("row", F.col(id_col).cast("long"))
+        return docs.where(F.col(id_col).isNotNull()).withColumn(name, F.col(id_col).cast("long"))
     ordered = docs.orderBy(F.col(id_col).asc_nulls_last(), F.col(text_col).asc_nulls_first())
-    return stored(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    return stored(ordered.withColumn(name, F.monotonically_increasing_id()), "numbered")
 
 
 def numbered(docs: DataFrame, id_col: str, text_col: str, **more: str) -> DataFrame:
