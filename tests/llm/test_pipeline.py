@@ -64,7 +64,7 @@ def test_mix_replaces_an_earlier_one(spark, tables):
     docs = _docs(spark, [prose(i, 10) for i in range(30)] + [None, ""])
     out = pipeline.mix_to_weights(spark, docs, tables)
     assert set(out.columns) == set(docs.columns) and {30, 31} <= set(_kept(out)) <= set(range(32))
-    assert out.agg(F.sum(F.col("copies") * 10)).first()[0] == pytest.approx(450, abs=20)
+    assert out.where("n_chars > 0").agg(F.sum(F.col("copies") * 10)).first()[0] == pytest.approx(450, abs=20)
     again = pipeline.mix_to_weights(spark, out, tables)
     assert again.columns.count("copies") == 1 and again.count() > 0
 
