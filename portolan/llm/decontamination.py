@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portolan.llm.rows import add_column, as_bytes, stored
-from portolan.llm.wu_manber import PatternSet, Words
+from portolan.llm.wu_manber import PatternSet
 
 #: Bytes of benchmark text that one task searches for; a larger benchmark is split.
 BLOCK_BYTES = 16 << 20
@@ -23,40 +23,42 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
-def windows(words: list[bytes], window: int) -> set[Words]:
-    """All runs of ``window`` words; fewer words make one run."""
-    return {tuple(words[i:i + window]) for i in range(max(1, len(words) - window + 1))} if words else set()
-
-
 class _Benchmark:
-    """Pattern sets by length and the items that hold each pattern."""
-
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
-        self.items: dict[Words, list[str]] = {}
-        for item, text in items:
-            for pattern in windows(split_words(text), window):
-                self.items.setdefault(pattern, []).append(item)
-        by_length: dict[int, set[Words]] = {}
-        for pattern in self.items:
-            by_length.setdefault(len(pattern), set()).add(pattern)
-        self.sets = [PatternSet(patterns, length) for length, patterns in by_length.items()]
+    """The words of all items as numbers, and pattern sets by length."""
+
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
+        self.numbers: dict[bytes, int] = {}
+        self.names = [name for name, _ in items]
+        texts = [np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in split_words(text)], np.int32) for _, text in items]
+        sizes = np.array([len(x) for x in texts], np.int64)
+        self.ends = np.cumsum(sizes)
+        words = np.concatenate(texts) if texts else np.zeros(0, np.int32)
+        lengths = np.minimum(sizes, window)
+        # A window starts at each word that has enough words after it in its item.
+        left = np.repeat(self.ends, sizes) - np.arange(len(words))
+        of_word = np.repeat(lengths, sizes)
+        self.sets = [PatternSet(words, np.flatnonzero((of_word == n) & (left >= n)), int(n)) for n in np.unique(lengths[lengths > 0])]
 
     def search(self, text: bytes) -> tuple[int, list[int], list[str]]:
         """Number of words, places of the words hit, and items found."""
-        words = split_words(text)
+        known = self.numbers.get
+        words = np.array([known(w, 0) for w in split_words(text)], np.int32)
         hit = np.zeros(len(words), bool)
-        items: set[str] = set()
+        items: set[int] = set()
         for patterns in self.sets:
-            for start, pattern in patterns.find(words):
-                hit[start:start + patterns.length] = True
-                items.update(self.items[pattern])
-        return len(words), np.flatnonzero(hit).tolist(), sorted(items)
+            starts, groups = patterns.find(words)
+            for i in range(patterns.length if len(starts) else 0):
+                hit[starts + i] = True
+            for group in np.unique(groups).tolist():
+                places = patterns.places[patterns.bounds[group]:patterns.bounds[group + 1]]
+                items.update(np.searchsorted(self.ends, places, "right").tolist())
+        return len(words), np.flatnonzero(hit).tolist(), sorted({self.names[i] for i in items} - {None})
 
 
 _KIND = "struct<n_words:bigint,hits:array<int>,items:array<string>>"
 
 
-def _scan(items: list[tuple[str, bytes]], window: int, text_col: str, out_col: str, again: bool):
+def _scan(items: list[tuple[str | None, bytes]], window: int, text_col: str, out_col: str, again: bool):
     """Search each batch, and add to what an earlier block found if there was one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
         benchmark = _Benchmark(items, window)
@@ -82,13 +84,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     shorter one. Adds ``out_col`` (replacing a column of that name) with
     ``n_words``, ``hits`` (places of the words hit, in order) and ``items`` (ids
     of the items found, as sorted text); rows and other columns stay as they
-    are. A null or empty text has no words; an item without words or id is
-    never found.
+    are. A null or empty text has no words; an item without words is never
+    found. The words of an item without id are marked, but nothing is listed.
 
     The benchmark goes to the tasks in blocks of about ``BLOCK_BYTES``. If it
     has several, the documents are searched once per block and stored between.
     """
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(F.col(item_text_col).cast("string"), F.lit("")).alias("text")).where("item IS NOT NULL")
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(F.col(item_text_col).cast("string"), F.lit("")).alias("text"))
     blocks = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) or 1
     found = docs
     for block in range(blocks):

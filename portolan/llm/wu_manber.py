@@ -2,46 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import numpy as np
 
-Words = tuple[bytes, ...]
+from portolan.llm.hashing import MULTIPLIER, mix
+
+#: Bits of a block's hash in the shift table.
+_BLOCK_BITS = 24
+_SPREAD = np.uint64(MULTIPLIER)
 
 
 class PatternSet:
     """Patterns of ``length`` words each, found by the Wu-Manber method.
 
-    A block is the last two words of the place under test (one, for patterns of
-    one word). ``shift`` tells how far a block lets the search move on; blocks
-    that end a pattern lead to the bucket of patterns to compare with.
+    ``words`` holds a number from 1 up for each word of a collection, and a
+    pattern starts at each of ``starts``. A block is the last two words of the
+    place under test (one, for patterns of one word). The shift table tells by
+    the block's hash how far the search can move on; blocks that may end a
+    pattern lead to the patterns of that hash, whose words are then compared.
+
+    Equal patterns form a group: group ``i`` starts at the places
+    ``places[bounds[i]:bounds[i + 1]]``.
     """
 
-    def __init__(self, patterns: set[Words], length: int):
-        self.length = length
-        self.block = min(2, length)
-        self.most = length - self.block + 1
-        self.shift: dict[Words, int] = {}
-        self.buckets: dict[Words, list[Words]] = {}
-        for pattern in patterns:
-            for end in range(self.block, length + 1):
-                block = pattern[end - self.block:end]
-                self.shift[block] = min(self.shift.get(block, self.most), length - end)
-            self.buckets.setdefault(pattern[-self.block:], []).append(pattern)
-        self.buckets = {k: set(v) if len(v) > 8 else v for k, v in self.buckets.items()}
-
-    def find(self, words: Sequence[bytes]) -> list[tuple[int, Words]]:
-        """Start and pattern of every occurrence, overlapping ones too."""
-        found, length, most, shift = [], self.length, self.most, self.shift.get
-        end, size = length, len(words)
-        if self.block == 1:
-            return [(i, (w,)) for i, w in enumerate(words) if (w,) in self.shift]
-        while end <= size:
-            block = (words[end - 2], words[end - 1])
-            step = shift(block, most)
-            if step:
-                end += step
-                continue
-            under = tuple(words[end - length:end])
-            if under in self.buckets[block]:
-                found.append((end - length, under))
-            end += 1
-        return found
+    def __init__(self, words: np.ndarray, starts: np.ndarray, length: int):
+        self.words, self.length, self.block = words, length, min(2, length)
+        ends = length - self.block
+        blocks = self._blocks(words)
+        self._shift = np.full(1 << _BLOCK_BITS, min(ends + 1, 255), np.uint8)
+        for place in range(max(0, ends - 254), ends + 1):
+            self._shift[blocks[starts + place]] = ends - place
+        keys = self._keys(words, blocks, starts)
+        order = np.argsort(keys, kind="stable")
+        keys, self.places = keys[order], starts[order]
+        heads = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | ~self._equal(words, self.places[1:], self.places[:-1]))))
+        self._group_keys, self.bounds = keys[heads], np.append(heads, len(keys))
+
+    def _blocks(self, words: np.ndarray) -> np.ndarray:
+        """The hash of the block that starts at each word."""
+        blocks = words.astype(np.uint64) * _SPREAD
+        if self.block == 2:
+            blocks = (blocks[:-1] ^ words[1:].astype(np.uint64)) * _SPREAD
+        return blocks >> np.uint64(64 - _BLOCK_BITS)
+
+    def _keys(self, words: np.ndarray, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """For the pattern that may start at each of ``starts``: the hash of its last block, then that of all its words."""
+        whole = np.zeros(len(starts), np.uint64)
+        for i in range(self.length):
+            whole = (whole ^ words[starts + i].astype(np.uint64)) * _SPREAD
+        return (blocks[starts + self.length - self.block] << np.uint64(64 - _BLOCK_BITS)) | (mix(whole) >> np.uint64(_BLOCK_BITS))
+
+    def _equal(self, words: np.ndarray, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+        same = np.ones(len(at), bool)
+        for i in range(self.length):
+            same &= words[at + i] == self.words[places + i]
+        return same
+
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and group of every occurrence in a text, overlapping ones too; words of no pattern are 0."""
+        nothing = np.zeros(0, np.int64)
+        if len(words) < self.length:
+            return nothing, nothing
+        blocks = self._blocks(words)
+        steps, place, tested = self._shift[blocks].tobytes(), self.length - self.block, []
+        while place < len(steps):
+            if steps[place]:
+                place += steps[place]
+            else:
+                tested.append(place)
+                place += 1
+        if not tested:
+            return nothing, nothing
+        starts = np.array(tested) - (self.length - self.block)
+        keys = self._keys(words, blocks, starts)
+        group, last = (np.searchsorted(self._group_keys, keys, side) for side in ("left", "right"))
+        found = []
+        while len(starts := starts[(open_ := group < last)]):
+            group, last = group[open_], last[open_]
+            same = self._equal(words, starts, self.places[self.bounds[group]])
+            found.append((starts[same], group[same]))
+            # Different patterns of one hash stand side by side.
+            starts, group, last = starts[~same], group[~same] + 1, last[~same]
+        return tuple(np.concatenate(x) for x in zip(*found)) if found else (nothing, nothing)
