@@ -6,14 +6,17 @@ under an anchor: the least hash among the short token runs inside it. Equal
 windows have equal anchors, and neighbouring windows mostly share one, so a
 stretch of windows travels as one small record.
 
-1. Each task files its stretches and settles those that repeat within one
-   batch, so a large group of copies leaves a record per batch, not per copy.
-2. Records meet by anchor. A stretch whose whole text came earlier is settled.
-3. Where one anchor has different stretches, they may still share windows.
-   Their tokens are fetched, spread over shards of bounded size, and an index
-   of each shard (the ``search`` argument) tells which windows came earlier.
-   Anchors with more than ``CROWD`` records are filed again window by window,
-   which needs no group to be held together.
+Equal hashes only bring stretches together. What counts as repeated is always
+decided by an index of the tokens themselves (the ``search`` argument), over
+shards of bounded size:
+
+1. Each task files its stretches. Those that repeat within one batch are
+   searched at once, so a large group of copies leaves a record per batch.
+2. Records meet by anchor. Stretches of equal hash go to the shard of the first
+   of them; a large group is split, and each part gets the first one too.
+3. Where one anchor has different stretches, they may still share windows, and
+   the first of each kind go to one shard. If there are too many, their windows
+   are filed again one by one, and those of equal hash meet as in step 2.
 """
 
 from __future__ import annotations
@@ -31,8 +34,10 @@ from portolan.llm.rows import as_bytes, stored
 
 #: Windows handled at once, so that a very long text needs no more memory.
 CHUNK = 1 << 18
-#: Records of one anchor that a shard takes together.
+#: Different stretches of one anchor that a shard takes together.
 CROWD = 8_000
+#: Copies that a shard takes together, and windows of their first text.
+COPIES, SPAN = 256, 4096
 #: Tokens in a shard, on average.
 SHARD_TOKENS = 400_000
 
@@ -55,6 +60,9 @@ class Tokens:
     gram: int
 
 
+#: Tokens of a text from a place on.
+Part = tuple[int, np.ndarray]
+
 #: Given a shard's token sequences in document order and the window length, tell for
 #: each window, sequence after sequence, whether it came earlier.
 Search = Callable[[list[np.ndarray], int], np.ndarray]
@@ -76,77 +84,141 @@ def _stretches(codes: np.ndarray, tokens: Tokens) -> Iterator[tuple[np.ndarray,
         yield grams[least[starts] & places], hashes.of(starts, starts + counts + tokens.window - 1), starts + low, counts
 
 
-def _filed(rows: np.ndarray, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """Records of one batch; those that repeat in it are marked seen and spread evenly."""
-    anchor, segment, start, count = (np.concatenate(x) for x in zip(*parts))
+def _repeats_in_batch(segment: np.ndarray, rows: np.ndarray, start: np.ndarray, count: np.ndarray, part: np.ndarray,
+                      parts: list[Part], tokens: Tokens, search: Search) -> np.ndarray:
+    """Which stretches an index finds earlier in the batch over their whole length; the first of each kind is left out."""
+    seen = np.zeros(len(segment), bool)
     order = np.lexsort((start, rows, segment))
-    seen = np.zeros(len(order), bool)
-    seen[order[1:]] = segment[order[1:]] == segment[order[:-1]]
-    alone = mix(segment + mix(rows.astype(np.uint64) + mix(start.astype(np.uint64))))
+    heads = np.flatnonzero(np.concatenate(([True], segment[order[1:]] != segment[order[:-1]])))
+    sizes = np.diff(np.append(heads, len(order)))
+    heads, sizes = heads[sizes > 1], sizes[sizes > 1]
+    if not len(heads):
+        return seen
+    within = lambda counts: np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    groups = -(-sizes // COPIES)
+    # Each group of copies, and the first one once more for each further group.
+    nth = within(sizes)
+    item = np.concatenate((order[np.repeat(heads, sizes) + nth], order[np.repeat(heads, groups - 1)]))
+    first = order[np.concatenate((np.repeat(heads, sizes), np.repeat(heads, groups - 1)))]
+    group = np.concatenate((nth // COPIES, within(groups - 1) + 1)).astype(np.uint64)
+    shards = -(-int(count[item].sum() + len(item) * tokens.window) // SHARD_TOKENS)
+    shard = mix(rows[first].astype(np.uint64) + mix((start[first] // SPAN).astype(np.uint64) + mix(group + np.uint64(1)))) % np.uint64(shards)
+    by_shard = np.lexsort((start[item], rows[item], shard))
+    for chosen in np.split(item[by_shard], np.flatnonzero(np.diff(shard[by_shard])) + 1):
+        fresh = np.concatenate(([True], (part[chosen[1:]] != part[chosen[:-1]]) | (start[chosen[1:]] != start[chosen[:-1]] + count[chosen[:-1]])))
+        begins = np.flatnonzero(fresh)
+        ends = np.append(begins[1:], len(chosen)) - 1
+        texts = []
+        for x, y in zip(chosen[begins].tolist(), chosen[ends].tolist()):
+            offset, symbols = parts[part[x]]
+            texts.append(symbols[start[x] - offset:start[y] + count[y] + tokens.window - 1 - offset])
+        earlier = search(texts, tokens.window)
+        seen[chosen] |= np.logical_and.reduceat(earlier, np.cumsum(count[chosen]) - count[chosen])
+    seen[order[heads]] = False
+    return seen
+
+
+def _filed(rows: list[int], parts: list[Part], found: list[tuple[np.ndarray, ...]], owners: list[int], tokens: Tokens, search: Search) -> pa.RecordBatch:
+    """Records of one batch; those that repeat in it are marked seen and spread evenly."""
+    anchor, segment, start, count = (np.concatenate(x) for x in zip(*found))
+    part = np.repeat(owners, [len(x[0]) for x in found])
+    row = np.array(rows, np.int64)[part]
+    seen = _repeats_in_batch(segment, row, start, count, part, parts, tokens, search)
+    alone = mix(segment + mix(row.astype(np.uint64) + mix(start.astype(np.uint64))))
     return pa.RecordBatch.from_arrays([
-        pa.array(np.where(seen, alone, anchor).view(np.int64)), pa.array(segment.view(np.int64)), pa.array(rows),
+        pa.array(np.where(seen, alone, anchor).view(np.int64)), pa.array(segment.view(np.int64)), pa.array(row),
         pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(seen),
     ], names=["anchor", "segment", "row", "start", "windows", "seen"])
 
 
-def _file(tokens: Tokens):
+def _file(tokens: Tokens, search: Search):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, parts = [], []
-            for row, data in zip(batch.column("row").to_pylist(), as_bytes(batch.column("text"))):
-                for part in _stretches(tokens.codes(tokens.symbols(data)), tokens):
-                    parts.append(part)
-                    rows.append(np.full(len(part[0]), row, np.int64))
-            if parts:
-                yield _filed(np.concatenate(rows), parts)
+            parts, found, owners = [], [], []
+            for i, data in enumerate(as_bytes(batch.column("text"))):
+                symbols = tokens.symbols(data)
+                parts.append((0, symbols))
+                for stretches in _stretches(tokens.codes(symbols), tokens):
+                    found.append(stretches)
+                    owners.append(i)
+            if found:
+                yield _filed(batch.column("row").to_pylist(), parts, found, owners, tokens, search)
 
     return run
 
 
-def _settled(filed: DataFrame) -> DataFrame:
-    """Records whose text came earlier (``again``), and first ones whose anchor has other texts too (``mixed``)."""
+def _file_windows(tokens: Tokens, search: Search):
+    """File each window of the fetched stretches under its own hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, found = [], []
+            for start, data in zip(batch.column("start").to_pylist(), as_bytes(batch.column("symbols"))):
+                symbols = np.frombuffer(data.tobytes(), tokens.kind)
+                hashes = Stretches(tokens.codes(symbols)).every(tokens.window)
+                parts.append((start, symbols))
+                found.append((hashes, hashes, np.arange(start, start + len(hashes)), np.ones(len(hashes), np.int64)))
+            if found:
+                yield _filed(batch.column("row").to_pylist(), parts, found, list(range(len(found))), tokens, search)
+
+    return run
+
+
+def _met(filed: DataFrame) -> DataFrame:
+    """Records that may repeat, with the places where they meet others.
+
+    ``homes`` names these places: one for the copies of a text, and one for the
+    different texts of an anchor, unless it is ``crowded``.
+    """
     anchor = Window.partitionBy("anchor")
+    copies = Window.partitionBy("anchor", "segment").orderBy("row", "start")
+    every = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     met = filed.select(
         "*", F.count("*").over(anchor).alias("crowd"),
         (F.min("segment").over(anchor) != F.max("segment").over(anchor)).alias("mixed"),
-    ).where("crowd > 1 OR seen")
-    nth = F.row_number().over(Window.partitionBy("anchor", "segment").orderBy("row", "start"))
-    return met.select("anchor", "row", "start", "windows", "crowd", "mixed", (F.col("seen") | (nth > 1)).alias("again")) \
-        .where("again OR mixed")
+    ).where("crowd > 1 OR seen").select(
+        "*", F.row_number().over(copies).alias("nth"), F.count("*").over(every).alias("size"),
+        F.first("row").over(every).alias("first_row"), F.floor(F.first("start").over(every) / SPAN).alias("first_span"))
+    home = lambda group: F.xxhash64("first_row", "first_span", group.cast("long"))
+    groups = F.sequence(F.lit(0).cast("long"), F.floor((F.col("size") - 1) / COPIES))
+    none = F.array().cast("array<bigint>")
+    mixed = F.col("mixed") & (F.col("nth") == 1)
+    return met.select(
+        "row", "start", "windows", "seen", (mixed & (F.col("crowd") > CROWD)).alias("crowded"),
+        F.concat(
+            F.when(F.col("size") == 1, none).when(F.col("nth") == 1, F.transform(groups, home)).otherwise(F.array(home(F.floor((F.col("nth") - 1) / COPIES)))),
+            F.when(mixed & (F.col("crowd") <= CROWD), F.array(F.xxhash64("anchor"))).otherwise(none),
+        ).alias("homes"))
 
 
 def _fetch(tokens: Tokens):
-    """Cut the tokens of the wanted stretches out of their documents."""
+    """Cut the tokens of the wanted windows out of their documents; neighbours for one shard stay in one piece."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            anchors, rows, starts, cuts = [], [], [], []
-            for row, data, wanted in zip(batch.column("row").to_pylist(), as_bytes(batch.column("text")), batch.column("wanted").to_pylist()):
+            shards, rows, starts, cuts = [], [], [], []
+            for row, data, wanted in zip(batch.column("row").to_pylist(), as_bytes(batch.column("text")), batch.column("wanted")):
                 symbols = tokens.symbols(data)
-                for x in wanted:
-                    anchors.append(x["anchor"])
+                shard, start, windows = (wanted.values.field(x).to_numpy() for x in ("shard", "start", "windows"))
+                order = np.lexsort((start, shard))
+                shard, start, end = shard[order], start[order], (start + windows)[order]
+                # The same stretch may be wanted twice; different ones never overlap.
+                begins = np.flatnonzero(np.concatenate(([True], (shard[1:] != shard[:-1]) | (start[1:] > end[:-1]))))
+                ends = end[np.append(begins[1:], len(end)) - 1]
+                for s, low, high in zip(shard[begins].tolist(), start[begins].tolist(), ends.tolist()):
+                    shards.append(s)
                     rows.append(row)
-                    starts.append(x["start"])
-                    cuts.append(symbols[x["start"]:x["start"] + x["windows"] + tokens.window - 1].tobytes())
+                    starts.append(low)
+                    cuts.append(symbols[low:high + tokens.window - 1].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors, pa.int64()), pa.array(rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(cuts, pa.binary())],
-                names=["anchor", "row", "start", "symbols"])
+                [pa.array(shards, pa.int64()), pa.array(rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(cuts, pa.binary())],
+                names=["shard", "row", "start", "symbols"])
 
     return run
 
 
-def _window_by_window(tokens: Tokens):
-    """File each window of crowded stretches under its own hash."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, parts = [], []
-            for row, start, data in zip(batch.column("row").to_pylist(), batch.column("start").to_pylist(), as_bytes(batch.column("symbols"))):
-                hashes = Stretches(tokens.codes(np.frombuffer(data.tobytes(), tokens.kind))).every(tokens.window)
-                parts.append((hashes, hashes, np.arange(start, start + len(hashes)), np.ones(len(hashes), np.int64)))
-                rows.append(np.full(len(hashes), row, np.int64))
-            if parts:
-                yield _filed(np.concatenate(rows), parts)
-
-    return run
+def _fetched(rows: DataFrame, wanted: DataFrame, tokens: Tokens) -> DataFrame:
+    """Tokens of the ``wanted`` windows (``shard``, ``row``, ``start``, ``windows``)."""
+    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("shard", "start", "windows")).alias("wanted"))
+    return rows.select("row", "text").join(lists, "row").mapInArrow(_fetch(tokens), "shard long, row long, start int, symbols binary")
 
 
 def _in_shard(search: Search, tokens: Tokens):
@@ -172,24 +244,21 @@ def earlier_windows(rows: DataFrame, tokens: Tokens, search: Search) -> DataFram
 
     ``rows`` has a unique long ``row`` that gives the document order, and ``text``.
     """
-    filed = rows.select("row", "text").mapInArrow(_file(tokens), FILED)
-    found = stored(_settled(filed), "repeats")
-    runs = found.where("again").select("row", "start", "windows")
-    total, crowded = found.where("NOT again").agg(F.sum(F.col("windows") + tokens.window), F.max("crowd")).first()
-    if total is None:
+    met = stored(_met(rows.select("row", "text").mapInArrow(_file(tokens, search), FILED)), "repeats")
+    size = F.sum(F.size("homes") * (F.col("windows") + tokens.window))
+    total, crowded = met.agg(size, F.max("crowded")).first()
+    if crowded:
+        stretches = met.where("crowded").select(F.col("row").alias("shard"), "row", "start", "windows")
+        windows = stored(_met(_fetched(rows, stretches, tokens).mapInArrow(_file_windows(tokens, search), FILED)), "windows")
+        total += windows.agg(size).first()[0] or 0
+        met = met.unionByName(windows)
+    runs = met.where("seen").select("row", "start", "windows")
+    if not total:
         return runs
-
-    def fetched(which: str) -> DataFrame:
-        wanted = found.where("NOT again").where(which).groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("wanted"))
-        return rows.join(wanted, "row").mapInArrow(_fetch(tokens), "anchor long, row long, start int, symbols binary")
-
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(-(-total // SHARD_TOKENS)))
-    runs = runs.unionByName(fetched(f"crowd <= {CROWD}").groupBy(shard.alias("shard"))
-                            .applyInArrow(_in_shard(search, tokens), "row long, start int, windows int"))
-    if crowded > CROWD:
-        alone = fetched(f"crowd > {CROWD}").mapInArrow(_window_by_window(tokens), FILED)
-        runs = runs.unionByName(_settled(alone).where("again").select("row", "start", "windows"))
-    return runs
+    shard = F.pmod("home", F.lit(-(-total // SHARD_TOKENS)))
+    wanted = met.select("row", "start", "windows", F.explode("homes").alias("home")).select(shard.alias("shard"), "row", "start", "windows")
+    found = _fetched(rows, wanted, tokens).groupBy("shard").applyInArrow(_in_shard(search, tokens), "row long, start int, windows int")
+    return runs.unionByName(found)
 
 
 def covered(size: int, runs: list[dict] | None, window: int) -> np.ndarray:
