@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from portolan.llm import repeats
-from portolan.llm.substring_dedup import remove_repeated_passages, search_words
+from portolan.llm.substring_dedup import remove_repeated_passages, search_words, word_codes
 from portolan.llm.suffix_array import suffix_array
 from portolan.llm.suffix_dedup import remove_repeated_strings, search_bytes
-from tests.llm.corpus import TEXTS, documents
+from tests.llm.corpus import TEXTS, documents, prose
 
 
 def _kept(texts, window, split):
@@ -27,9 +28,10 @@ def _kept(texts, window, split):
     return out
 
 
-@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
-def test_passages_and_strings(spark, monkeypatch, crowd):
+@pytest.mark.parametrize("crowd, copies", [(repeats.CROWD, repeats.COPIES), (1, 1)])
+def test_passages_and_strings(spark, monkeypatch, crowd, copies):
     monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "COPIES", copies)
     docs = documents(spark)
     got = [tuple(r) for r in remove_repeated_passages(docs, window=5).orderBy("doc_id").collect()]
     assert got == [(i, n, g, b" ".join(k).decode()) for i, (n, g, k) in enumerate(_kept(TEXTS, 5, bytes.split))]
@@ -44,6 +46,22 @@ def test_repeated_and_missing_ids_stay_apart(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == remove_repeated_strings(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copies, shard", [(repeats.COPIES, repeats.SHARD_TOKENS), (2, 100), (1, 10)])
+def test_copies_within_a_batch(monkeypatch, copies, shard):
+    monkeypatch.setattr(repeats, "COPIES", copies)
+    monkeypatch.setattr(repeats, "SHARD_TOKENS", shard)
+    kind = repeats.Tokens(symbols=word_codes, codes=lambda x: x, kind=np.uint64, window=5, gram=3)
+    texts = [prose(i % 4, 40) + " " + prose(50 + i, 9) for i in range(30)] + [prose(70, 8) * 9]
+    batch = pa.RecordBatch.from_pydict({"row": list(range(len(texts))), "text": texts})
+    met, repeated = set(), 0
+    for record in next(repeats._file(kind, search_words)(iter([batch]))).to_pylist():
+        words = tuple(texts[record["row"]].split()[record["start"]:record["start"] + record["windows"] + 4])
+        assert record["seen"] == (words in met)
+        met.add(words)
+        repeated += record["seen"]
+    assert repeated > 26
+
+
 tokens = st.lists(st.lists(st.integers(0, 2), min_size=3, max_size=25), min_size=1, max_size=5)
 
 
