@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 DIGEST = ("rows", "digest_a", "digest_b")
 
 
-def _row_hash(frame: DataFrame, columns: Sequence[str], seed: int) -> Column:
+def row_hash(frame: DataFrame, columns: Sequence[str], seed: int = 1) -> Column:
     """A hash of the values in ``columns``; a null is told from every other value, and from one next to it."""
     nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
     # Adding 0 makes one value of both zeros.
@@ -25,7 +25,7 @@ def _row_hash(frame: DataFrame, columns: Sequence[str], seed: int) -> Column:
 
 def multiset_digests(frame: DataFrame, keys: dict[str, Column], columns: Sequence[str]) -> DataFrame:
     """Number of rows and two digests of ``columns`` per group of ``keys``."""
-    hashed = frame.select(*[c.alias(name) for name, c in keys.items()], *[_row_hash(frame, columns, seed).cast("decimal(20,0)").alias(f"hash_{seed}") for seed in (1, 2)])
+    hashed = frame.select(*[c.alias(name) for name, c in keys.items()], *[row_hash(frame, columns, seed).cast("decimal(20,0)").alias(f"hash_{seed}") for seed in (1, 2)])
     return hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.sum("hash_1").alias("digest_a"), F.sum("hash_2").alias("digest_b"))
 
 

@@ -35,10 +35,14 @@ def read_by_id(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return _stored(spark, path, schema).select(*schema.fieldNames())
 
 
-def read_ids(path: str, schema: T.StructType, ids: DataFrame, key: str = "cicid", width: int = IDS_PER_RANGE) -> DataFrame:
-    """The stored records whose id is in column ``key`` of ``ids``; only their ranges are read."""
-    wanted = ids.select(key, _range(key, width).alias(ID_RANGE)).distinct()
-    return _stored(ids.sparkSession, path, schema).join(wanted, [ID_RANGE, key], "left_semi").select(*schema.fieldNames())
+def of_ranges(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of ``stored`` in the id ranges that ``new`` has; ranges are few, so no stored row is moved for it."""
+    return stored.join(F.broadcast(new.select(ID_RANGE).distinct()), ID_RANGE, "left_semi")
+
+
+def with_range(records: DataFrame, key: str = "cicid", width: int = IDS_PER_RANGE) -> DataFrame:
+    """The records that have an id, with the range it falls into."""
+    return records.filter(F.col(key).isNotNull()).withColumn(ID_RANGE, _range(key, width))
 
 
 def merge_by_id(updates: DataFrame, path: str, combine: Callable[[DataFrame], DataFrame], key: str = "cicid",

@@ -93,6 +93,19 @@ def test_batch_touches_its_own_months_only_and_survives_a_failure(spark, books,
     assert untouched and untouched.items() <= _files(f"{scratch}/fact").items()
 
 
+def test_later_batches_leave_stored_records_as_they_are(spark, books, versions, scratch):
+    profiles, airports = demographics_table(fx.city_demographics(spark), books), airports_table(fx.airport_listing(spark))
+    received, before = [], {}
+    for turn, part in enumerate((versions[::2], versions[1::2], versions[::2])):
+        received += part
+        current_fact.apply_batch(fx.arrival_records_full(spark, part), f"b{turn}", books, profiles, airports, scratch)
+        after = _files(f"{scratch}/records")
+        assert after and before.items() <= after.items()
+        before = after
+        want = Counter(tuple(r.get(c) for c in schemas.ARRIVAL_COLUMNS) for r in _latest(received))
+        assert _rows(current_fact.current_records(spark, scratch)) == want
+
+
 def test_history_gives_the_records_of_any_day(spark, books, versions):
     known = history.record_history(fx.arrival_records_full(spark, versions)).cache()
     months = sorted({r["dtadfile"][:6] for r in versions if r["dtadfile"]})
