@@ -93,22 +93,19 @@ def quarantine_stream(stream: DataFrame, books: Codebooks, arrivals_path: str,
 
     def store(batch: DataFrame, batch_id: int) -> None:
         label = F.lit(_batch_label(checkpoint, batch_id))
+        # Not cached: each table reads only its own columns, while whole cached records take far more than their files.
         flagged = arrivals.reject_reason(books, batch).withColumn(BATCH_COLUMN, label)
-        flagged = flagged.persist()
-        try:
-            kept = flagged.filter(F.col("reason") == F.lit(arrivals.KEPT))
-            valid = arrivals.arrivals_table(kept.drop("reason", BATCH_COLUMN), books)
-            write_parquet(valid.withColumn(BATCH_COLUMN, label), arrivals_path,
-                          ("year", "month", BATCH_COLUMN), replace="partitions")
-            rejected = (flagged.filter(F.col("reason") != F.lit(arrivals.KEPT))
-                        .select(*schemas.ARRIVAL_COLUMNS, "reason", BATCH_COLUMN))
-            write_parquet(rejected, quarantine_path, ("i94yr", "i94mon", BATCH_COLUMN),
-                          replace="partitions")
-            totals = flagged.groupBy(F.col("reason").alias("outcome"), BATCH_COLUMN).agg(
-                F.count(F.lit(1)).alias("records"))
-            write_parquet(totals, totals_path, (BATCH_COLUMN,), replace="partitions")
-        finally:
-            flagged.unpersist()
+        kept = flagged.filter(F.col("reason") == F.lit(arrivals.KEPT))
+        valid = arrivals.arrivals_table(kept.drop("reason", BATCH_COLUMN), books)
+        write_parquet(valid.withColumn(BATCH_COLUMN, label), arrivals_path,
+                      ("year", "month", BATCH_COLUMN), replace="partitions")
+        rejected = (flagged.filter(F.col("reason") != F.lit(arrivals.KEPT))
+                    .select(*schemas.ARRIVAL_COLUMNS, "reason", BATCH_COLUMN))
+        write_parquet(rejected, quarantine_path, ("i94yr", "i94mon", BATCH_COLUMN),
+                      replace="partitions")
+        totals = flagged.groupBy(F.col("reason").alias("outcome"), BATCH_COLUMN).agg(
+            F.count(F.lit(1)).alias("records"))
+        write_parquet(totals, totals_path, (BATCH_COLUMN,), replace="partitions")
 
     writer = stream.writeStream.foreachBatch(store)
     return _start(writer, checkpoint, once).start()

@@ -125,3 +125,15 @@ def test_daily_stream_closes_days_after_watermark(spark, small_dir, scratch):
     latest = max(expected)
     closed = {d: n for d, n in expected.items() if (latest - d).days >= 2 + 1}
     assert got == closed and got
+
+
+def test_quarantine_stream_caches_no_records(spark, small_dir, scratch, monkeypatch):
+    def fail(*_, **__):
+        raise AssertionError("records were cached")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", fail)
+    books = Codebooks.from_code_lookup(read_raw(spark, small_dir, "code_lookup"))
+    _deliveries(spark, small_dir, f"{scratch}/incoming", [1])
+    paths = [f"{scratch}/{n}" for n in ("arrivals", "quarantine", "totals", "ck")]
+    streams.quarantine_stream(streams.arrival_stream(spark, f"{scratch}/incoming/*"), books, *paths).awaitTermination()
+    assert streams.outcome_totals(spark, paths[2]).count() > 1
