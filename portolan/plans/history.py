@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portolan import schemas
 from portolan.functions import to_int
+from portolan.operators.digests import row_hash
 from portolan.plans.arrivals import decoded_arrivals
 from portolan.sources.codebooks import Codebooks
 
@@ -17,12 +18,18 @@ def record_history(records: DataFrame) -> DataFrame:
     A version is known from ``known_from``, its filing day, until ``known_until``, when
     a later one of its id is filed. Without a filing day it is known from the start
     (null); the latest version has no end (null). Versions filed on one day stand together.
+    Whole records are moved once, to the others of their id; repeats are told by a hash of the row.
     """
-    versions = records.select(*schemas.ARRIVAL_COLUMNS).distinct()
-    filed = Window.partitionBy("cicid").orderBy(F.asc_nulls_first("dtadfile"))
-    days = records.select("cicid", "dtadfile").distinct().select(
-        F.col("cicid").alias("__id"), F.col("dtadfile").alias("known_from"), F.lead("dtadfile").over(filed).alias("known_until"))
-    return versions.join(days, F.col("cicid").eqNullSafe(F.col("__id")) & F.col("dtadfile").eqNullSafe(F.col("known_from"))).drop("__id")
+    versions = records.select(*schemas.ARRIVAL_COLUMNS)
+    versions = versions.withColumn("__row", row_hash(versions, schemas.ARRIVAL_COLUMNS))
+    # Latest first, so the row before the first one of a day has the day that ends it. Repeats are neighbours.
+    latest_first = Window.partitionBy("cicid").orderBy(F.desc_nulls_last("dtadfile"), "__row")
+    before = F.lag(F.struct(F.col("__row"), F.col("dtadfile").alias("day"))).over(latest_first)
+    ends = F.when(~F.col("__before.day").eqNullSafe(F.col("dtadfile")), F.struct(F.col("__before.day").alias("day")))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (versions.withColumn("__before", before).withColumn("known_until", F.last(ends, ignorenulls=True).over(so_far)["day"])
+            .filter(~F.col("__before.__row").eqNullSafe(F.col("__row")))
+            .select(*schemas.ARRIVAL_COLUMNS, F.col("dtadfile").alias("known_from"), "known_until"))
 
 
 def as_known_on(history: DataFrame, day: str) -> DataFrame:

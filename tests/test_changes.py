@@ -106,6 +106,11 @@ def test_later_batches_leave_stored_records_as_they_are(spark, books, versions,
         assert _rows(current_fact.current_records(spark, scratch)) == want
 
 
+def test_history_moves_whole_records_once(spark, versions):
+    plan = history.record_history(fx.arrival_records_full(spark, versions))._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_history_gives_the_records_of_any_day(spark, books, versions):
     known = history.record_history(fx.arrival_records_full(spark, versions)).cache()
     months = sorted({r["dtadfile"][:6] for r in versions if r["dtadfile"]})
