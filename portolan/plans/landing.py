@@ -12,12 +12,14 @@ latest filing day (``dtadfile``, text ``yyyymmdd``; NULL is oldest).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan import schemas
 from portolan.sources.raw import normalise_missing
-from portolan.sources.by_id import IDS_PER_RANGE, merge_by_id, read_by_id
+from portolan.sources.by_id import ID_RANGE, IDS_PER_RANGE, merge_by_id, read_by_id
 from portolan.sources.tables import read_parquet, write_parquet
 
 LANDING_PARTITIONS = ("i94yr", "i94mon")
@@ -33,20 +35,19 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.ARRIVAL_RECORDS)
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
+def latest_versions(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per non-null ``cicid``: the row with the latest ``dtadfile``.
 
-    Implemented as ``max(struct(dtadfile, other columns))`` per id, an
-    aggregate that combines map-side, so exact repeats and older versions
-    are dropped inside each task before the shuffle. Among different rows
-    tied on the latest filing day the struct order picks one
-    deterministically.
+    Implemented as ``max(struct(dtadfile, other columns))`` per id. Among
+    different rows tied on the latest filing day the struct order picks one
+    deterministically. ``within`` names columns that depend on the id alone
+    and are kept; records already dealt out by them are not moved again.
     """
     others = [c for c in schemas.ARRIVAL_COLUMNS if c not in ("cicid", "dtadfile")]
     latest = F.max(F.struct(F.col("dtadfile"), *[F.col(c) for c in others])).alias("__latest")
-    return (records.filter(F.col("cicid").isNotNull()).groupBy("cicid").agg(latest)
-            .select("cicid", *[F.col(f"__latest.{c}").alias(c) for c in ["dtadfile", *others]])
-            .select(*schemas.ARRIVAL_COLUMNS))
+    return (records.filter(F.col("cicid").isNotNull()).groupBy(*within, "cicid").agg(latest)
+            .select(*within, "cicid", *[F.col(f"__latest.{c}").alias(c) for c in ["dtadfile", *others]])
+            .select(*schemas.ARRIVAL_COLUMNS, *within))
 
 
 def merge_latest(updates: DataFrame, path: str, ids_per_range: int = IDS_PER_RANGE) -> None:
@@ -55,7 +56,7 @@ def merge_latest(updates: DataFrame, path: str, ids_per_range: int = IDS_PER_RAN
     Only the id ranges the updates touch are rewritten. An older version
     never replaces a newer one, and merging the same rows again changes nothing.
     """
-    merge_by_id(updates.select(*schemas.ARRIVAL_COLUMNS), path, latest_versions, width=ids_per_range)
+    merge_by_id(updates.select(*schemas.ARRIVAL_COLUMNS), path, lambda records: latest_versions(records, (ID_RANGE,)), width=ids_per_range)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:

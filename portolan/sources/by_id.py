@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portolan.sources.tables import computed, exists, write_parquet
+from portolan.sources.tables import exists
 
 ID_RANGE = "id_range"
 
@@ -49,12 +49,14 @@ def merge_by_id(updates: DataFrame, path: str, combine: Callable[[DataFrame], Da
                 width: int = IDS_PER_RANGE) -> None:
     """Replace the id ranges of ``updates`` by ``combine`` of their stored and new records.
 
-    The new ranges are computed and stored in the shared folder first. Records
-    without an id are left out. If ``combine`` keeps the same records whatever it is
-    given twice, a repeated merge changes nothing, so a failed one is simply run again.
+    Whole records are moved once, to the task that writes their range: ``combine`` is given
+    them with their ``ID_RANGE``, keeps that column and groups by it besides the id. The
+    stored ranges are replaced when all new ones are written, so a merge that fails while
+    computing leaves them as they were. Records without an id are left out. If ``combine``
+    keeps the same records whatever it is given twice, a repeated merge changes nothing.
     """
-    new = updates.filter(F.col(key).isNotNull()).withColumn(ID_RANGE, _range(key, width))
-    touched = new.select(ID_RANGE).distinct()
-    old = _stored(updates.sparkSession, path, updates.schema).join(touched, ID_RANGE, "left_semi")
-    rows = combine(old.unionByName(new).drop(ID_RANGE))
-    write_parquet(computed(rows.withColumn(ID_RANGE, _range(key, width))), path, (ID_RANGE,), replace="partitions")
+    records = new = with_range(updates, key, width)
+    if exists(updates.sparkSession, path):
+        records = of_ranges(_stored(updates.sparkSession, path, updates.schema), new).unionByName(new)
+    rows = combine(records.repartition(ID_RANGE))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(ID_RANGE).parquet(path)

@@ -22,8 +22,10 @@ from portolan.plans.warehouse import (
     refresh_warehouse_months,
     store_arrivals,
 )
+from portolan.sources.by_id import ID_RANGE, with_range
 from portolan.sources.codebooks import Codebooks, read_codebook_json
 from portolan.sources.delimited import read_airports_delivery, read_demographics_delivery
+from portolan.sources.raw import read_raw
 from portolan.sources.tables import read_csv, write_csv, write_parquet
 from tests import fixtures as fx
 
@@ -213,3 +215,9 @@ def test_monthly_warehouse_refresh_and_check(spark, small_dir, scratch):
     assert refreshed == built
     assert _rows(Warehouse(scratch).read_fact(spark)) == fact_before
     assert all(r.passed for r in check_warehouse(spark, scratch).collect())
+
+
+def test_merge_moves_whole_records_once(spark, small_dir):
+    records = with_range(read_raw(spark, small_dir, "arrival_records")).repartition(ID_RANGE)
+    plan = landing.latest_versions(records, (ID_RANGE,))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
