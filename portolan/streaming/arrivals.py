@@ -33,6 +33,19 @@ BATCH_COLUMN = "load_batch"
 # batches rather than in one batch as big as the backlog.
 MAX_FILES_PER_TRIGGER = 256
 
+# How many months a landing task writes side by side; the records of further ones are sorted.
+MONTHS_OPEN = 36
+
+
+def landing_session(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` whose tasks keep the files of their months open side by side.
+
+    Otherwise a task sorts its records by month first and holds them all in memory for it.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(MONTHS_OPEN))
+    return session
+
 
 def arrival_stream(spark: SparkSession, source: str,
                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -58,7 +71,10 @@ def _start(writer, checkpoint: str, once: bool):
 
 def land_stream(stream: DataFrame, table: str, checkpoint: str, once: bool = True
                 ) -> StreamingQuery:
-    """Land records with blank text and NaN as NULL, by file year and month."""
+    """Land records with blank text and NaN as NULL, by file year and month.
+
+    Read ``stream`` in a :func:`landing_session`, so that tasks need not sort their records by month.
+    """
     writer = (normalise_missing(stream.select(*schemas.ARRIVAL_COLUMNS)).writeStream
               .format("parquet").partitionBy(*LANDING_PARTITIONS).outputMode("append"))
     return _start(writer, checkpoint, once).start(table)

@@ -34,7 +34,7 @@ def _books(spark: SparkSession, source_dir: str) -> Codebooks:
 def stream_arrivals_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the records as a stream into a partitioned table, exactly once."""
     root = new_run_folder(spark, "stream-landing")
-    query = streams.land_stream(streams.arrival_stream(spark, arrivals_source(source_dir)),
+    query = streams.land_stream(streams.arrival_stream(streams.landing_session(spark), arrivals_source(source_dir)),
                                 f"{root}/landed", f"{root}/checkpoint")
     query.awaitTermination()
     return read_parquet(spark, f"{root}/landed", schemas.ARRIVAL_RECORDS)

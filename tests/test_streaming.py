@@ -137,3 +137,9 @@ def test_quarantine_stream_caches_no_records(spark, small_dir, scratch, monkeypa
     paths = [f"{scratch}/{n}" for n in ("arrivals", "quarantine", "totals", "ck")]
     streams.quarantine_stream(streams.arrival_stream(spark, f"{scratch}/incoming/*"), books, *paths).awaitTermination()
     assert streams.outcome_totals(spark, paths[2]).count() > 1
+
+
+def test_landing_session_writes_months_side_by_side(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    assert int(streams.landing_session(spark).conf.get(setting)) >= 12
+    assert int(spark.conf.get(setting, "0")) == 0
