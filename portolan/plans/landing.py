@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portolan import schemas
@@ -38,16 +38,15 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
 def latest_versions(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per non-null ``cicid``: the row with the latest ``dtadfile``.
 
-    Implemented as ``max(struct(dtadfile, other columns))`` per id. Among
-    different rows tied on the latest filing day the struct order picks one
-    deterministically. ``within`` names columns that depend on the id alone
-    and are kept; records already dealt out by them are not moved again.
+    Whole records are sorted once, latest first. Among different rows tied on the
+    latest filing day the order of the other columns picks one, whatever order
+    the rows come in. ``within`` names columns that depend on the id alone and are
+    kept; records already dealt out by them are not moved again.
     """
     others = [c for c in schemas.ARRIVAL_COLUMNS if c not in ("cicid", "dtadfile")]
-    latest = F.max(F.struct(F.col("dtadfile"), *[F.col(c) for c in others])).alias("__latest")
-    return (records.filter(F.col("cicid").isNotNull()).groupBy(*within, "cicid").agg(latest)
-            .select(*within, "cicid", *[F.col(f"__latest.{c}").alias(c) for c in ["dtadfile", *others]])
-            .select(*schemas.ARRIVAL_COLUMNS, *within))
+    latest_first = Window.partitionBy(*within, "cicid").orderBy(*[F.desc_nulls_last(c) for c in ("dtadfile", *others)])
+    return (records.filter(F.col("cicid").isNotNull()).withColumn("__nth", F.row_number().over(latest_first))
+            .filter(F.col("__nth") == 1).select(*schemas.ARRIVAL_COLUMNS, *within))
 
 
 def merge_latest(updates: DataFrame, path: str, ids_per_range: int = IDS_PER_RANGE) -> None:

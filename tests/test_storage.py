@@ -221,3 +221,9 @@ def test_merge_moves_whole_records_once(spark, small_dir):
     records = with_range(read_raw(spark, small_dir, "arrival_records")).repartition(ID_RANGE)
     plan = landing.latest_versions(records, (ID_RANGE,))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_merge_sorts_whole_records_once(spark, small_dir):
+    records = with_range(read_raw(spark, small_dir, "arrival_records")).repartition(ID_RANGE)
+    plan = landing.latest_versions(records, (ID_RANGE,))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "SortAggregate" not in plan
