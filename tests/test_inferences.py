@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portolan import schemas
+from portolan.operators import similar
 from portolan.operators.similar import similar_names, similar_names_of_sources
 from portolan.plans import estimates, near_airports, summaries
 from portolan.plans.analytics import sample_records
@@ -140,6 +141,16 @@ def test_all_similar_names_are_found(spark, least):
     assert {(r.name_a, r.name_b): r.similarity for r in got} == want and len(got) == len(want)
 
 
+def test_names_of_a_frequent_piece_are_compared_in_several_tasks(spark, monkeypatch):
+    names = spark.createDataFrame([(f"{x}{y}ville sur mer",) for x in "abcdefgh" for y in "klmnop"], "name string")
+    whole = sorted(similar_names(names).collect())
+    monkeypatch.setattr(similar, "TOGETHER", 5)
+    monkeypatch.setattr(similar, "PAIRS_PER_TASK", 100)
+    parts = similar_names(names).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r[:3] for r in parts) == whole and len(whole) == 48 * 47 // 2
+    assert len({r.task for r in parts}) > 5
+
+
 def test_similar_names_carry_their_sources(spark):
     one, two = (spark.createDataFrame([(x,) for x in names], "town string") for names in (["New  York ", "", None, "Boston"], ["new york", "New Yorks", "Bostons"]))
     got = {(r.name_a, r.name_b): (r.sources_a, r.sources_b) for r in similar_names_of_sources({"port": one, "city": two}).collect()}
