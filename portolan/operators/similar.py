@@ -48,7 +48,7 @@ def similar_names(names: DataFrame, least: float = 0.5) -> DataFrame:
     side = lambda rows, s: rows.select("piece", "place", *[F.col(c).alias(f"{c}_{s}") for c in ("name", "size", "pieces", "at")])
     larger = side(filed.withColumn("place", F.pmod(F.hash("name"), "places")), "x")
     smaller = side(filed.filter(if_smaller).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("places") - 1))), "y")
-    met = larger.repartition(1 + pairs // PAIRS_PER_TASK, "piece", "place").join(smaller, ["piece", "place"])
+    met = larger.repartition(2 + pairs // PAIRS_PER_TASK, "piece", "place").join(smaller, ["piece", "place"])
 
     in_order = F.struct("size_y", "name_y") < F.struct("size_x", "name_x")
     # A pair counts where it meets under the first piece that it shares; only those after it can be shared too.
