@@ -15,14 +15,16 @@ shards of bounded size:
 2. Records meet by anchor. Stretches of equal hash go to the shard of the first
    of them; a large group is split, and each part gets the first one too.
 3. Where one anchor has different stretches, they may still share windows, and
-   the first of each kind go to one shard. If there are too many, their windows
-   are filed again one by one, and those of equal hash meet as in step 2.
+   the first of each kind go to one shard. If there are too many, they are filed
+   again under longer anchors, at last each window under its own hash. Their
+   tokens are cut out along with those for the shards, so that whole texts move
+   no more often for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ COPIES, SPAN = 256, 4096
 #: Tokens in a shard, on average.
 SHARD_TOKENS = 400_000
 
-FILED = "anchor long, segment long, row long, start int, windows int, seen boolean"
+FILED = "anchor long, segment long, row long, part int, start int, windows int, seen boolean"
 
 
 @dataclass(frozen=True)
@@ -127,19 +129,25 @@ def _filed(rows: list[int], parts: list[Part], found: list[tuple[np.ndarray, ...
     alone = mix(segment + mix(row.astype(np.uint64) + mix(start.astype(np.uint64))))
     return pa.RecordBatch.from_arrays([
         pa.array(np.where(seen, alone, anchor).view(np.int64)), pa.array(segment.view(np.int64)), pa.array(row),
+        pa.array(np.array([x[0] for x in parts], np.int32)[part]),
         pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(seen),
-    ], names=["anchor", "segment", "row", "start", "windows", "seen"])
+    ], names=["anchor", "segment", "row", "part", "start", "windows", "seen"])
+
+
+def _begins(batch: pa.RecordBatch) -> list[int]:
+    """Where each text begins in its document; without a column ``part`` they are whole."""
+    return batch.column("part").to_pylist() if "part" in batch.schema.names else [0] * batch.num_rows
 
 
 def _file(tokens: Tokens, search: Search):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts, found, owners = [], [], []
-            for i, data in enumerate(as_bytes(batch.column("text"))):
+            for i, (begin, data) in enumerate(zip(_begins(batch), as_bytes(batch.column("text")))):
                 symbols = tokens.symbols(data)
-                parts.append((0, symbols))
-                for stretches in _stretches(tokens.codes(symbols), tokens):
-                    found.append(stretches)
+                parts.append((begin, symbols))
+                for anchor, segment, start, count in _stretches(tokens.codes(symbols), tokens):
+                    found.append((anchor, segment, start + begin, count))
                     owners.append(i)
             if found:
                 yield _filed(batch.column("row").to_pylist(), parts, found, owners, tokens, search)
@@ -147,22 +155,6 @@ def _file(tokens: Tokens, search: Search):
     return run
 
 
-def _file_windows(tokens: Tokens, search: Search):
-    """File each window of the fetched stretches under its own hash."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts, found = [], []
-            for start, data in zip(batch.column("start").to_pylist(), as_bytes(batch.column("symbols"))):
-                symbols = np.frombuffer(data.tobytes(), tokens.kind)
-                hashes = Stretches(tokens.codes(symbols)).every(tokens.window)
-                parts.append((start, symbols))
-                found.append((hashes, hashes, np.arange(start, start + len(hashes)), np.ones(len(hashes), np.int64)))
-            if found:
-                yield _filed(batch.column("row").to_pylist(), parts, found, list(range(len(found))), tokens, search)
-
-    return run
-
-
 def _met(filed: DataFrame) -> DataFrame:
     """Records that may repeat, with the places where they meet others.
 
@@ -183,7 +175,7 @@ def _met(filed: DataFrame) -> DataFrame:
     none = F.array().cast("array<bigint>")
     mixed = F.col("mixed") & (F.col("nth") == 1)
     return met.select(
-        "row", "start", "windows", "seen", (mixed & (F.col("crowd") > CROWD)).alias("crowded"),
+        "row", "part", "start", "windows", "seen", (mixed & (F.col("crowd") > CROWD)).alias("crowded"),
         F.concat(
             F.when(F.col("size") == 1, none).when(F.col("nth") == 1, F.transform(groups, home)).otherwise(F.array(home(F.floor((F.col("nth") - 1) / COPIES)))),
             F.when(mixed & (F.col("crowd") <= CROWD), F.array(F.xxhash64("anchor"))).otherwise(none),
@@ -191,11 +183,11 @@ def _met(filed: DataFrame) -> DataFrame:
 
 
 def _fetch(tokens: Tokens):
-    """Cut the tokens of the wanted windows out of their documents; neighbours for one shard stay in one piece."""
+    """Cut the tokens of the wanted windows out of their texts; neighbours for one shard stay in one piece."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shards, rows, starts, cuts = [], [], [], []
-            for row, data, wanted in zip(batch.column("row").to_pylist(), as_bytes(batch.column("text")), batch.column("wanted")):
+            for row, part, data, wanted in zip(batch.column("row").to_pylist(), _begins(batch), as_bytes(batch.column("text")), batch.column("wanted")):
                 symbols = tokens.symbols(data)
                 shard, start, windows = (wanted.values.field(x).to_numpy() for x in ("shard", "start", "windows"))
                 order = np.lexsort((start, shard))
@@ -207,7 +199,7 @@ def _fetch(tokens: Tokens):
                     shards.append(s)
                     rows.append(row)
                     starts.append(low)
-                    cuts.append(symbols[low:high + tokens.window - 1].tobytes())
+                    cuts.append(symbols[low - part:high - part + tokens.window - 1].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shards, pa.int64()), pa.array(rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(cuts, pa.binary())],
                 names=["shard", "row", "start", "symbols"])
@@ -215,10 +207,11 @@ def _fetch(tokens: Tokens):
     return run
 
 
-def _fetched(rows: DataFrame, wanted: DataFrame, tokens: Tokens) -> DataFrame:
-    """Tokens of the ``wanted`` windows (``shard``, ``row``, ``start``, ``windows``)."""
-    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("shard", "start", "windows")).alias("wanted"))
-    return rows.select("row", "text").join(lists, "row").mapInArrow(_fetch(tokens), "shard long, row long, start int, symbols binary")
+def _fetched(texts: DataFrame, wanted: DataFrame, tokens: Tokens) -> DataFrame:
+    """Tokens of the ``wanted`` windows (``shard``, ``row``, ``part``, ``start``, ``windows``)."""
+    keys = [x for x in texts.columns if x != "text"]
+    lists = wanted.groupBy(keys).agg(F.collect_list(F.struct("shard", "start", "windows")).alias("wanted"))
+    return texts.join(lists, keys).mapInArrow(_fetch(tokens), "shard long, row long, start int, symbols binary")
 
 
 def _in_shard(search: Search, tokens: Tokens):
@@ -239,26 +232,33 @@ def _in_shard(search: Search, tokens: Tokens):
     return run
 
 
+def _earlier(texts: DataFrame, tokens: Tokens, search: Search) -> DataFrame:
+    """Runs as in :func:`earlier_windows`, for whole texts or for parts of them (``row``, ``part``, ``text``)."""
+    met = stored(_met(texts.mapInArrow(_file(tokens, search), FILED)), "repeats")
+    total, crowded = met.agg(F.sum(F.size("homes") * (F.col("windows") + tokens.window)), F.max("crowded")).first()
+    runs = met.where("seen").select("row", "start", "windows")
+    if not total and not crowded:
+        return runs
+    shard = F.pmod("home", F.lit(max(1, -(-(total or 0) // SHARD_TOKENS))))
+    wanted = met.select("row", "part", "start", "windows", F.explode("homes").alias("home")).withColumn("shard", shard)
+    found = _fetched(texts, wanted, tokens).groupBy("shard").applyInArrow(_in_shard(search, tokens), "row long, start int, windows int")
+    if not crowded:
+        return runs.unionByName(stored(found, "found"))
+    # Both fetches are in one query, so that Spark moves the texts once for the two.
+    pieces = _fetched(texts, met.where("crowded").withColumn("shard", F.col("row")), tokens).select("row", "start", "symbols")
+    both = stored(found.unionByName(pieces, allowMissingColumns=True), "found")
+    again = both.where("symbols IS NOT NULL").select("row", F.col("start").alias("part"), F.col("symbols").alias("text"))
+    kind = tokens.kind
+    finer = replace(tokens, symbols=lambda x: np.frombuffer(x.tobytes(), kind), gram=min(3 * tokens.gram, tokens.window))
+    return runs.unionByName(both.where("symbols IS NULL").select("row", "start", "windows")).unionByName(_earlier(again, finer, search))
+
+
 def earlier_windows(rows: DataFrame, tokens: Tokens, search: Search) -> DataFrame:
     """Windows that start earlier too, as runs: ``row``, ``start`` (first window), ``windows`` (how many).
 
     ``rows`` has a unique long ``row`` that gives the document order, and ``text``.
     """
-    met = stored(_met(rows.select("row", "text").mapInArrow(_file(tokens, search), FILED)), "repeats")
-    size = F.sum(F.size("homes") * (F.col("windows") + tokens.window))
-    total, crowded = met.agg(size, F.max("crowded")).first()
-    if crowded:
-        stretches = met.where("crowded").select(F.col("row").alias("shard"), "row", "start", "windows")
-        windows = stored(_met(_fetched(rows, stretches, tokens).mapInArrow(_file_windows(tokens, search), FILED)), "windows")
-        total += windows.agg(size).first()[0] or 0
-        met = met.unionByName(windows)
-    runs = met.where("seen").select("row", "start", "windows")
-    if not total:
-        return runs
-    shard = F.pmod("home", F.lit(-(-total // SHARD_TOKENS)))
-    wanted = met.select("row", "start", "windows", F.explode("homes").alias("home")).select(shard.alias("shard"), "row", "start", "windows")
-    found = _fetched(rows, wanted, tokens).groupBy("shard").applyInArrow(_in_shard(search, tokens), "row long, start int, windows int")
-    return runs.unionByName(found)
+    return _earlier(rows.select("row", "text"), tokens, search)
 
 
 def covered(size: int, runs: list[dict] | None, window: int) -> np.ndarray:

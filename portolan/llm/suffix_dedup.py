@@ -22,10 +22,11 @@ from portolan.llm.suffix_array import suffix_array
 def _same_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
     """Whether the strings of ``length`` bytes at ``left`` and ``right`` are equal."""
     same = np.arange(len(left))
-    eights = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(8, np.uint8)), 8)
+    # The eight bytes from each place on as one number.
+    eights = np.ndarray(len(text) + 1, np.uint64, np.append(text, np.zeros(8, np.uint8)), strides=(1,)).copy()
     offsets = [*range(0, length - 7, 8), length - 8] if length >= 8 else []
     for at in offsets:
-        same = same[(eights[left[same] + at] == eights[right[same] + at]).all(axis=1)]
+        same = same[eights[left[same] + at] == eights[right[same] + at]]
     for at in range(0 if length < 8 else length, length):
         same = same[text[left[same] + at] == text[right[same] + at]]
     out = np.zeros(len(left), bool)

@@ -39,6 +39,30 @@ def test_passages_and_strings(spark, monkeypatch, crowd, copies):
     assert got == [(i, n, g, bytes(k)) for i, (n, g, k) in enumerate(_kept(TEXTS, 30, list))]
 
 
+def test_crowded_anchors_move_no_more_documents(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark)
+    docs = docs.mapInArrow(noted, docs.schema)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    counts = []
+    try:
+        for crowd in (repeats.CROWD, 1):
+            monkeypatch.setattr(repeats, "CROWD", crowd)
+            before = read.value
+            remove_repeated_strings(docs, window=30).collect()
+            counts.append(read.value - before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert counts[0] == counts[1] > 0
+
+
 def test_repeated_and_missing_ids_stay_apart(spark):
     docs = documents(spark, [TEXTS[0], TEXTS[0], TEXTS[0], None], [4, 4, None, None])
     removed = sorted(r.n_removed for r in remove_repeated_passages(docs, window=5).collect())
